@@ -104,8 +104,12 @@ def _ranked_list(ranked: DataFrame, key: str, alias: str = "pages") -> DataFrame
     )
 
 
-_EMPTY_COUNTS = F.create_map().cast("map<string,bigint>")
-_EMPTY_PAGES = F.array().cast("array<struct<name:string,count:bigint>>")
+def _empty_counts():
+    return F.create_map().cast("map<string,bigint>")
+
+
+def _empty_pages():
+    return F.array().cast("array<struct<name:string,count:bigint>>")
 
 
 def drill_page(ev: DataFrame, url: str | None = None) -> DataFrame:
@@ -120,7 +124,7 @@ def drill_page(ev: DataFrame, url: str | None = None) -> DataFrame:
         "page_url",
         F.aggregate(F.map_values("events"), F.lit(0).cast("long"), lambda a, x: a + x).alias("total_hits"),
         "events",
-        F.coalesce("devices", _EMPTY_COUNTS).alias("devices"),
+        F.coalesce("devices", _empty_counts()).alias("devices"),
     )
 
 
@@ -137,8 +141,8 @@ def drill_user(ev: DataFrame, user_id: str | None = None, limit: int = 20) -> Da
         "user_id",
         F.aggregate(F.map_values("events"), F.lit(0).cast("long"), lambda a, x: a + x).alias("total_events"),
         "events",
-        F.coalesce("devices", _EMPTY_COUNTS).alias("devices"),
-        F.coalesce("pages", _EMPTY_PAGES).alias("pages"),
+        F.coalesce("devices", _empty_counts()).alias("devices"),
+        F.coalesce("pages", _empty_pages()).alias("pages"),
     )
 
 
@@ -155,7 +159,7 @@ def drill_device(ev: DataFrame, device: str | None = None, limit: int = 20) -> D
         "device",
         F.aggregate(F.map_values("events"), F.lit(0).cast("long"), lambda a, x: a + x).alias("total_events"),
         "events",
-        F.coalesce("pages", _EMPTY_PAGES).alias("pages"),
+        F.coalesce("pages", _empty_pages()).alias("pages"),
     )
 
 
