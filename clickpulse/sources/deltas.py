@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 _COMMITS = "_commits"
 
 
-def write_batches(df: DataFrame, path: str, partition_col: str = "batch_id") -> None:
+def write_batches(df: DataFrame, path: str, partition_col: str = "batch_id", cluster: bool = False) -> None:
     """Replace the ``partition_col`` partitions present in ``df`` at ``path``.
 
-    Rows are first clustered by the partition column, so each batch
-    partition is written as one file by one task.
+    A micro-batch writes one partition from all its tasks.  A backfill of
+    many batches sets ``cluster`` so rows are first clustered by the
+    partition column and each batch partition is written as one file.
     """
+    if cluster:
+        df = df.repartition(partition_col)
     (
-        df.repartition(partition_col)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -39,13 +41,13 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def write_and_read(df: DataFrame, path: str, partition_col: str = "batch_id") -> DataFrame:
     """Write ``df`` batch-partitioned at ``path`` and return the table read back."""
-    write_batches(df, path, partition_col)
+    write_batches(df, path, partition_col, cluster=True)
     return read_batches(df.sparkSession, path, df.schema)
 
 
 def write_version(spark: SparkSession, df: DataFrame, table: str, version: int) -> None:
     """Write ``df`` as ``version`` of ``table``, then commit it."""
-    write_batches(df, f"{table}/v={version}")
+    write_batches(df, f"{table}/v={version}", cluster=True)
     spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{table}/{_COMMITS}")
 
 

@@ -1,0 +1,168 @@
+"""The counting stream.
+
+Reads topic records (Kafka, or Parquet record files arriving in a folder),
+drops redelivered copies of a record position, and per micro-batch:
+
+1. skips the batch when it is empty;
+2. validates and decodes every record once (the batch is persisted, so the
+   side outputs below reuse it);
+3. writes rejected records with a reason to ``rejects`` and accepted events
+   with their record position to ``events``;
+4. optionally appends the accepted events to the partitioned ``archive``;
+5. writes the batch's count deltas of the ten breakdowns
+   (``rollup_deltas``), its per-window, per-type counts (``window_deltas``)
+   and per-window distinct-user sketches (``window_sketches``);
+6. optionally writes one metric snapshot (``snapshots``).
+
+Every table is partitioned by ``batch_id`` and written with dynamic
+partition overwrite, so a batch replayed after a restart replaces its own
+output instead of adding to it; the batch's processing time is recorded in
+``batches`` on first run and reused on replay.  Together with the
+checkpoint this makes the output exactly-once.  All-time and per-window
+results are read by summing the deltas (``clickpulse.streaming.views``):
+late records of any age update their window, and no watermark drops them.
+Archive and snapshot failures are logged and do not stop the stream.
+
+Redelivered copies carry the same broker time as the first delivery, so
+deduplication keeps record positions only for ``dedup_horizon`` of broker
+time (a watermark on ``received_at``), which bounds the state.
+"""
+
+from __future__ import annotations
+
+import logging
+from datetime import datetime, timezone
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from clickpulse.functions.events import EVENT_FIELDS
+from clickpulse.functions.timeparse import event_time
+from clickpulse.operators import rollups
+from clickpulse.operators.decode import POSITION, checked_records
+from clickpulse.operators.windows import HLL_LG_K, windowed
+from clickpulse.sources import archive as archive_io
+from clickpulse.sources import deltas as delta_io
+
+log = logging.getLogger(__name__)
+
+TABLES = ("batches", "events", "rejects", "rollup_deltas", "window_deltas", "window_sketches", "snapshots")
+
+
+class CountingStream:
+    """Per-batch processing of the counting stream, writing under ``root``."""
+
+    def __init__(self, root: str, archive: bool = False, snapshots: bool = False, ttl: str = "1 hour", clock=None):
+        self.root = root.rstrip("/")
+        self.archive = archive
+        self.snapshots = snapshots
+        self.ttl = ttl
+        self.clock = clock or (lambda: datetime.now(timezone.utc))
+
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def _processed_at(self, spark: SparkSession, batch_id: int) -> datetime:
+        """Processing time of ``batch_id``: recorded on its first run, reused
+        on a replay so its window writes land at the same moment."""
+        try:
+            seen = (
+                spark.read.parquet(self.path("batches"))
+                .filter(F.col("batch_id") == batch_id)
+                .select("processed_at")
+                .collect()
+            )
+        except Exception:
+            seen = []
+        if seen:
+            return seen[0]["processed_at"].replace(tzinfo=timezone.utc)
+        now = self.clock()
+        row = spark.createDataFrame([(batch_id, now)], "batch_id long, processed_at timestamp")
+        delta_io.write_batches(row, self.path("batches"))
+        return now
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        spark = batch.sparkSession
+        processed_at = self._processed_at(spark, batch_id)
+        at = F.lit(processed_at.strftime("%Y-%m-%dT%H:%M:%S.%fZ")).cast("timestamp")
+        bid = F.lit(batch_id).cast("long")
+        checked = checked_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rejects = checked.filter(~F.col("is_valid")).select(*POSITION, "received_at", "value", "reason")
+            delta_io.write_batches(rejects.withColumn("batch_id", bid), self.path("rejects"))
+            events = checked.filter("is_valid").select(
+                *POSITION, "received_at", *EVENT_FIELDS, event_time("timestamp").alias("ts")
+            )
+            delta_io.write_batches(events.withColumn("batch_id", bid), self.path("events"))
+            if self.archive:
+                try:
+                    archive_io.write_archive(events, self.path("archive"), batch_id)
+                except Exception:
+                    log.exception("archive write failed for batch %s", batch_id)
+            rollup = rollups.fused_rollup(events.withColumn("batch_id", bid), extra_keys=["batch_id"])
+            delta_io.write_batches(rollup, self.path("rollup_deltas"))
+            win = windowed(events)
+            types = win.groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("n"))
+            delta_io.write_batches(
+                types.select(bid.alias("batch_id"), at.alias("processed_at"), "window_start", "event_type", "n"),
+                self.path("window_deltas"),
+            )
+            sketches = win.groupBy("window_start").agg(F.hll_sketch_agg("user_id", HLL_LG_K).alias("users_sketch"))
+            delta_io.write_batches(
+                sketches.select(bid.alias("batch_id"), at.alias("processed_at"), "window_start", "users_sketch"),
+                self.path("window_sketches"),
+            )
+            if self.snapshots:
+                try:
+                    self._snapshot(spark, batch_id, processed_at)
+                except Exception:
+                    log.exception("snapshot write failed for batch %s", batch_id)
+        finally:
+            checked.unpersist()
+
+    def _snapshot(self, spark: SparkSession, batch_id: int, processed_at: datetime) -> None:
+        from clickpulse.streaming import views
+
+        snap = views.snapshot_at(spark, self.root, batch_id, processed_at, self.ttl)
+        delta_io.write_batches(snap, self.path("snapshots"))
+
+
+def dedup_records(records: DataFrame, dedup_horizon: str = "1 hour") -> DataFrame:
+    """Drop redelivered copies of a record position (copies share their
+    broker time, so positions are kept for ``dedup_horizon``)."""
+    return records.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(list(POSITION))
+
+
+def start_counting_stream(
+    records: DataFrame,
+    root: str,
+    checkpoint: str | None = None,
+    archive: bool = False,
+    snapshots: bool = False,
+    ttl: str = "1 hour",
+    dedup_horizon: str = "1 hour",
+    available_now: bool = False,
+    processing_time: str | None = None,
+    clock=None,
+) -> StreamingQuery:
+    """Start the counting stream over streaming ``records``.
+
+    The output tables live under ``root`` and belong to one checkpoint
+    (``root/_checkpoint`` by default): batch ids restart with a new one.
+    """
+    sink = CountingStream(root, archive=archive, snapshots=snapshots, ttl=ttl, clock=clock)
+    writer = (
+        dedup_records(records, dedup_horizon)
+        .writeStream.foreachBatch(sink.process)
+        .option("checkpointLocation", checkpoint or f"{root.rstrip('/')}/_checkpoint")
+        .queryName(f"counting-{abs(hash(root)) % 10**8}")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
