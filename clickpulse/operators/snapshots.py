@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.functions.timeparse import duration_micros, event_time, instant, minute_end
+from clickpulse.functions.timeparse import duration_micros, event_time, instant, minute_end, utc_date
 from clickpulse.operators import batches as B
 from clickpulse.operators.ordering import running_sum
 from clickpulse.operators.windows import error_rate
@@ -44,6 +44,26 @@ def snapshot_store(writes: DataFrame) -> DataFrame:
     )
 
 
+def write_snapshot_store(store: DataFrame, path: str) -> None:
+    """Write resolved snapshots keyed by second, partitioned by UTC day.
+
+    Each day written is replaced whole (dynamic partition overwrite), so
+    writing the same snapshot writes again leaves the same store.
+    """
+    (
+        store.withColumn("date", utc_date("snapshot_ts"))
+        .repartition("date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(path)
+    )
+
+
+def read_snapshot_store(spark, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def snapshot_retention(store: DataFrame, as_of) -> DataFrame:
     """Snapshots still kept at ``as_of`` (expiring exactly then is gone)."""
     return store.filter(F.col("expires_at") > instant(as_of))

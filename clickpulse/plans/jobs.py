@@ -300,9 +300,12 @@ def archive_daily_type_counts(spark, root):
 # --- snapshots ----------------------------------------------------------------
 
 def _store(spark, root):
-    """Resolve the snapshot writes into a store table and read it back."""
-    writes = tables.snapshot_writes(spark, root)
-    return S.snapshot_store(delta_io.write_and_read(writes, work_dir(spark, "snapshot_store")))
+    """Resolve the snapshot writes into the store table (keyed by second)
+    and read it back."""
+    store = S.snapshot_store(tables.snapshot_writes(spark, root))
+    path = work_dir(spark, "snapshot_store")
+    S.write_snapshot_store(store, path)
+    return S.read_snapshot_store(spark, path, store.schema)
 
 
 def snapshot_store(spark, root):
