@@ -20,7 +20,19 @@ def test_job_matches_sql(spark, sf001, sql_file):
 
 
 @pytest.mark.parametrize(
-    "name", ["fused_rollup", "error_rate_timeline", "window_expiry", "live_error_rate", "filter_options", "top_users"]
+    "name",
+    [
+        "fused_rollup",
+        "error_rate_timeline",
+        "window_expiry",
+        "live_error_rate",
+        "live_unique_users",
+        "filter_options",
+        "top_users",
+        "metric_snapshots",
+        "new_users_per_batch",
+        "drill_user",
+    ],
 )
 def test_job_matches_sql_larger_scale(spark, sf01, name):
     assert_same(getattr(jobs, name)(spark, sf01), sf01, (SQL_DIR / f"{name}.sql").read_text())
