@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.timeparse import instant, minute_batch_id, minute_end
 from clickpulse.operators import rollups
 from clickpulse.operators.ordering import running_sum
-from clickpulse.operators.windows import HLL_LG_K, windowed
+from clickpulse.operators.windows import HLL_LG_K, users_sketch, windowed
 
 DELTA_KEYS = ("grouping",) + rollups.DIMENSIONS
 
@@ -100,7 +100,7 @@ def window_user_sketches(ev: DataFrame, size="1 minute", lg_k: int = HLL_LG_K) -
     return (
         with_batch(windowed(ev, size))
         .groupBy("batch_id", "processed_at", "window_start")
-        .agg(F.hll_sketch_agg("user_id", lg_k).alias("users_sketch"))
+        .agg(users_sketch("user_id", lg_k).alias("users_sketch"))
     )
 
 

@@ -24,6 +24,17 @@ from clickpulse.functions.timeparse import (
 HLL_LG_K = 14
 
 
+def users_sketch(user_id="user_id", lg_k: int = HLL_LG_K):
+    """HLL sketch of distinct user ids.
+
+    The sketch library skips empty strings, but '' is a real user id here,
+    so every id is sketched with a fixed one-character prefix: distinct ids
+    stay distinct and none is empty.
+    """
+    uid = F.col(user_id) if isinstance(user_id, str) else user_id
+    return F.hll_sketch_agg(F.concat(F.lit("u"), uid), lg_k)
+
+
 def _with_ts(ev: DataFrame) -> DataFrame:
     return ev if "ts" in ev.columns else ev.withColumn("ts", event_time("timestamp"))
 
@@ -74,7 +85,7 @@ def unique_users_timeline(ev: DataFrame, size="1 minute", lg_k: int = HLL_LG_K)
     return (
         windowed(ev, size)
         .groupBy("window_start")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("unique_users"))
+        .agg(F.hll_sketch_estimate(users_sketch("user_id", lg_k)).alias("unique_users"))
     )
 
 

@@ -42,7 +42,7 @@ from clickpulse.functions.events import EVENT_FIELDS
 from clickpulse.functions.timeparse import event_time
 from clickpulse.operators import rollups
 from clickpulse.operators.decode import POSITION, checked_records
-from clickpulse.operators.windows import HLL_LG_K, windowed
+from clickpulse.operators.windows import users_sketch, windowed
 from clickpulse.sources import archive as archive_io
 from clickpulse.sources import deltas as delta_io
 
@@ -111,7 +111,7 @@ class CountingStream:
                 types.select(bid.alias("batch_id"), at.alias("processed_at"), "window_start", "event_type", "n"),
                 self.path("window_deltas"),
             )
-            sketches = win.groupBy("window_start").agg(F.hll_sketch_agg("user_id", HLL_LG_K).alias("users_sketch"))
+            sketches = win.groupBy("window_start").agg(users_sketch("user_id").alias("users_sketch"))
             delta_io.write_batches(
                 sketches.select(bid.alias("batch_id"), at.alias("processed_at"), "window_start", "users_sketch"),
                 self.path("window_sketches"),

@@ -174,3 +174,12 @@ def test_event_time_parsing(spark):
     df = spark.createDataFrame([(t, "x", t, None, None, None, None, None, "events.x", None) for t in texts], FEED_SCHEMA)
     got = {r.timestamp: r.ts for r in W.parse_event_time(df).collect()}
     assert got == texts
+
+
+def test_empty_user_id_counts_as_a_user(spark):
+    rows = [(u, "click", "2026-04-13T12:00:00Z", None, None, None, None, None, "events.click", _t(12, 1)) for u in ["", "a", ""]]
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    assert W.unique_users_timeline(feed).first().unique_users == 2
+    assert A.overview_totals(feed).first().total_unique_users == 2
+    live = X.live_unique_users(B.window_user_sketches(feed), "2026-04-13T12:05:00Z").first()
+    assert live.unique_users == 2
