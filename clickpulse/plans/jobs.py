@@ -48,176 +48,218 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
 # --- all-time breakdowns -------------------------------------------------
 
 def event_counts(spark, root):
+    """All-time events per exact event type."""
     return A.event_counts(_feed(spark, root))
 
 
 def user_counts(spark, root):
+    """All-time events per user id ('' is a user)."""
     return A.user_counts(_feed(spark, root))
 
 
 def page_hits(spark, root):
+    """All-time hits per page: any event carrying a page counts."""
     return A.page_hits(_feed(spark, root))
 
 
 def device_counts(spark, root):
+    """All-time events per device, for events that carry one."""
     return A.device_counts(_feed(spark, root))
 
 
 def page_event_counts(spark, root):
+    """Event-type mix of each page."""
     return A.page_event_counts(_feed(spark, root))
 
 
 def page_device_counts(spark, root):
+    """Device mix of each page."""
     return A.page_device_counts(_feed(spark, root))
 
 
 def user_event_counts(spark, root):
+    """Event-type mix of each user."""
     return A.user_event_counts(_feed(spark, root))
 
 
 def user_device_counts(spark, root):
+    """Device mix of each user."""
     return A.user_device_counts(_feed(spark, root))
 
 
 def user_page_counts(spark, root):
+    """Page mix of each user."""
     return A.user_page_counts(_feed(spark, root))
 
 
 def device_event_counts(spark, root):
+    """Event-type mix of each device."""
     return A.device_event_counts(_feed(spark, root))
 
 
 def device_page_counts(spark, root):
+    """Page mix of each device."""
     return A.device_page_counts(_feed(spark, root))
 
 
 def fused_rollup(spark, root):
+    """The ten all-time breakdowns in one long table, from one scan."""
     return A.fused_rollup(_feed(spark, root))
 
 
 def drop_null_dims(spark, root, cols=("page_url", "device")):
+    """Events carrying every column in ``cols`` (page and device by default)."""
     return A.drop_null_dims(_feed(spark, root), cols)
 
 
 def overview_totals(spark, root):
+    """Grand totals: events, exact distinct users, exact distinct pages."""
     return A.overview_totals(_feed(spark, root))
 
 
 def user_stats(spark, root):
+    """Mean (2 places) and maximum events per user."""
     return A.user_stats(_feed(spark, root))
 
 
 def page_error_share(spark, root):
+    """Per page: hits, errors and the share of hits that are errors."""
     return A.page_error_share(_feed(spark, root))
 
 
 # --- shares, rankings, profiles -------------------------------------------
 
 def device_share(spark, root):
+    """Each device's percent of the events that carry a device."""
     return R.device_share(_feed(spark, root))
 
 
 def share_of_max(spark, root):
+    """Each event type's count scaled against the largest, as bars are drawn."""
     return R.share_of_max(A.event_counts(_feed(spark, root)))
 
 
 def sorted_breakdown(spark, root):
+    """Event-type and device breakdowns ranked by count."""
     return R.sorted_breakdown(_feed(spark, root))
 
 
 def top_pages(spark, root, limit=10):
+    """The ``limit`` most-hit pages, ties by URL descending."""
     return R.top_pages(_feed(spark, root), limit)
 
 
 def top_users(spark, root, limit=20):
+    """The ``limit`` most active users, ties by id ascending."""
     return R.top_users(_feed(spark, root), limit)
 
 
 def filter_options(spark, root):
+    """Every page, user and device a report can be filtered by, ranked."""
     return R.filter_options(_feed(spark, root))
 
 
 def drill_page(spark, root, url=None):
+    """Profile of every page (or of ``url``): hits, type mix, device mix."""
     return R.drill_page(_feed(spark, root), url)
 
 
 def drill_user(spark, root, user_id=None):
+    """Profile of every user (or of ``user_id``): events, type and device mix, 20 busiest pages."""
     return R.drill_user(_feed(spark, root), user_id)
 
 
 def drill_device(spark, root, device=None):
+    """Profile of every device (or of ``device``): events, type mix, 20 busiest pages."""
     return R.drill_device(_feed(spark, root), device)
 
 
 def top_pages_per_user(spark, root, limit=20):
+    """Each user's ``limit`` busiest pages, ranked."""
     return R.top_pages_per_entity(_feed(spark, root), "user_id", limit).select("user_id", "page_url", "n", "rank")
 
 
 def top_pages_per_device(spark, root, limit=20):
+    """Each device's ``limit`` busiest pages, ranked."""
     return R.top_pages_per_entity(_feed(spark, root), "device", limit).select("device", "page_url", "n", "rank")
 
 
 # --- event-time windows -----------------------------------------------------
 
 def parse_event_time(spark, root):
+    """Each distinct client timestamp text with the instant it names (or null)."""
     return W.parse_event_time(_feed(spark, root))
 
 
 def window_key(spark, root):
+    """Each parsable timestamp text with the start of its one-minute window."""
     return W.window_key(_feed(spark, root))
 
 
 def window_type_counts(spark, root):
+    """Events per one-minute event-time window and event type."""
     return W.window_type_counts(_feed(spark, root))
 
 
 def error_rate_timeline(spark, root):
+    """Events, errors and error rate in every one-minute event-time window."""
     return W.error_rate_timeline(_feed(spark, root))
 
 
 def unique_users_timeline(spark, root):
+    """Approximate distinct users in every one-minute event-time window."""
     return W.unique_users_timeline(_feed(spark, root))
 
 
 def throughput_timeline(spark, root):
+    """Per one-minute window: a map of events per type and the total."""
     return W.throughput_timeline(_feed(spark, root))
 
 
 def hourly_throughput(spark, root):
+    """Events per one-hour event-time window and event type."""
     return W.window_type_counts(_feed(spark, root), "1 hour")
 
 
 def hourly_error_rate(spark, root):
+    """Events, errors and error rate per one-hour event-time window."""
     return W.error_rate_timeline(_feed(spark, root), "1 hour")
 
 
 def hourly_unique_users(spark, root):
+    """Approximate distinct users per one-hour event-time window."""
     return W.unique_users_timeline(_feed(spark, root), "1 hour")
 
 
 def error_severity(spark, root, threshold=0.05):
+    """Dashboard colour of each minute's error rate, and the rate in percent."""
     return W.error_severity(W.error_rate_timeline(_feed(spark, root)), threshold)
 
 
 def late_events(spark, root):
+    """Windows that got rows after they ended, with totals over all arrivals."""
     return W.late_events(_feed(spark, root))
 
 
 def daily_active_users(spark, root):
+    """Exact distinct users and events per UTC event date."""
     return W.daily_active_users(_feed(spark, root))
 
 
 def arrival_lateness(spark, root):
+    """Events per broker-arrival delay bucket with the largest delay seen."""
     return W.arrival_lateness(_feed(spark, root))
 
 
 # --- batches, deltas, expiry -----------------------------------------------
 
 def batch_event_counts(spark, root):
+    """Per one-minute arrival batch: events, errors and distinct users."""
     return B.batch_event_counts(_feed(spark, root))
 
 
 def new_users_per_batch(spark, root):
+    """Users first seen in each arrival batch and the running distinct total."""
     return B.new_users_per_batch(_feed(spark, root))
 
 
@@ -234,6 +276,7 @@ def window_deltas(spark, root):
 
 
 def running_totals(spark, root, upto=DELTA_CUTOFF):
+    """All-time breakdowns merged from the per-batch deltas processed by ``upto``."""
     return B.running_totals(B.rollup_deltas(_feed(spark, root)), upto)
 
 
@@ -255,30 +298,37 @@ def _type_deltas(spark, root):
 
 
 def window_expiry(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
+    """Per-type window counters still visible at ``as_of`` (idle expiry after ``ttl``)."""
     return X.window_expiry(_type_deltas(spark, root), as_of, ttl).select("event_type", "window_start", "n")
 
 
 def live_error_rate(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
+    """Error rate of each one-minute window live at ``as_of``, over its last run of writes."""
     return X.live_error_rate(B.window_error_deltas(_type_deltas(spark, root)), as_of, ttl)
 
 
 def live_unique_users(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
+    """Approximate distinct users of each window live at ``as_of``."""
     return X.live_unique_users(B.window_user_sketches(_feed(spark, root)), as_of, ttl)
 
 
 def live_throughput(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
+    """Throughput timeline over the window counters visible at ``as_of``."""
     return X.live_throughput(_type_deltas(spark, root), as_of, ttl)
 
 
 def live_error_total(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
+    """Errors summed over the windows live at ``as_of``."""
     return X.live_error_total(live_error_rate(spark, root, as_of, ttl))
 
 
 def latest_window(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
+    """Error rate and distinct users of the newest live window."""
     return X.latest_window(live_error_rate(spark, root, as_of, ttl), live_unique_users(spark, root, as_of, ttl))
 
 
 def summary_report(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
+    """The one-row dashboard summary at ``as_of``."""
     return R.summary_report(_feed(spark, root), as_of, ttl)
 
 
@@ -291,10 +341,12 @@ def archive_events(spark, root):
     return archive_io.read_archive(spark, path)
 
 
-def archive_daily_type_counts(spark, root):
+def archive_daily_type_counts(spark, root, event_types=None, dates=None):
+    """Archive the feed, then count events per type and UTC date with a batch
+    scan of the archive; ``event_types`` and ``dates`` prune partitions."""
     path = work_dir(spark, "archive")
     archive_io.write_archive(_feed(spark, root), path)
-    return archive_io.archive_daily_type_counts(archive_io.read_archive(spark, path))
+    return archive_io.archive_daily_type_counts(archive_io.read_archive(spark, path, event_types, dates))
 
 
 # --- snapshots ----------------------------------------------------------------
@@ -309,14 +361,17 @@ def _store(spark, root):
 
 
 def snapshot_store(spark, root):
+    """Snapshot writes resolved into the store: one row per second, latest batch wins."""
     return _store(spark, root)
 
 
 def snapshot_retention(spark, root, as_of=HISTORY_AS_OF):
+    """Stored snapshots still inside the seven-day retention at ``as_of``."""
     return S.snapshot_retention(_store(spark, root), as_of).select("snapshot_ts", "batch_id", "expires_at")
 
 
 def snapshot_history(spark, root, start=HISTORY_START, end=HISTORY_END, limit=HISTORY_LIMIT, as_of=HISTORY_AS_OF):
+    """Stored snapshots in ``[start, end]``, newest first, at most ``limit``."""
     hist = S.snapshot_history(_store(spark, root), start, end, limit, as_of)
     return hist.select(
         F.col("rank").cast("int"),
@@ -343,6 +398,7 @@ def metric_snapshots(spark, root, ttl=WINDOW_TTL):
 # --- topic records --------------------------------------------------------------
 
 def subscribe_topics(spark, root, prefix="events"):
+    """Records of every topic named ``prefix`` + '.' + anything."""
     return D.subscribe_topics(tables.wire_messages(spark, root), prefix)
 
 
@@ -362,20 +418,24 @@ def reject_messages(spark, root, prefix="events"):
 
 
 def topic_intake_counts(spark, root, prefix="events"):
+    """Per subscribed topic: records decoded into events and records rejected."""
     return D.topic_intake_counts(tables.wire_messages(spark, root), prefix)
 
 
 # --- ingest routes ------------------------------------------------------------
 
 def validate_events(spark, root):
+    """Whether each single-event request body is a valid event, and why not."""
     return I.validate_events(tables.ingest_requests(spark, root))
 
 
 def route_topics(spark, root, prefix="events"):
+    """The topic of every event the ingest routes accept."""
     return I.route_topics(tables.ingest_requests(spark, root), prefix)
 
 
 def encode_events(spark, root):
+    """The message text of each valid single event, with all eight fields."""
     return I.encode_events(tables.ingest_requests(spark, root))
 
 
