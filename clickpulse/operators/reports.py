@@ -10,7 +10,7 @@ with ``global_rank``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.rounding import round_half_even
@@ -180,34 +180,77 @@ def _sorted_structs(df: DataFrame, order_col: str, fields: list[str], alias: str
 def summary_report(ev: DataFrame, as_of, ttl="1 hour") -> DataFrame:
     """The dashboard summary in one row: totals, breakdowns, top-5 lists,
     user stats and the live timelines, with zeros and empty collections on
-    empty input.  Each part is a one-row aggregate; they are combined
-    without a join."""
+    empty input.
+
+    All all-time parts come from one grouping-sets pass over the four single
+    dimensions, read by one aggregation and one top-k window; the live parts
+    come from the per-batch window deltas and sketches.  Each part is a
+    one-row aggregate, and they are combined without a join.
+    """
     from clickpulse.operators import batches as B
     from clickpulse.operators import expiry as X
 
+    singles = rollups.fused_rollup(ev, groupings=rollups.SINGLE_GROUPINGS)
+    g = F.col("grouping")
+
+    def entries(dim: str, value) -> Column:
+        return F.map_from_entries(F.array_sort(F.collect_list(F.when(g == dim, F.struct(F.col(dim), value)))))
+
+    # One aggregation over the four single breakdowns gives every total,
+    # map and statistic; devices are a small, bounded set, so their shares
+    # are computed from the collected map.
+    user_n, user_rows = F.sum(F.when(g == "user_id", F.col("n"))), F.count_if(g == "user_id")
+    totals = singles.agg(
+        F.coalesce(F.sum(F.when(g == "event_type", F.col("n"))), F.lit(0)).cast("long").alias("total_events"),
+        user_rows.cast("long").alias("total_unique_users"),
+        F.count_if(g == "page_url").cast("long").alias("total_unique_pages"),
+        entries("event_type", F.col("n")).alias("event_breakdown"),
+        entries("device", F.col("n")).alias("_device_counts"),
+        F.struct(
+            F.coalesce(round_half_even(F.try_divide(user_n, user_rows), 2), F.lit(0.0)).alias("avg_events_per_user"),
+            F.coalesce(F.max(F.when(g == "user_id", F.col("n"))), F.lit(0)).cast("long").alias("max_events_per_user"),
+        ).alias("user_stats"),
+    )
+    device_total = F.aggregate(F.map_values("_device_counts"), F.lit(0).cast("long"), lambda acc, x: acc + x)
+    totals = totals.withColumn(
+        "devices",
+        F.struct(
+            F.col("_device_counts").alias("counts"),
+            F.transform_values("_device_counts", lambda k, v: round_half_even(v / device_total * 100.0, 1)).alias(
+                "percentages"
+            ),
+        ),
+    ).drop("_device_counts")
+
+    # Both top-5 lists in one window pass: pages tie by URL descending,
+    # users by id ascending; each order key is null outside its grouping.
+    w = Window.partitionBy("grouping").orderBy(
+        F.desc("n"), F.when(g == "page_url", F.col("page_url")).desc(), F.when(g == "user_id", F.col("user_id")).asc()
+    )
+    tops = singles.filter(g.isin("page_url", "user_id")).withColumn("rank", F.row_number().over(w)).filter("rank <= 5")
+
+    def top_list(dim: str, n_name: str, alias: str) -> Column:
+        picked = F.array_sort(F.collect_list(F.when(g == dim, F.struct("rank", F.col(dim), F.col("n")))))
+        return F.transform(picked, lambda x: F.struct(x[dim].alias(dim), x["n"].alias(n_name))).alias(alias)
+
+    top_lists = tops.agg(top_list("page_url", "hits", "top_pages"), top_list("user_id", "total", "top_users"))
+
     type_deltas = B.window_deltas(ev)
     live_err = X.live_error_rate(B.window_error_deltas(type_deltas), as_of, ttl)
     live_users = X.live_unique_users(B.window_user_sketches(ev), as_of, ttl)
     live_tp = X.live_throughput(type_deltas, as_of, ttl)
-    share = device_share(ev)
     parts = [
-        rollups.overview_totals(ev),
+        totals,
+        top_lists,
         X.live_error_total(live_err),
         X.latest_window(live_err, live_users),
-        rollups.event_counts(ev).agg(
-            F.map_from_entries(F.array_sort(F.collect_list(F.struct("event_type", "n")))).alias("event_breakdown")
-        ),
-        share.agg(
-            F.struct(
-                F.map_from_entries(F.array_sort(F.collect_list(F.struct("device", "n")))).alias("counts"),
-                F.map_from_entries(F.array_sort(F.collect_list(F.struct("device", "pct")))).alias("percentages"),
-            ).alias("devices")
-        ),
-        _sorted_structs(top_pages(ev, 5), "rank", ["page_url", "hits"], "top_pages"),
-        _sorted_structs(top_users(ev, 5), "rank", ["user_id", "total"], "top_users"),
-        rollups.user_stats(ev).select(F.struct("avg_events_per_user", "max_events_per_user").alias("user_stats")),
         _sorted_structs(live_tp, "window_start", ["window_start", "by_type", "total"], "throughput_timeline"),
         _sorted_structs(live_users, "window_start", ["window_start", "unique_users"], "unique_users_timeline"),
         _sorted_structs(live_err, "window_start", ["window_start", "total", "errors", "rate"], "error_timeline"),
     ]
-    return X.combine_rows(parts)
+    order = [
+        "total_events", "total_unique_users", "total_unique_pages", "total_errors", "latest_unique_users",
+        "latest_error_rate", "event_breakdown", "devices", "top_pages", "top_users", "user_stats",
+        "throughput_timeline", "unique_users_timeline", "error_timeline",
+    ]
+    return X.combine_rows(parts).select(*order)

@@ -98,7 +98,10 @@ def device_page_counts(ev: DataFrame) -> DataFrame:
     return _count_by(ev, ["device", "page_url"], "n", ["device", "page_url"])
 
 
-def fused_rollup(ev: DataFrame, extra_keys=()) -> DataFrame:
+SINGLE_GROUPINGS = GROUPINGS[:4]
+
+
+def fused_rollup(ev: DataFrame, extra_keys=(), groupings=GROUPINGS) -> DataFrame:
     """The ten breakdowns in one long table.
 
     Columns: ``[extra_keys...], grouping, event_type, user_id, page_url,
@@ -108,12 +111,12 @@ def fused_rollup(ev: DataFrame, extra_keys=()) -> DataFrame:
     the same pass yields per-batch deltas.
     """
     extra = list(extra_keys)
-    sets = [extra + list(g) for g in GROUPINGS]
+    sets = [extra + list(g) for g in groupings]
     agg = ev.groupingSets(sets, *(extra + list(DIMENSIONS))).agg(
         F.count(F.lit(1)).alias("n"), *[F.grouping(c).alias(f"_g_{c}") for c in DIMENSIONS]
     )
     name = F.lit(None).cast("string")
-    for g in GROUPINGS:
+    for g in groupings:
         cond = F.lit(True)
         for c in DIMENSIONS:
             cond = cond & (F.col(f"_g_{c}") == (0 if c in g else 1))
