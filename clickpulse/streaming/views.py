@@ -138,43 +138,14 @@ def positions(spark, root) -> DataFrame:
     return ok.unionByName(bad)
 
 
-def snapshot_at(spark, root, batch_id: int, processed_at: datetime, ttl="1 hour", retention_days: int = 7) -> DataFrame:
-    """The metric snapshot after ``batch_id``: running totals over all
-    batches up to it and the live error figures at its processing time,
-    keyed by the processing time cut to the second."""
-    deltas = rollup_deltas(spark, root).filter(F.col("batch_id") <= batch_id)
-    types = deltas.filter(F.col("grouping") == "event_type").groupBy("event_type").agg(F.sum("n").alias("n"))
-    devices = deltas.filter(F.col("grouping") == "device").groupBy("device").agg(F.sum("n").alias("n"))
-    users = deltas.filter(F.col("grouping") == "user_id").select("user_id").distinct()
-    at = processed_at.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-    live = X.live_error_rate(
-        B.window_error_deltas(window_deltas(spark, root).filter(F.col("batch_id") <= batch_id)), at, ttl
-    )
-    second = processed_at.replace(microsecond=0)
-    parts = [
-        types.agg(
-            F.sum("n").cast("long").alias("total_events"),
-            F.map_from_entries(F.array_sort(F.collect_list(F.struct("event_type", F.col("n").cast("long"))))).alias(
-                "event_breakdown"
-            ),
-        ),
-        devices.agg(
-            F.map_from_entries(F.array_sort(F.collect_list(F.struct("device", F.col("n").cast("long"))))).alias(
-                "device_counts"
-            )
-        ),
-        users.agg(F.count(F.lit(1)).alias("total_unique_users")),
-        X.live_error_total(live),
-        live.agg(F.coalesce(F.max_by("rate", "window_start"), F.lit(0.0)).alias("error_rate")),
-    ]
-    snap = X.combine_rows(parts)
+def _snapshot_frame(batch_id, second, retention_days, snap: DataFrame) -> DataFrame:
     sts = F.lit(second.strftime("%Y-%m-%dT%H:%M:%SZ")).cast("timestamp")
     exp = F.lit((second + timedelta(days=retention_days)).strftime("%Y-%m-%dT%H:%M:%SZ")).cast("timestamp")
     return snap.select(
         F.lit(batch_id).cast("long").alias("batch_id"),
         sts.alias("snapshot_ts"),
-        "total_events",
-        "total_unique_users",
+        F.coalesce("total_events", F.lit(0)).cast("long").alias("total_events"),
+        F.coalesce("total_unique_users", F.lit(0)).cast("long").alias("total_unique_users"),
         "total_errors",
         "error_rate",
         "event_breakdown",
@@ -183,6 +154,88 @@ def snapshot_at(spark, root, batch_id: int, processed_at: datetime, ttl="1 hour"
     )
 
 
+def _count_map(deltas: DataFrame, dim: str, alias: str) -> DataFrame:
+    per = deltas.filter(F.col("grouping") == dim).groupBy(dim).agg(F.sum("n").cast("long").alias("n"))
+    return per.agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(dim, "n")))).alias(alias))
+
+
+def _live_parts(spark, root, batch_id, processed_at, ttl) -> list[DataFrame]:
+    at = processed_at.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    live = X.live_error_rate(
+        B.window_error_deltas(window_deltas(spark, root).filter(F.col("batch_id") <= batch_id)), at, ttl
+    )
+    return [
+        X.live_error_total(live),
+        live.agg(F.coalesce(F.max_by("rate", "window_start"), F.lit(0.0)).alias("error_rate")),
+    ]
+
+
+# Batches whose distinct users are looked up against all earlier users with
+# a broadcast of the batch's users; larger batches use a shuffled join.
+BROADCAST_USERS_LIMIT = 1_000_000
+
+
+def _merge_maps(a: str, b: str):
+    return F.map_zip_with(F.col(a), F.col(b), lambda k, x, y: F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0)))
+
+
+def snapshot_at(spark, root, batch_id: int, processed_at: datetime, ttl="1 hour", retention_days: int = 7) -> DataFrame:
+    """The metric snapshot after ``batch_id``: running totals over all
+    batches up to it and the live error figures at its processing time,
+    keyed by the processing time cut to the second.
+
+    When an earlier snapshot exists, the totals are that snapshot plus the
+    deltas of the batches since it, so each snapshot reads only new deltas
+    and the users of those batches checked against earlier users; otherwise
+    they are summed from all deltas.
+    """
+    second = processed_at.replace(microsecond=0)
+    deltas = rollup_deltas(spark, root)
+    prev_rows = []
+    try:
+        earlier = _read(spark, root, "snapshots", SNAPSHOT_SCHEMA).filter(F.col("batch_id") < batch_id)
+        prev_rows = earlier.orderBy(F.desc("batch_id")).limit(1).collect()
+    except Exception:
+        prev_rows = []
+    if not prev_rows:
+        upto = deltas.filter(F.col("batch_id") <= batch_id)
+        users = upto.filter(F.col("grouping") == "user_id").select("user_id").distinct()
+        parts = [
+            upto.filter(F.col("grouping") == "event_type").agg(F.sum("n").cast("long").alias("total_events")),
+            _count_map(upto, "event_type", "event_breakdown"),
+            _count_map(upto, "device", "device_counts"),
+            users.agg(F.count(F.lit(1)).alias("total_unique_users")),
+        ] + _live_parts(spark, root, batch_id, processed_at, ttl)
+        return _snapshot_frame(batch_id, second, retention_days, X.combine_rows(parts))
+
+    prev = prev_rows[0]
+    new = deltas.filter((F.col("batch_id") > prev["batch_id"]) & (F.col("batch_id") <= batch_id))
+    batch_users = new.filter(F.col("grouping") == "user_id").select("user_id").distinct()
+    earlier_users = deltas.filter((F.col("grouping") == "user_id") & (F.col("batch_id") <= prev["batch_id"]))
+    n_batch_users = batch_users.count()
+    probe = F.broadcast(batch_users) if n_batch_users <= BROADCAST_USERS_LIMIT else batch_users
+    returning = earlier_users.select("user_id").join(probe, "user_id", "left_semi").distinct().count()
+    prev_frame = spark.createDataFrame(
+        [(prev["event_breakdown"], prev["device_counts"])],
+        "prev_types map<string,bigint>, prev_devices map<string,bigint>",
+    )
+    parts = [
+        prev_frame,
+        new.filter(F.col("grouping") == "event_type").agg(F.sum("n").cast("long").alias("_events")),
+        _count_map(new, "event_type", "_types"),
+        _count_map(new, "device", "_devices"),
+    ] + _live_parts(spark, root, batch_id, processed_at, ttl)
+    snap = X.combine_rows(parts).select(
+        (F.lit(prev["total_events"]) + F.coalesce("_events", F.lit(0))).alias("total_events"),
+        F.lit(prev["total_unique_users"] + n_batch_users - returning).alias("total_unique_users"),
+        "total_errors",
+        "error_rate",
+        _merge_maps("prev_types", "_types").alias("event_breakdown"),
+        _merge_maps("prev_devices", "_devices").alias("device_counts"),
+    )
+    return _snapshot_frame(batch_id, second, retention_days, snap)
+
+
 def latest_snapshot(spark, root) -> DataFrame:
     """The stored snapshot of the last batch."""
     return S.snapshot_history(snapshot_store(spark, root), limit=1).select(
