@@ -44,6 +44,11 @@ def snapshot_store(writes: DataFrame) -> DataFrame:
     )
 
 
+def with_store_date(store: DataFrame) -> DataFrame:
+    """Add the store's partition column: the UTC day of ``snapshot_ts``."""
+    return store.withColumn("date", utc_date("snapshot_ts"))
+
+
 def write_snapshot_store(store: DataFrame, path: str) -> None:
     """Write resolved snapshots keyed by second, partitioned by UTC day.
 
@@ -51,8 +56,8 @@ def write_snapshot_store(store: DataFrame, path: str) -> None:
     writing the same snapshot writes again leaves the same store.
     """
     (
-        store.withColumn("date", utc_date("snapshot_ts"))
-        .repartition("date")
+        with_store_date(store)
+        .hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")

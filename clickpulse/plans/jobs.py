@@ -366,8 +366,21 @@ def snapshot_store(spark, root):
 
 
 def snapshot_retention(spark, root, as_of=HISTORY_AS_OF):
-    """Stored snapshots still inside the seven-day retention at ``as_of``."""
-    return S.snapshot_retention(_store(spark, root), as_of).select("snapshot_ts", "batch_id", "expires_at")
+    """Stored snapshots still inside the seven-day retention at ``as_of``.
+
+    The store is kept as committed versions; retention commits a new
+    version without the expired snapshots, so readers of the current
+    version no longer see them."""
+    store = S.snapshot_store(tables.snapshot_writes(spark, root))
+    schema = store.schema
+    table = work_dir(spark, "snapshot_store_table")
+    delta_io.write_version(spark, store, table, 0, partition_col="date", prepare=S.with_store_date)
+    current = S.read_snapshot_store(spark, f"{table}/v=0", schema)
+    delta_io.write_version(spark, S.snapshot_retention(current, as_of), table, 1, partition_col="date",
+                           prepare=S.with_store_date)
+    version = delta_io.current_version(spark, table).first()["version"]
+    kept = S.read_snapshot_store(spark, f"{table}/v={version}", schema)
+    return kept.select("snapshot_ts", "batch_id", "expires_at")
 
 
 def snapshot_history(spark, root, start=HISTORY_START, end=HISTORY_END, limit=HISTORY_LIMIT, as_of=HISTORY_AS_OF):

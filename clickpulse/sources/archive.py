@@ -45,7 +45,9 @@ def write_archive(ev: DataFrame, path: str, batch_id: int | None = None) -> None
     """
     rows = archive_rows(ev).withColumn(_EXACT_TYPE, F.col("event_type"))
     if batch_id is None:
-        rows.write.mode("append").partitionBy("event_type", "date").parquet(path)
+        # Rebalanced by partition so each (type, date) gets few, full files;
+        # adaptive execution splits a type or day holding many rows.
+        rows.hint("rebalance", "event_type", "date").write.mode("append").partitionBy("event_type", "date").parquet(path)
         return
     (
         rows.withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -20,11 +20,13 @@ def write_batches(df: DataFrame, path: str, partition_col: str = "batch_id", clu
     """Replace the ``partition_col`` partitions present in ``df`` at ``path``.
 
     A micro-batch writes one partition from all its tasks.  A backfill of
-    many batches sets ``cluster`` so rows are first clustered by the
-    partition column and each batch partition is written as one file.
+    many batches sets ``cluster``: rows are rebalanced by the partition
+    column, so small batches are written as one file each while adaptive
+    execution splits a batch holding a large share of the rows over
+    several tasks.
     """
     if cluster:
-        df = df.repartition(partition_col)
+        df = df.hint("rebalance", partition_col)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -45,9 +47,14 @@ def write_and_read(df: DataFrame, path: str, partition_col: str = "batch_id") ->
     return read_batches(df.sparkSession, path, df.schema)
 
 
-def write_version(spark: SparkSession, df: DataFrame, table: str, version: int) -> None:
-    """Write ``df`` as ``version`` of ``table``, then commit it."""
-    write_batches(df, f"{table}/v={version}", cluster=True)
+def write_version(
+    spark: SparkSession, df: DataFrame, table: str, version: int, partition_col: str = "batch_id", prepare=None
+) -> None:
+    """Write ``df`` as ``version`` of ``table`` (``prepare`` adds the
+    partition column if needed), then commit it."""
+    if prepare is not None:
+        df = prepare(df)
+    write_batches(df, f"{table}/v={version}", partition_col, cluster=True)
     spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{table}/{_COMMITS}")
 
 

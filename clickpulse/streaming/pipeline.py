@@ -25,7 +25,12 @@ Archive and snapshot failures are logged and do not stop the stream.
 
 Redelivered copies carry the same broker time as the first delivery, so
 deduplication keeps record positions only for ``dedup_horizon`` of broker
-time (a watermark on ``received_at``), which bounds the state.
+time (a watermark on ``received_at``), which bounds the state.  The
+watermark is on broker time, not event time: late events of any age are
+kept.  A record whose broker time trails the newest one already processed
+by more than ``dedup_horizon`` would be taken for a stale copy, so the
+horizon (one day by default) must exceed how far topic partitions can lag
+each other; within one micro-batch nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -131,7 +136,7 @@ class CountingStream:
         delta_io.write_batches(snap, self.path("snapshots"))
 
 
-def dedup_records(records: DataFrame, dedup_horizon: str = "1 hour") -> DataFrame:
+def dedup_records(records: DataFrame, dedup_horizon: str = "1 day") -> DataFrame:
     """Drop redelivered copies of a record position (copies share their
     broker time, so positions are kept for ``dedup_horizon``)."""
     return records.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(list(POSITION))
@@ -144,7 +149,7 @@ def start_counting_stream(
     archive: bool = False,
     snapshots: bool = False,
     ttl: str = "1 hour",
-    dedup_horizon: str = "1 hour",
+    dedup_horizon: str = "1 day",
     available_now: bool = False,
     processing_time: str | None = None,
     clock=None,
