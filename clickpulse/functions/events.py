@@ -126,12 +126,24 @@ def parse_json_text(text, opener: str, closer: str) -> tuple[Column, Column]:
     return F.when(~trailing, parsed), fault
 
 
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """Return ``df`` with its columns produced by a one-row generator.
+
+    Callers filter on ``is_valid`` or ``reason``.  Catalyst would push such
+    a filter below the validation projections and inline the whole check
+    into the filter condition, parsing each value about ten times; a filter
+    cannot be pushed below a generator's output, so the check runs once
+    per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def check_event_text(df: DataFrame, text_col: str) -> DataFrame:
     """Validate JSON text in ``text_col`` as one event (see ``event_check``)."""
     v, fault = parse_json_text(text_col, "{", "}")
     df = df.withColumn(_PREFIX + "v", v).withColumn(_PREFIX + "pre", fault)
     out = event_check(df, _PREFIX + "v", F.col(_PREFIX + "pre"))
-    return out.drop(_PREFIX + "v", _PREFIX + "pre")
+    return evaluated_once(out.drop(_PREFIX + "v", _PREFIX + "pre"))
 
 
 def check_event_bytes(df: DataFrame, value_col: str) -> DataFrame:
@@ -143,7 +155,7 @@ def check_event_bytes(df: DataFrame, value_col: str) -> DataFrame:
     pre = F.when(raw.isNull(), F.lit("value is missing")).when(~utf8_ok, F.lit("value is not valid UTF-8")).otherwise(fault)
     df = df.withColumn(_PREFIX + "v", v).withColumn(_PREFIX + "pre", pre)
     out = event_check(df, _PREFIX + "v", F.col(_PREFIX + "pre"))
-    return out.drop(_PREFIX + "v", _PREFIX + "pre")
+    return evaluated_once(out.drop(_PREFIX + "v", _PREFIX + "pre"))
 
 
 def is_valid_event(v: Column) -> Column:
