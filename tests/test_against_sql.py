@@ -36,3 +36,12 @@ def test_job_matches_sql(spark, sf001, sql_file):
 )
 def test_job_matches_sql_larger_scale(spark, sf01, name):
     assert_same(getattr(jobs, name)(spark, sf01), sf01, (SQL_DIR / f"{name}.sql").read_text())
+
+
+ODD_SQL = [p for p in SQL_FILES if p.stem not in {"rollup_deltas", "window_deltas", "delta_compaction"}]
+
+
+@pytest.mark.parametrize("sql_file", ODD_SQL, ids=[p.stem for p in ODD_SQL])
+def test_job_matches_sql_on_odd_rows(spark, odd, sql_file):
+    job = getattr(jobs, sql_file.stem)
+    assert_same(job(spark, odd), odd, sql_file.read_text())
