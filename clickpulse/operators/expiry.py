@@ -8,9 +8,7 @@ still update their window, they only restart an expired counter.
 
 Given the writes at or before ``as_of``, a key is visible when its last
 write plus ``ttl`` is at or after ``as_of``; its value sums the writes of
-its last run, where a run is a chain of writes at most ``ttl`` apart.  Only
-keys written in the last ``ttl`` can be visible, so those are found first
-and only their history is ordered.
+its last run, where a run is a chain of writes at most ``ttl`` apart.
 """
 
 from __future__ import annotations
@@ -23,19 +21,29 @@ from clickpulse.operators.windows import error_rate, fold_type_counts
 
 
 def last_run(deltas: DataFrame, keys, as_of, ttl="1 hour", time_col: str = "processed_at") -> DataFrame:
-    """The delta rows of each visible key's last run of writes at ``as_of``."""
+    """The delta rows of each visible key's last run of writes at ``as_of``.
+
+    One pass: the writes at or before ``as_of`` are clustered by key once;
+    over that partitioning each key's last write decides whether it is
+    visible, and the latest gap larger than ``ttl`` marks where its last run
+    starts.
+    """
     keys = list(keys)
     ttl_us = duration_micros(ttl)
     t = F.col(time_col)
     at = instant(as_of)
     written = deltas.filter(t <= at)
-    recent = written.filter(F.unix_micros(t) >= F.unix_micros(at) - ttl_us).select(*keys).distinct()
-    hist = written.join(recent, keys, "left_semi")
-    ordered = Window.partitionBy(*keys).orderBy(time_col)
+    by_key = Window.partitionBy(*keys)
+    ordered = by_key.orderBy(time_col)
     gap = F.unix_micros(t) - F.unix_micros(F.lag(t).over(ordered))
-    hist = hist.withColumn("_starts", F.when(gap.isNull() | (gap > ttl_us), t))
-    hist = hist.withColumn("_run_start", F.max("_starts").over(Window.partitionBy(*keys)))
-    return hist.filter(t >= F.col("_run_start")).drop("_starts", "_run_start")
+    d = written.select(
+        "*",
+        F.when(gap.isNull() | (gap > ttl_us), t).alias("_starts"),
+        F.max(t).over(by_key).alias("_last"),
+    )
+    d = d.filter(F.unix_micros("_last") >= F.unix_micros(at) - ttl_us)
+    d = d.withColumn("_run_start", F.max("_starts").over(by_key))
+    return d.filter(t >= F.col("_run_start")).drop("_starts", "_last", "_run_start")
 
 
 def window_expiry(type_deltas: DataFrame, as_of, ttl="1 hour") -> DataFrame:
