@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.functions.timeparse import duration_micros, event_time, instant, minute_end, utc_date
+from clickpulse.functions.timeparse import duration_micros, event_time, instant, minute_end, utc_date, window_start
 from clickpulse.operators import batches as B
 from clickpulse.operators.ordering import running_sum
 from clickpulse.operators.windows import error_rate
@@ -93,17 +93,16 @@ def snapshot_history(store: DataFrame, start=None, end=None, limit: int = 60, as
     return top.withColumn("returned", F.count(F.lit(1)).over(Window.partitionBy()).cast("long"))
 
 
-def cumulative_maps(rows: DataFrame, key: str, batches: DataFrame, alias: str) -> DataFrame:
+def cumulative_maps(per: DataFrame, key: str, batches: DataFrame, alias: str) -> DataFrame:
     """For each batch in ``batches``, a map of every ``key`` value seen so far
-    to its running count.
+    to its running count, from per-batch counts ``key, batch_id, n``.
 
     Each key's running count changes only in batches where it occurs; the
     value is carried forward to every batch up to its next change (or the
     last batch), so the work is one row per (batch, key seen so far): the
     size of the output maps.
     """
-    per = rows.groupBy(key, "batch_id").agg(F.count(F.lit(1)).alias("_n"))
-    per = running_sum(per, "batch_id", ["_n"], ["_cum"], partition_by=(key,))
+    per = running_sum(per.filter(F.col(key).isNotNull()), "batch_id", ["n"], ["_cum"], partition_by=(key,))
     last_batch = batches.agg(F.max("batch_id")).scalar()
     nxt = F.lead("batch_id").over(Window.partitionBy(key).orderBy("batch_id"))
     spans = per.withColumn("_until", F.coalesce(nxt - 1, last_batch))
@@ -149,24 +148,63 @@ def live_errors_at_batches(error_deltas: DataFrame, batches: DataFrame, ttl="1 h
     )
 
 
-def metric_snapshots(ev: DataFrame, ttl="1 hour", retention="7 days") -> DataFrame:
-    """One snapshot per non-empty one-minute batch of arrivals, as of the end
-    of that batch."""
-    rows = B.with_batch(ev)
-    per_batch = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("events"))
-    totals = running_sum(per_batch, "batch_id", ["events"], ["total_events"])
-    users = B.new_users_per_batch(ev).select("batch_id", F.col("total_users").alias("total_unique_users"))
-    batches = per_batch.select("batch_id")
-    types = cumulative_maps(rows, "event_type", batches, "event_breakdown")
-    devices = cumulative_maps(rows.filter(F.col("device").isNotNull()), "device", batches, "device_counts")
-    errs = live_errors_at_batches(B.window_error_deltas(B.window_deltas(ev)), batches, ttl)
-    snap = (
-        totals.join(users, "batch_id")
-        .join(types, "batch_id")
-        .join(devices, "batch_id", "left")
-        .join(errs, "batch_id", "left")
+# The four per-batch views a snapshot series is built from, as grouping sets
+# of one aggregation.
+BASIS_SETS = {
+    "type": ("batch_id", "event_type"),
+    "device": ("batch_id", "device"),
+    "user": ("user_id",),
+    "window": ("batch_id", "window_start"),
+}
+_BASIS_COLS = ("batch_id", "event_type", "device", "user_id", "window_start")
+
+
+def snapshot_basis(ev: DataFrame) -> DataFrame:
+    """Everything the snapshot series needs, from one scan of the events:
+    per batch and type, per batch and device, per user (the first batch it
+    appears in) and per batch and window (events and errors).
+
+    Columns: ``part`` (type, device, user or window), the five key columns
+    (null outside the part), ``n``, ``errors``, ``first_batch``.
+    """
+    rows = B.with_batch(ev).withColumn("ts", event_time("timestamp"))
+    rows = rows.withColumn("window_start", F.when(F.col("ts").isNotNull(), window_start("ts")))
+    sets = [list(v) for v in BASIS_SETS.values()]
+    agg = rows.groupingSets(sets, *_BASIS_COLS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("event_type") == "error").cast("long").alias("errors"),
+        F.min("batch_id").alias("first_batch"),
+        *[F.grouping(c).alias(f"_g_{c}") for c in _BASIS_COLS],
     )
+    part = F.lit(None).cast("string")
+    for name, cols in BASIS_SETS.items():
+        cond = F.lit(True)
+        for c in _BASIS_COLS:
+            cond = cond & (F.col(f"_g_{c}") == (0 if c in cols else 1))
+        part = F.when(cond, F.lit(name)).otherwise(part)
+    return agg.select(part.alias("part"), *_BASIS_COLS, "n", "errors", "first_batch")
+
+
+def snapshots_from_basis(basis: DataFrame, ttl="1 hour", retention="7 days") -> DataFrame:
+    """One snapshot per non-empty batch, from ``snapshot_basis`` rows."""
+    part = F.col("part")
+    per_type = basis.filter(part == "type").select("event_type", "batch_id", "n")
+    per_device = basis.filter(part == "device").select("device", "batch_id", "n")
+    firsts = basis.filter(part == "user").select(F.col("first_batch").alias("batch_id"))
+    windows = basis.filter((part == "window") & F.col("window_start").isNotNull()).select(
+        "batch_id", "window_start", F.col("n").alias("total"), "errors"
+    )
+    per_batch = per_type.groupBy("batch_id").agg(F.sum("n").alias("events"))
+    batches = per_batch.select("batch_id")
+    new = firsts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_users"))
+    counts = per_batch.join(new, "batch_id", "left").fillna(0, ["new_users"])
+    totals = running_sum(counts, "batch_id", ["events", "new_users"], ["total_events", "total_unique_users"])
+    types = cumulative_maps(per_type, "event_type", batches, "event_breakdown")
+    devices = cumulative_maps(per_device, "device", batches, "device_counts")
+    errs = live_errors_at_batches(windows, batches, ttl)
+    snap = totals.join(types, "batch_id", "left").join(devices, "batch_id", "left").join(errs, "batch_id", "left")
     snapshot_ts = minute_end("batch_id")
+    empty = F.create_map().cast("map<string,bigint>")
     return snap.select(
         "batch_id",
         snapshot_ts.alias("snapshot_ts"),
@@ -174,7 +212,13 @@ def metric_snapshots(ev: DataFrame, ttl="1 hour", retention="7 days") -> DataFra
         "total_unique_users",
         F.coalesce("total_errors", F.lit(0)).cast("long").alias("total_errors"),
         F.coalesce("error_rate", F.lit(0.0)).alias("error_rate"),
-        "event_breakdown",
-        F.coalesce("device_counts", F.create_map().cast("map<string,bigint>")).alias("device_counts"),
+        F.coalesce("event_breakdown", empty).alias("event_breakdown"),
+        F.coalesce("device_counts", empty).alias("device_counts"),
         F.timestamp_micros(F.unix_micros(snapshot_ts) + duration_micros(retention)).alias("expires_at"),
     )
+
+
+def metric_snapshots(ev: DataFrame, ttl="1 hour", retention="7 days") -> DataFrame:
+    """One snapshot per non-empty one-minute batch of arrivals, as of the end
+    of that batch."""
+    return snapshots_from_basis(snapshot_basis(ev), ttl, retention)

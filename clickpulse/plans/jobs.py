@@ -402,9 +402,15 @@ def snapshot_history(spark, root, start=HISTORY_START, end=HISTORY_END, limit=HI
 
 def metric_snapshots(spark, root, ttl=WINDOW_TTL):
     """Backfill one snapshot per batch, write the series keyed by snapshot
-    time, and read it back."""
+    time, and read it back.
+
+    The per-batch basis is computed in one scan of the feed and written
+    first, so the several views built from it read that small table
+    instead of the feed."""
+    basis_path = work_dir(spark, "snapshot_basis")
+    S.snapshot_basis(_feed(spark, root)).write.parquet(basis_path)
     path = work_dir(spark, "metric_snapshots")
-    S.metric_snapshots(_feed(spark, root), ttl).write.parquet(path)
+    S.snapshots_from_basis(spark.read.parquet(basis_path), ttl).write.parquet(path)
     return spark.read.parquet(path)
 
 
