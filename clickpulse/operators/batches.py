@@ -111,3 +111,24 @@ def window_error_deltas(type_deltas: DataFrame) -> DataFrame:
         F.sum("n").cast("long").alias("total"),
         F.sum(F.when(F.col("event_type") == "error", F.col("n")).otherwise(0)).cast("long").alias("errors"),
     )
+
+
+def window_basis(ev: DataFrame, size="1 minute", lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per batch, window and exact type: the count and a sketch of the users,
+    from one scan.  Type deltas, error deltas and per-window user sketches
+    all follow from it (``basis_*``), so the live reports need one pass."""
+    return (
+        with_batch(windowed(ev, size))
+        .groupBy("batch_id", "processed_at", "window_start", "event_type")
+        .agg(F.count(F.lit(1)).alias("n"), users_sketch("user_id", lg_k).alias("users_sketch"))
+    )
+
+
+def basis_type_deltas(basis: DataFrame) -> DataFrame:
+    return basis.select("batch_id", "processed_at", "window_start", "event_type", "n")
+
+
+def basis_user_sketches(basis: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    return basis.groupBy("batch_id", "processed_at", "window_start").agg(
+        F.hll_union_agg("users_sketch", True).alias("users_sketch")
+    )

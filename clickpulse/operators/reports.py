@@ -178,19 +178,28 @@ def _sorted_structs(df: DataFrame, order_col: str, fields: list[str], alias: str
 
 
 def summary_report(ev: DataFrame, as_of, ttl="1 hour") -> DataFrame:
+    """The dashboard summary in one row (see ``summary_from``)."""
+    from clickpulse.operators import batches as B
+
+    singles = rollups.fused_rollup(ev, groupings=rollups.SINGLE_GROUPINGS)
+    return summary_from(singles, B.window_basis(ev), as_of, ttl)
+
+
+def summary_from(singles: DataFrame, basis: DataFrame, as_of, ttl="1 hour") -> DataFrame:
     """The dashboard summary in one row: totals, breakdowns, top-5 lists,
     user stats and the live timelines, with zeros and empty collections on
     empty input.
 
-    All all-time parts come from one grouping-sets pass over the four single
-    dimensions, read by one aggregation and one top-k window; the live parts
-    come from the per-batch window deltas and sketches.  Each part is a
+    ``singles`` holds the four single-dimension breakdowns (a grouping-sets
+    rollup) and ``basis`` the per-batch window counts and user sketches, so
+    a job can compute both in one scan each, store them, and build the
+    summary from the stored tables.  The all-time parts come from one
+    aggregation and one top-k window over ``singles``; each part is a
     one-row aggregate, and they are combined without a join.
     """
     from clickpulse.operators import batches as B
     from clickpulse.operators import expiry as X
 
-    singles = rollups.fused_rollup(ev, groupings=rollups.SINGLE_GROUPINGS)
     g = F.col("grouping")
 
     def entries(dim: str, value) -> Column:
@@ -235,9 +244,9 @@ def summary_report(ev: DataFrame, as_of, ttl="1 hour") -> DataFrame:
 
     top_lists = tops.agg(top_list("page_url", "hits", "top_pages"), top_list("user_id", "total", "top_users"))
 
-    type_deltas = B.window_deltas(ev)
+    type_deltas = B.basis_type_deltas(basis)
     live_err = X.live_error_rate(B.window_error_deltas(type_deltas), as_of, ttl)
-    live_users = X.live_unique_users(B.window_user_sketches(ev), as_of, ttl)
+    live_users = X.live_unique_users(B.basis_user_sketches(basis), as_of, ttl)
     live_tp = X.live_throughput(type_deltas, as_of, ttl)
     parts = [
         totals,

@@ -328,8 +328,16 @@ def latest_window(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
 
 
 def summary_report(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
-    """The one-row dashboard summary at ``as_of``."""
-    return R.summary_report(_feed(spark, root), as_of, ttl)
+    """The one-row dashboard summary at ``as_of``.
+
+    Its two inputs, the single-dimension breakdowns and the per-batch window
+    basis, are each computed in one scan of the feed and written first; the
+    summary's many parts then read those small tables."""
+    feed = _feed(spark, root)
+    singles_path, basis_path = work_dir(spark, "summary_singles"), work_dir(spark, "summary_basis")
+    A.fused_rollup(feed, groupings=A.SINGLE_GROUPINGS).write.parquet(singles_path)
+    B.window_basis(feed).write.parquet(basis_path)
+    return R.summary_from(spark.read.parquet(singles_path), spark.read.parquet(basis_path), as_of, ttl)
 
 
 # --- archive ------------------------------------------------------------------
