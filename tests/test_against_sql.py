@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB."""
+"""Every job with SQL stating its result returns the same rows as DuckDB."""
 
 from __future__ import annotations
 

@@ -26,7 +26,8 @@ def _t(h, m, s=0, us=0):
     return dt.datetime(2026, 4, 13, h, m, s, us, tzinfo=UTC)
 
 
-# Two one-minute batches: the first lands before 12:02, the second before 12:04.
+# Events made up for the test, in two one-minute batches: the first lands
+# before 12:02, the second before 12:04.
 GOLDEN = [
     ("u1", "page_view", "2026-04-13T12:00:00Z", "/home", "mobile", _t(12, 1, 30)),
     ("u1", "click", "2026-04-13T12:00:10.500Z", "/home", "mobile", _t(12, 1, 30)),
@@ -135,7 +136,8 @@ def test_live_windows_and_latest(feed):
 
 
 def test_idle_expiry_restarts_from_zero(spark):
-    # One key written at 12:00:30 (two events), 12:50, 13:50 and 14:50:01.
+    # Writes made up for the test: one key written at 12:00:30 (two events),
+    # 12:50, 13:50 and 14:50:01.
     writes = [(_t(12, 0, 30), 2), (_t(12, 50), 1), (_t(13, 50), 1), (_t(14, 50, 1), 1)]
     d = spark.createDataFrame(
         [("click", _t(12, 0), p, n) for p, n in writes], "event_type string, window_start timestamp, processed_at timestamp, n long"
@@ -177,6 +179,7 @@ def test_event_time_parsing(spark):
 
 
 def test_empty_user_id_counts_as_a_user(spark):
+    # Three events made up for the test, two of them from the user ''.
     rows = [(u, "click", "2026-04-13T12:00:00Z", None, None, None, None, None, "events.click", _t(12, 1)) for u in ["", "a", ""]]
     feed = spark.createDataFrame(rows, FEED_SCHEMA)
     assert W.unique_users_timeline(feed).first().unique_users == 2

@@ -52,7 +52,7 @@ def valid_event_bytes(raw) -> bool:
         return False
 
 
-# Made-up bodies, one fault each.
+# Request bodies made up for the test, each with at most one fault.
 CASES = [
     ('{"user_id":"u","event_type":"click","timestamp":"t"}', True),
     ('{"user_id":"","event_type":"odd one","timestamp":"not-a-time","extra":1}', True),
