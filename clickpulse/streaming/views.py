@@ -54,6 +54,9 @@ SNAPSHOT_SCHEMA = T.StructType(
         T.StructField("expires_at", T.TimestampType()),
     ]
 )
+SEEN_USERS_SCHEMA = T.StructType(
+    [T.StructField("user_id", T.StringType()), T.StructField("batch_id", T.LongType())]
+)
 POSITION_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -175,6 +178,15 @@ def _live_parts(spark, root, batch_id, processed_at, ttl) -> list[DataFrame]:
 BROADCAST_USERS_LIMIT = 1_000_000
 
 
+def _write_seen_users(users: DataFrame, root: str, batch_id: int) -> None:
+    """Record the users first seen up to ``batch_id`` (replacing that batch's
+    entry on a replay); each user is stored once, in its first batch."""
+    rows = users.select("user_id", F.lit(batch_id).cast("long").alias("batch_id"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+        f"{root.rstrip('/')}/seen_users"
+    )
+
+
 def _merge_maps(a: str, b: str):
     return F.map_zip_with(F.col(a), F.col(b), lambda k, x, y: F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0)))
 
@@ -185,9 +197,10 @@ def snapshot_at(spark, root, batch_id: int, processed_at: datetime, ttl="1 hour"
     keyed by the processing time cut to the second.
 
     When an earlier snapshot exists, the totals are that snapshot plus the
-    deltas of the batches since it, so each snapshot reads only new deltas
-    and the users of those batches checked against earlier users; otherwise
-    they are summed from all deltas.
+    deltas of the batches since it, so each snapshot reads only new deltas;
+    the users of those batches are checked against ``seen_users``, which
+    holds every earlier user once.  Otherwise the totals are summed from all
+    deltas and ``seen_users`` is started.
     """
     second = processed_at.replace(microsecond=0)
     deltas = rollup_deltas(spark, root)
@@ -200,6 +213,7 @@ def snapshot_at(spark, root, batch_id: int, processed_at: datetime, ttl="1 hour"
     if not prev_rows:
         upto = deltas.filter(F.col("batch_id") <= batch_id)
         users = upto.filter(F.col("grouping") == "user_id").select("user_id").distinct()
+        _write_seen_users(users, root, batch_id)
         parts = [
             upto.filter(F.col("grouping") == "event_type").agg(F.sum("n").cast("long").alias("total_events")),
             _count_map(upto, "event_type", "event_breakdown"),
@@ -211,10 +225,12 @@ def snapshot_at(spark, root, batch_id: int, processed_at: datetime, ttl="1 hour"
     prev = prev_rows[0]
     new = deltas.filter((F.col("batch_id") > prev["batch_id"]) & (F.col("batch_id") <= batch_id))
     batch_users = new.filter(F.col("grouping") == "user_id").select("user_id").distinct()
-    earlier_users = deltas.filter((F.col("grouping") == "user_id") & (F.col("batch_id") <= prev["batch_id"]))
+    earlier_users = _read(spark, root, "seen_users", SEEN_USERS_SCHEMA).filter(F.col("batch_id") <= prev["batch_id"])
     n_batch_users = batch_users.count()
     probe = F.broadcast(batch_users) if n_batch_users <= BROADCAST_USERS_LIMIT else batch_users
-    returning = earlier_users.select("user_id").join(probe, "user_id", "left_semi").distinct().count()
+    returning = earlier_users.select("user_id").join(probe, "user_id", "left_semi")
+    n_returning = returning.count()
+    _write_seen_users(batch_users.join(returning, "user_id", "left_anti"), root, batch_id)
     prev_frame = spark.createDataFrame(
         [(prev["event_breakdown"], prev["device_counts"])],
         "prev_types map<string,bigint>, prev_devices map<string,bigint>",
@@ -227,7 +243,7 @@ def snapshot_at(spark, root, batch_id: int, processed_at: datetime, ttl="1 hour"
     ] + _live_parts(spark, root, batch_id, processed_at, ttl)
     snap = X.combine_rows(parts).select(
         (F.lit(prev["total_events"]) + F.coalesce("_events", F.lit(0))).alias("total_events"),
-        F.lit(prev["total_unique_users"] + n_batch_users - returning).alias("total_unique_users"),
+        F.lit(prev["total_unique_users"] + n_batch_users - n_returning).alias("total_unique_users"),
         "total_errors",
         "error_rate",
         _merge_maps("prev_types", "_types").alias("event_breakdown"),
