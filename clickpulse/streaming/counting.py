@@ -12,7 +12,8 @@ drops redelivered copies of a record position, and per micro-batch:
 5. writes the batch's count deltas of the ten breakdowns
    (``rollup_deltas``), its per-window, per-type counts (``window_deltas``)
    and per-window distinct-user sketches (``window_sketches``);
-6. optionally writes one metric snapshot (``snapshots``).
+6. optionally writes one metric snapshot (``snapshots``), keeping the
+   users seen so far in ``seen_users``.
 
 Every table is partitioned by ``batch_id`` and written with dynamic
 partition overwrite, so a batch replayed after a restart replaces its own
@@ -53,7 +54,18 @@ from clickpulse.sources import deltas as delta_io
 
 log = logging.getLogger(__name__)
 
-TABLES = ("batches", "events", "rejects", "rollup_deltas", "window_deltas", "window_sketches", "snapshots")
+# Tables the stream writes under its root, all partitioned by batch_id.
+TABLES = (
+    "batches",
+    "events",
+    "rejects",
+    "archive",
+    "rollup_deltas",
+    "window_deltas",
+    "window_sketches",
+    "snapshots",
+    "seen_users",
+)
 
 
 class CountingStream:
