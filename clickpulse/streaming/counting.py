@@ -54,7 +54,8 @@ from clickpulse.sources import deltas as delta_io
 
 log = logging.getLogger(__name__)
 
-# Tables the stream writes under its root, all partitioned by batch_id.
+# Tables the stream writes under its root; each batch writes its own batch_id
+# partitions (the archive nests them under type and date).
 TABLES = (
     "batches",
     "events",
