@@ -224,13 +224,21 @@ def snapshot_at(spark, root, batch_id: int, processed_at: datetime, ttl="1 hour"
 
     prev = prev_rows[0]
     new = deltas.filter((F.col("batch_id") > prev["batch_id"]) & (F.col("batch_id") <= batch_id))
-    batch_users = new.filter(F.col("grouping") == "user_id").select("user_id").distinct()
-    earlier_users = _read(spark, root, "seen_users", SEEN_USERS_SCHEMA).filter(F.col("batch_id") <= prev["batch_id"])
-    n_batch_users = batch_users.count()
-    probe = F.broadcast(batch_users) if n_batch_users <= BROADCAST_USERS_LIMIT else batch_users
-    returning = earlier_users.select("user_id").join(probe, "user_id", "left_semi")
-    n_returning = returning.count()
-    _write_seen_users(batch_users.join(returning, "user_id", "left_anti"), root, batch_id)
+    # The users of the new batches are used three times below; they are few
+    # (bounded by the trigger's batch size), so they are kept in memory.
+    batch_users = new.filter(F.col("grouping") == "user_id").select("user_id").distinct().persist()
+    try:
+        earlier_users = _read(spark, root, "seen_users", SEEN_USERS_SCHEMA).filter(
+            F.col("batch_id") <= prev["batch_id"]
+        )
+        n_batch_users = batch_users.count()
+        probe = F.broadcast(batch_users) if n_batch_users <= BROADCAST_USERS_LIMIT else batch_users
+        returning = earlier_users.select("user_id").join(probe, "user_id", "left_semi")
+        first_time = batch_users.join(returning, "user_id", "left_anti")
+        _write_seen_users(first_time, root, batch_id)
+        n_new_users = _read(spark, root, "seen_users", SEEN_USERS_SCHEMA).filter(F.col("batch_id") == batch_id).count()
+    finally:
+        batch_users.unpersist()
     prev_frame = spark.createDataFrame(
         [(prev["event_breakdown"], prev["device_counts"])],
         "prev_types map<string,bigint>, prev_devices map<string,bigint>",
@@ -243,7 +251,7 @@ def snapshot_at(spark, root, batch_id: int, processed_at: datetime, ttl="1 hour"
     ] + _live_parts(spark, root, batch_id, processed_at, ttl)
     snap = X.combine_rows(parts).select(
         (F.lit(prev["total_events"]) + F.coalesce("_events", F.lit(0))).alias("total_events"),
-        F.lit(prev["total_unique_users"] + n_batch_users - n_returning).alias("total_unique_users"),
+        F.lit(prev["total_unique_users"] + n_new_users).alias("total_unique_users"),
         "total_errors",
         "error_rate",
         _merge_maps("prev_types", "_types").alias("event_breakdown"),
