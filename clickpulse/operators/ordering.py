@@ -28,6 +28,9 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # An explicit partition count: adaptive execution never coalesces or
+    # splits such a shuffle, so the per-partition sizes and the numbered rows
+    # below see the same partitions.
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumn("_rid", F.monotonically_increasing_id())
     ranged = ranged.withColumn("_pid", F.shiftright("_rid", _ID_SHIFT)).withColumn(
