@@ -131,3 +131,18 @@ def test_topics_keep_the_type_exactly(spark, sf01):
 def test_subscription_is_a_literal_prefix(spark, sf01, prefix):
     topics = {r.topic for r in D.subscribe_topics(tables.wire_messages(spark, sf01), prefix).select("topic").distinct().collect()}
     assert topics and all(t.startswith(prefix + ".") for t in topics)
+
+
+def test_published_messages_are_exactly_the_accepted_events(spark, sf01):
+    from clickpulse.session import work_dir
+    from clickpulse.sources import topics as topic_io
+
+    req = tables.ingest_requests(spark, sf01)
+    path = work_dir(spark, "published-test")
+    topic_io.publish(I.accepted_events(req), path)
+    published = topic_io.read_published(spark, path)
+    singles = I.ingest_single_events(req).filter("status = 'sent'").count()
+    batched = I.ingest_event_batches(req).filter("status = 'sent'").agg(F.sum("count")).first()[0] or 0
+    assert published.count() == singles + batched
+    for r in published.limit(200).collect():
+        assert r.topic == "events." + json.loads(r.value)["event_type"]
