@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 MIN_CHUNK = 512
 MAX_CHUNK = 4096
 
-WHITESPACE = r"[\x20\x09-\x0D]+"
+#: ASCII white space, commonest first.
+WHITESPACE = " \n\t\r\x0b\x0c"
 
 
 def without_whitespace(text: Column) -> Column:
     """The text less every ASCII white-space character; null counts as empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), WHITESPACE, "")
+    text = F.coalesce(text, F.lit(""))
+    for space in WHITESPACE:
+        text = F.replace(text, F.lit(space), F.lit(""))
+    return text
 
 
 def chunks(text: Column) -> Column:
@@ -70,6 +74,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
         F.transform("chunks", identifier).alias("recipe"),
         F.filter("chunks", lambda c: F.array_contains("disputed", identifier(c))).alias("spelled_out"),
     )
+    # Both sides of the join below read the recipes, so they are made once.
+    recipes = recipes.checkpoint()
     key = ["recipe", "spelled_out"]
     groups = recipes.groupBy(*key).agg(
         F.count(F.lit(1)).alias("group_size"),

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: What separates words, in text of either case; A-Z is lower-cased in words.
-SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 #: Phrases whose places are counted, with the labels they give.
 BASE_PHRASES = {
@@ -50,21 +50,25 @@ LICENSES = {
 RARE_WORDS = 2
 
 
-def phrase_index(phrases: list[str], rare_words: int = RARE_WORDS) -> dict[str, list[tuple[int, int]]]:
-    """Postings ``word -> [(phrase number, position)]`` of each phrase's rarest words.
+def rarest_words(phrases: list[str], count: int = RARE_WORDS) -> list[list[str]]:
+    """Each phrase's ``count`` rarest distinct words, rarest first.
 
     Rarity is the inverse document frequency over the phrases; ties go to the
-    longer, then the earlier word.  A phrase that repeats a word has it
-    indexed at its first position.
+    longer, then the earlier word.
     """
     split = [p.split() for p in phrases]
     seen_in = Counter(w for words in split for w in set(words))
     idf = {w: math.log(len(phrases) / n) for w, n in seen_in.items()}
+    return [sorted(set(words), key=lambda w: (-idf[w], -len(w), words.index(w)))[:count] for words in split]
+
+
+def phrase_index(phrases: list[str]) -> dict[str, list[tuple[int, int]]]:
+    """Postings ``word -> [(phrase number, position)]`` of each phrase's rarest
+    words; a word that its phrase repeats is indexed at its first position."""
     postings: dict[str, list[tuple[int, int]]] = {}
-    for number, words in enumerate(split):
-        rarest = sorted(set(words), key=lambda w: (-idf[w], -len(w), words.index(w)))
-        for word in rarest[:rare_words]:
-            postings.setdefault(word, []).append((number, words.index(word)))
+    for number, words in enumerate(rarest_words(phrases)):
+        for word in words:
+            postings.setdefault(word, []).append((number, phrases[number].split().index(word)))
     return postings
 
 
@@ -81,20 +85,23 @@ def lower_ascii(word: Column) -> Column:
 
 def words_of(text: Column) -> Column:
     """The words of ``text`` in order, in their original case."""
-    split = F.split(text, SEPARATORS)
+    split = F.split(text, SEPARATOR + "+")
     before, after = (F.get(split, F.lit(0)) == "").cast("int"), (F.element_at(split, -1) == "").cast("int")
     return F.slice(split, before + 1, F.greatest(F.size(split) - before - after, F.lit(0)))
 
 
 def with_phrase_places(docs: DataFrame, phrases: list[str]) -> DataFrame:
-    """Add ``places`` to ``docs``, which holds ``words``: an array of
-    ``(phrase, start)`` for every place where one of ``phrases`` stands."""
+    """Add ``places`` to ``docs``, which holds ``text`` and its ``words``: an
+    array of ``(phrase, start)`` for every place where one of ``phrases`` stands."""
     postings = phrase_index(phrases)
     index = _postings_map(postings)
     needed = F.array(*[F.lit(min(RARE_WORDS, len(set(p.split())))) for p in phrases])
     spelled = F.array(*[F.array(*[F.lit(w) for w in p.split()]) for p in phrases])
     indexed = "^(?i)(?:" + "|".join(sorted(postings)) + ")$"
     at = F.transform("words", lambda w, i: F.when(w.rlike(indexed), i))
+    # Most texts hold no phrase's rarest word and are done after one look.
+    rarest = "|".join(sorted({words[0] for words in rarest_words(phrases)}))
+    at = F.when(F.col("text").rlike(f"(?i)(?:^|{SEPARATOR})(?:{rarest})(?:$|{SEPARATOR})"), at).otherwise(F.array().cast("array<int>"))
     hits = docs.withColumn("hits", F.array_compact(at))
     # Each posting of a hit proposes a start; sorted, equal proposals are
     # neighbours, and a start stands if every indexed word of its phrase made it.
@@ -134,7 +141,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         phrases += [p for p in wanted if p not in phrases]
     number = {p: i for i, p in enumerate(phrases)}
     words = words_of(F.coalesce("text", F.lit("")))
-    found = with_phrase_places(docs.select("doc_id", words.alias("words")), phrases)
+    found = with_phrase_places(docs.select("doc_id", "text", words.alias("words")), phrases)
 
     base = F.filter("places", lambda p: p["phrase"] < len(BASE_PHRASES))
     starts = F.transform(base, lambda p: p["start"].cast("long"))
