@@ -3,7 +3,8 @@ returns a DataFrame."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -29,3 +30,16 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     from clickpulse.llm.mixing import mix_sources
 
     return mix_sources(documents(spark, root))
+
+
+def removed_length(removed: str) -> Column:
+    """Total length of an array of ``{start, stop}`` intervals."""
+    return F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+
+
+def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses to 20-word passages that occur earlier."""
+    from clickpulse.llm.passages import repeated_passages
+
+    cut = repeated_passages(documents(spark, root))
+    return cut.select("doc_id", "n_words", removed_length("removed").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
