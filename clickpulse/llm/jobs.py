@@ -43,3 +43,17 @@ def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
 
     cut = repeated_passages(documents(spark, root))
     return cut.select("doc_id", "n_words", removed_length("removed").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def shared_string_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses to 50-byte strings that earlier documents hold."""
+    from clickpulse.llm.suffixes import shared_strings
+
+    cut = shared_strings(documents(spark, root))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        removed_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
