@@ -3,6 +3,8 @@ returns a DataFrame."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,3 +59,20 @@ def shared_string_dedup(spark: SparkSession, root: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def bpe_encoding(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts and digests of ids and decoded text of each document.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` and defaults to the
+    environment variable ``TOKENIZER_DIR``.
+    """
+    from clickpulse.llm.bpe import encode_texts
+
+    encoded = encode_texts(documents(spark, root), f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
