@@ -76,3 +76,11 @@ def bpe_encoding(spark: SparkSession, root: str, tokenizer_dir: str | None = Non
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of each document."""
+    from clickpulse.llm.simhash import near_duplicates
+
+    groups = near_duplicates(documents(spark, root))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
