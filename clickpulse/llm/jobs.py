@@ -84,3 +84,30 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
     groups = near_duplicates(documents(spark, root))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def bucket(doc_id: str, buckets: int) -> Column:
+    """A stable part of the ids, to hold documents out of training."""
+    return F.crc32(F.col(doc_id).cast("string")) % buckets
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of each document; a quarter of the labels is held out."""
+    from clickpulse.llm.quality import THRESHOLD, fit_quality, quality_score
+
+    docs = documents(spark, root)
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
+    held_out = F.coalesce(bucket("doc_id", 4) == 2, F.lit(False))
+    model = fit_quality(docs, labels.filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document; a third of the documents is held out."""
+    from clickpulse.llm.language import fit_languages, identify_languages
+
+    docs = documents(spark, root)
+    held_out = F.coalesce(bucket("doc_id", 3) == 1, F.lit(False))
+    model = fit_languages(docs.filter(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
