@@ -111,3 +111,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(bucket("doc_id", 3) == 1, F.lit(False))
     model = fit_languages(docs.filter(~held_out))
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector."""
+    from clickpulse.llm.neighbours import nearest_neighbours
+
+    vectors = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"))
