@@ -65,12 +65,14 @@ def linked(vectors: np.ndarray, nodes: np.ndarray, room: int) -> np.ndarray:
         length = np.take_along_axis(far, near, 1)
         order = np.argsort(length, axis=1, kind="stable")
         near, length = np.take_along_axis(near, order, 1), np.take_along_axis(length, order, 1)
+        held = own[near]
+        size = (held * held).sum(2)
+        between = size[:, :, None] - 2 * held @ held.transpose(0, 2, 1) + size[:, None]
         taken = np.zeros(near.shape, bool)
         blocked = np.zeros(near.shape, bool)
         for i in range(count):
             taken[:, i] = ~blocked[:, i] & (taken[:, :i].sum(1) < LINKS)
-            between = ((own[near] - own[near[:, i]][:, None]) ** 2).sum(2)
-            blocked |= taken[:, i, None] & (between < length)
+            blocked |= taken[:, i, None] & (between[:, i] < length)
         row, column = np.nonzero(taken)
         sources.append(part[row])
         targets.append(near[row, column])
