@@ -74,8 +74,9 @@ def exact_copies(docs: DataFrame) -> DataFrame:
         F.transform("chunks", identifier).alias("recipe"),
         F.filter("chunks", lambda c: F.array_contains("disputed", identifier(c))).alias("spelled_out"),
     )
-    # Both sides of the join below read the recipes, so they are made once.
-    recipes = recipes.checkpoint()
+    # Both sides of the join below read the recipes, which are small, so they
+    # are kept; a lost part is made anew from the documents.
+    recipes = recipes.persist()
     key = ["recipe", "spelled_out"]
     groups = recipes.groupBy(*key).agg(
         F.count(F.lit(1)).alias("group_size"),
