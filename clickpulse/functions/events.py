@@ -23,9 +23,6 @@ REQUIRED_FIELDS = ("user_id", "event_type", "timestamp")
 OPTIONAL_TEXT_FIELDS = ("session_id", "page_url", "device", "ip_address")
 EVENT_FIELDS = REQUIRED_FIELDS + OPTIONAL_TEXT_FIELDS + ("metadata",)
 
-# Whitespace JSON allows around a value.
-JSON_WHITESPACE = " \t\r\n"
-
 _PREFIX = "_evchk_"
 
 
@@ -105,25 +102,21 @@ def event_check(df: DataFrame, variant_col: str, pre_reason: Column | None = Non
     return out.drop(*[_PREFIX + f for f in EVENT_FIELDS])
 
 
-def strip_json_whitespace(text) -> Column:
-    text = F.col(text) if isinstance(text, str) else text
-    return F.trim(text, F.lit(JSON_WHITESPACE))
-
-
-def parse_json_text(text, opener: str, closer: str) -> tuple[Column, Column]:
-    """Parse JSON text expected to hold one ``opener``...``closer`` value
-    (an object or an array) with nothing after it.
+def parse_json_text(text) -> tuple[Column, Column]:
+    """Parse text that must hold exactly one JSON value.
 
-    Returns (variant, fault): the variant is null when the text is not such a
-    value, and fault names text after the value, which the variant parser
-    would otherwise ignore.
+    Returns (variant, fault): the variant is null when the text is no such
+    value, and fault names text after the value.  The variant parser stops
+    after the first value, so the text is parsed as the first of two array
+    elements; the second, a digest of the text, is found only if nothing but
+    one value stands before it.
     """
     text = F.col(text) if isinstance(text, str) else text
-    stripped = strip_json_whitespace(text)
-    parsed = F.try_parse_json(text)
-    trailing = stripped.startswith(opener) & ~stripped.endswith(closer) & parsed.isNotNull()
-    fault = F.when(trailing, F.lit("text after the JSON value"))
-    return F.when(~trailing, parsed), fault
+    digest = F.sha2(text, 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    single = F.coalesce(F.try_variant_get(pair, "$[1]", "string") == digest, F.lit(False))
+    fault = F.when(~single & F.try_parse_json(text).isNotNull(), F.lit("text after the JSON value"))
+    return F.when(single, F.variant_get(pair, "$[0]", "variant")), fault
 
 
 def evaluated_once(df: DataFrame) -> DataFrame:
@@ -140,7 +133,7 @@ def evaluated_once(df: DataFrame) -> DataFrame:
 
 def check_event_text(df: DataFrame, text_col: str) -> DataFrame:
     """Validate JSON text in ``text_col`` as one event (see ``event_check``)."""
-    v, fault = parse_json_text(text_col, "{", "}")
+    v, fault = parse_json_text(text_col)
     df = df.withColumn(_PREFIX + "v", v).withColumn(_PREFIX + "pre", fault)
     out = event_check(df, _PREFIX + "v", F.col(_PREFIX + "pre"))
     return evaluated_once(out.drop(_PREFIX + "v", _PREFIX + "pre"))
@@ -151,7 +144,7 @@ def check_event_bytes(df: DataFrame, value_col: str) -> DataFrame:
     raw = F.col(value_col)
     utf8_ok = F.is_valid_utf8(raw)
     text = F.when(utf8_ok, raw.cast("string"))
-    v, fault = parse_json_text(text, "{", "}")
+    v, fault = parse_json_text(text)
     pre = F.when(raw.isNull(), F.lit("value is missing")).when(~utf8_ok, F.lit("value is not valid UTF-8")).otherwise(fault)
     df = df.withColumn(_PREFIX + "v", v).withColumn(_PREFIX + "pre", pre)
     out = event_check(df, _PREFIX + "v", F.col(_PREFIX + "pre"))

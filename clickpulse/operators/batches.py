@@ -132,3 +132,27 @@ def basis_user_sketches(basis: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     return basis.groupBy("batch_id", "processed_at", "window_start").agg(
         F.hll_union_agg("users_sketch", True).alias("users_sketch")
     )
+
+
+def batch_lag(records: DataFrame, offsets: DataFrame, span: int = 10_000) -> DataFrame:
+    """Per micro-batch, how long its records had waited when it began.
+
+    ``offsets`` gives the range of record offsets each batch read from each
+    topic partition.  Ranges are cut at multiples of ``span`` offsets, so that
+    records and ranges meet by equality and no topic partition is one task.
+    """
+    position = ["topic", "topic_partition", "record_offset"]
+    arrived = records.select(*position, "received_at").dropDuplicates(position)
+    arrived = arrived.withColumn("part", F.floor(F.col("record_offset") / span))
+    ends = [F.floor(F.col(c) / span) for c in ("first_offset", "last_offset")]
+    ranges = offsets.distinct().filter("first_offset <= last_offset").withColumn("part", F.explode(F.sequence(*ends)))
+    read = arrived.join(ranges, ["topic", "topic_partition", "part"]).filter(
+        F.col("record_offset").between(F.col("first_offset"), F.col("last_offset"))
+    )
+    lag = F.unix_micros("processed_at") - F.unix_micros("received_at")
+    lags = read.select("batch_id", lag.alias("lag")).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("records"), F.min("lag").alias("low"), F.max("lag").alias("high"), F.avg("lag").alias("mean")
+    )
+    return lags.selectExpr(
+        "batch_id", "records", "low div 1000 as min_lag_ms", "high div 1000 as max_lag_ms", "mean / 1000 as avg_lag_ms"
+    )

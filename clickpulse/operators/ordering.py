@@ -10,6 +10,8 @@ helpers give the same results while keeping the work spread out:
 * ``running_sum`` splits the ordering key into fixed-size blocks, sums
   inside each block with a block-partitioned window, and adds the totals of
   all earlier blocks (one row per block).
+* ``with_previous`` looks back inside each block, and from a block's first
+  row to the last row of the block before it.
 """
 
 from __future__ import annotations
@@ -28,10 +30,9 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit partition count: adaptive execution never coalesces or
-    # splits such a shuffle, so the per-partition sizes and the numbered rows
-    # below see the same partitions.
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Range bounds come from a random sample, so the partitioned rows are
+    # stored once: the sizes and the numbered rows below see the same ones.
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
     ranged = ranged.withColumn("_rid", F.monotonically_increasing_id())
     ranged = ranged.withColumn("_pid", F.shiftright("_rid", _ID_SHIFT)).withColumn(
         "_local", F.col("_rid") - F.shiftleft(F.col("_pid"), _ID_SHIFT) + 1
@@ -76,3 +77,16 @@ def running_sum(
     for c, o in zip(value_cols, out_cols):
         out = out.withColumn(o, (F.col(f"_in_{c}") + F.col(f"_off_{c}")).cast("long"))
     return out.drop("_blk", *[f"_in_{c}" for c in value_cols], *[f"_off_{c}" for c in value_cols])
+
+
+def with_previous(df: DataFrame, order: Column, columns: list[str], block: int = 1_000_000) -> DataFrame:
+    """Add struct ``previous`` with the ``columns`` of the row before each one
+    in ascending integer ``order`` (unique), null for the first."""
+    row = F.struct(*columns)
+    d = df.withColumn("_at", order).withColumn("_blk", F.floor(F.col("_at") / block))
+    # One row per block: a small table by construction.
+    lasts = d.groupBy("_blk").agg(F.max_by(row, "_at").alias("_last"))
+    earlier = lasts.select("_blk", F.lag("_last").over(Window.orderBy("_blk")).alias("_earlier"))
+    inside = F.lag(row).over(Window.partitionBy("_blk").orderBy("_at"))
+    out = d.withColumn("_inside", inside).join(earlier, "_blk").withColumn("previous", F.coalesce("_inside", "_earlier"))
+    return out.drop("_at", "_blk", "_inside", "_earlier")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.timeparse import duration_micros, event_time, instant, minute_end, utc_date, window_start
 from clickpulse.operators import batches as B
-from clickpulse.operators.ordering import running_sum
+from clickpulse.operators.ordering import running_sum, with_previous
 from clickpulse.operators.windows import error_rate
 
 SNAPSHOT_VALUES = (
@@ -50,23 +50,31 @@ def with_store_date(store: DataFrame) -> DataFrame:
 
 
 def write_snapshot_store(store: DataFrame, path: str) -> None:
-    """Write resolved snapshots keyed by second, partitioned by UTC day.
+    """Add snapshots to the store at ``path``, partitioned by UTC day.
 
-    Each day written is replaced whole (dynamic partition overwrite), so
-    writing the same snapshot writes again leaves the same store.
+    Writes are appended and resolved on reading, so a write never touches
+    earlier ones, and writing the same snapshots again changes nothing.
     """
     (
         with_store_date(store)
         .hint("rebalance", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy("date")
         .parquet(path)
     )
 
 
-def read_snapshot_store(spark, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def read_snapshot_store(spark, path: str, schema, start=None, end=None) -> DataFrame:
+    """The store at ``path``: of each second the write with the highest
+    ``batch_id``.  Only the days from ``start`` to ``end`` are read."""
+    columns = schema.fieldNames()
+    writes = spark.read.schema(f"{schema.toDDL()}, date date").parquet(path)
+    if start is not None:
+        writes = writes.filter(F.col("date") >= F.to_date(instant(start)))
+    if end is not None:
+        writes = writes.filter(F.col("date") <= F.to_date(instant(end)))
+    latest = writes.groupBy("snapshot_ts").agg(F.max_by(F.struct(*columns), "batch_id").alias("s"))
+    return latest.select(*[F.col(f"s.{c}").alias(c) for c in columns])
 
 
 def snapshot_retention(store: DataFrame, as_of) -> DataFrame:
@@ -222,3 +230,24 @@ def metric_snapshots(ev: DataFrame, ttl="1 hour", retention="7 days") -> DataFra
     """One snapshot per non-empty one-minute batch of arrivals, as of the end
     of that batch."""
     return snapshots_from_basis(snapshot_basis(ev), ttl, retention)
+
+
+def snapshot_gaps(store: DataFrame, threshold="1 hour") -> DataFrame:
+    """Times between consecutive snapshots longer than ``threshold``: the
+    counting stream was stopped."""
+    seconds = F.unix_seconds("snapshot_ts")
+    spaced = with_previous(store.select("snapshot_ts"), seconds, ["snapshot_ts"], block=86_400)
+    gaps = spaced.select(F.col("previous.snapshot_ts").alias("gap_start"), F.col("snapshot_ts").alias("gap_end"))
+    gaps = gaps.withColumn("gap_seconds", F.unix_seconds("gap_end") - F.unix_seconds("gap_start"))
+    return gaps.filter(F.col("gap_seconds") * 1_000_000 > duration_micros(threshold))
+
+
+def counter_resets(writes: DataFrame) -> DataFrame:
+    """Snapshot writes with lower all-time totals than the write before:
+    the counter store was reset."""
+    totals = ["batch_id", "total_events", "total_unique_users"]
+    d = with_previous(writes.select("batch_id", "written_at", *totals[1:]), F.col("batch_id"), totals)
+    lower = [F.col(c) < F.col(f"previous.{c}") for c in totals[1:]]
+    return d.filter(lower[0] | lower[1]).select(
+        "batch_id", "written_at", *totals[1:], *[F.col(f"previous.{c}").alias(f"previous_{c}") for c in totals]
+    )

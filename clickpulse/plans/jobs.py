@@ -24,6 +24,7 @@ from clickpulse.operators import expiry as X
 from clickpulse.operators import ingest as I
 from clickpulse.operators import reports as R
 from clickpulse.operators import rollups as A
+from clickpulse.operators import sessions
 from clickpulse.operators import snapshots as S
 from clickpulse.operators import windows as W
 from clickpulse.session import work_dir
@@ -359,13 +360,13 @@ def archive_daily_type_counts(spark, root, event_types=None, dates=None):
 
 # --- snapshots ----------------------------------------------------------------
 
-def _store(spark, root):
+def _store(spark, root, start=None, end=None):
     """Resolve the snapshot writes into the store table (keyed by second)
-    and read it back."""
+    and read back the days from ``start`` to ``end``."""
     store = S.snapshot_store(tables.snapshot_writes(spark, root))
     path = work_dir(spark, "snapshot_store")
     S.write_snapshot_store(store, path)
-    return S.read_snapshot_store(spark, path, store.schema)
+    return S.read_snapshot_store(spark, path, store.schema, start, end)
 
 
 def snapshot_store(spark, root):
@@ -393,7 +394,7 @@ def snapshot_retention(spark, root, as_of=HISTORY_AS_OF):
 
 def snapshot_history(spark, root, start=HISTORY_START, end=HISTORY_END, limit=HISTORY_LIMIT, as_of=HISTORY_AS_OF):
     """Stored snapshots in ``[start, end]``, newest first, at most ``limit``."""
-    hist = S.snapshot_history(_store(spark, root), start, end, limit, as_of)
+    hist = S.snapshot_history(_store(spark, root, start, end), start, end, limit, as_of)
     return hist.select(
         F.col("rank").cast("int"),
         "snapshot_ts",
@@ -418,8 +419,29 @@ def metric_snapshots(spark, root, ttl=WINDOW_TTL):
     basis_path = work_dir(spark, "snapshot_basis")
     S.snapshot_basis(_feed(spark, root)).write.parquet(basis_path)
     path = work_dir(spark, "metric_snapshots")
-    S.snapshots_from_basis(spark.read.parquet(basis_path), ttl).write.parquet(path)
-    return spark.read.parquet(path)
+    snapshots = S.snapshots_from_basis(spark.read.parquet(basis_path), ttl)
+    S.write_snapshot_store(snapshots, path)
+    return S.read_snapshot_store(spark, path, snapshots.schema)
+
+
+def snapshot_gaps(spark, root, threshold="1 hour"):
+    """Periods without a stored snapshot that exceed ``threshold``."""
+    return S.snapshot_gaps(S.snapshot_store(tables.snapshot_writes(spark, root)), threshold)
+
+
+def counter_resets(spark, root):
+    """Snapshot writes whose all-time totals fall below the previous write's."""
+    return S.counter_resets(tables.snapshot_writes(spark, root))
+
+
+def batch_lag(spark, root):
+    """Per micro-batch, how long its records had waited when it began."""
+    return B.batch_lag(tables.wire_messages(spark, root), tables.read_table(spark, root, "batch_offsets"))
+
+
+def session_summary(spark, root):
+    """One row per user session: its times, events, and entry and exit page."""
+    return sessions.session_summary(tables.with_event_time(tables.event_feed(spark, root)))
 
 
 # --- topic records --------------------------------------------------------------

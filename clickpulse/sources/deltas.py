@@ -10,13 +10,14 @@ version, so they never see a half-written one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COMMITS = "_commits"
 
 
-def write_batches(df: DataFrame, path: str, partition_col: str = "batch_id", cluster: bool = False) -> None:
+def write_batches(df: DataFrame, path: str, partition_col: str | list[str] = "batch_id", cluster: bool = False) -> None:
     """Replace the ``partition_col`` partitions present in ``df`` at ``path``.
 
     A micro-batch writes one partition from all its tasks.  A backfill of
@@ -35,6 +36,16 @@ def write_batches(df: DataFrame, path: str, partition_col: str = "batch_id", clu
     )
 
 
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a batch-partitioned table with its declared schema, so partition
     values keep their type instead of being inferred."""

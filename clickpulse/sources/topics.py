@@ -47,11 +47,13 @@ def stream_source(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     kafka_servers: str | None = None,
+    max_records_per_trigger: int = 10_000_000,
 ) -> DataFrame:
     """Streaming records of every topic matching ``prefix``.
 
     With ``kafka_servers`` it subscribes by pattern (starting from the
-    earliest offsets, so a new checkpoint does not skip the backlog);
+    earliest offsets, so a new checkpoint does not skip the backlog), at most
+    ``max_records_per_trigger`` records in one batch;
     otherwise it streams Parquet record files arriving in ``path``.
     """
     if kafka_servers:
@@ -60,6 +62,7 @@ def stream_source(
             .option("kafka.bootstrap.servers", kafka_servers)
             .option("subscribePattern", kafka_subscribe_pattern(prefix))
             .option("startingOffsets", "earliest")
+            .option("maxOffsetsPerTrigger", max_records_per_trigger)
             .load()
         )
         return _from_kafka(raw)

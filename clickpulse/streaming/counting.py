@@ -1,9 +1,10 @@
 """The counting stream.
 
 Reads topic records (Kafka, or Parquet record files arriving in a folder),
-drops redelivered copies of a record position, and per micro-batch:
+and per micro-batch:
 
-1. skips the batch when it is empty;
+1. drops redelivered copies of a record position, and skips the batch when
+   nothing is left;
 2. validates and decodes every record once (the batch is persisted, so the
    side outputs below reuse it);
 3. writes rejected records with a reason to ``rejects`` and accepted events
@@ -24,20 +25,16 @@ results are read by summing the deltas (``clickpulse.streaming.views``):
 late records of any age update their window, and no watermark drops them.
 Archive and snapshot failures are logged and do not stop the stream.
 
-Redelivered copies carry the same broker time as the first delivery, so
-deduplication keeps record positions only for ``dedup_horizon`` of broker
-time (a watermark on ``received_at``), which bounds the state.  The
-watermark is on broker time, not event time: late events of any age are
-kept.  A record whose broker time trails the newest one already processed
-by more than ``dedup_horizon`` would be taken for a stale copy, so the
-horizon (one day by default) must exceed how far topic partitions can lag
-each other; within one micro-batch nothing is dropped for lateness.
+A record position counts once, however late or far apart its copies arrive:
+the positions of every batch are kept in ``positions``, by range of offsets,
+and a batch is checked against the earlier ones in the ranges it touches.
+No record is dropped for its age.
 """
 
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +63,15 @@ TABLES = (
     "window_sketches",
     "snapshots",
     "seen_users",
+    "positions",
 )
 
+BATCH_SCHEMA = "processed_at timestamp, batch_id long"
+POSITIONS_SCHEMA = "topic string, topic_partition int, record_offset long, offset_range long, batch_id long"
+
+#: Handled positions are stored by ranges of a million offsets.
+OFFSET_RANGE = "floor(record_offset / 1000000) as offset_range"
+
 
 class CountingStream:
     """Per-batch processing of the counting stream, writing under ``root``."""
@@ -85,31 +89,37 @@ class CountingStream:
     def _processed_at(self, spark: SparkSession, batch_id: int) -> datetime:
         """Processing time of ``batch_id``: recorded on its first run, reused
         on a replay so its window writes land at the same moment."""
-        try:
-            seen = (
-                spark.read.parquet(self.path("batches"))
-                .filter(F.col("batch_id") == batch_id)
-                .select("processed_at")
-                .collect()
-            )
-        except Exception:
-            seen = []
+        batches = delta_io.read_if_present(spark, self.path("batches"), BATCH_SCHEMA)
+        seen = batches.filter(F.col("batch_id") == batch_id).select(F.unix_micros("processed_at")).first()
         if seen:
-            return seen[0]["processed_at"].replace(tzinfo=timezone.utc)
+            return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=seen[0])
         now = self.clock()
         row = spark.createDataFrame([(batch_id, now)], "batch_id long, processed_at timestamp")
         delta_io.write_batches(row, self.path("batches"))
         return now
 
+    def _first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The records of ``batch`` whose position no earlier batch handled."""
+        records = batch.dropDuplicates(list(POSITION))
+        handled = delta_io.read_if_present(batch.sparkSession, self.path("positions"), POSITIONS_SCHEMA)
+        # A topic partition's part of a batch touches one or two ranges.
+        ranges = [r[0] for r in batch.selectExpr(OFFSET_RANGE).distinct().collect()]
+        earlier = handled.filter((F.col("batch_id") < batch_id) & F.col("offset_range").isin(ranges))
+        return records.join(earlier.select(*POSITION), list(POSITION), "left_anti")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
+        new = self._first_deliveries(batch, batch_id)
+        checked = checked_records(new).persist(StorageLevel.MEMORY_AND_DISK)
+        if checked.isEmpty():
+            checked.unpersist()
+            return
         processed_at = self._processed_at(spark, batch_id)
         at = F.lit(processed_at.strftime("%Y-%m-%dT%H:%M:%S.%fZ")).cast("timestamp")
         bid = F.lit(batch_id).cast("long")
-        checked = checked_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            handled = checked.select(*POSITION, F.expr(OFFSET_RANGE), bid.alias("batch_id"))
+            delta_io.write_batches(handled, self.path("positions"), ["offset_range", "batch_id"])
             rejects = checked.filter(~F.col("is_valid")).select(*POSITION, "received_at", "value", "reason")
             delta_io.write_batches(rejects.withColumn("batch_id", bid), self.path("rejects"))
             events = checked.filter("is_valid").select(
@@ -149,12 +159,6 @@ class CountingStream:
         delta_io.write_batches(snap, self.path("snapshots"))
 
 
-def dedup_records(records: DataFrame, dedup_horizon: str = "1 day") -> DataFrame:
-    """Drop redelivered copies of a record position (copies share their
-    broker time, so positions are kept for ``dedup_horizon``)."""
-    return records.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(list(POSITION))
-
-
 def start_counting_stream(
     records: DataFrame,
     root: str,
@@ -162,7 +166,6 @@ def start_counting_stream(
     archive: bool = False,
     snapshots: bool = False,
     ttl: str = "1 hour",
-    dedup_horizon: str = "1 day",
     available_now: bool = False,
     processing_time: str | None = None,
     clock=None,
@@ -174,8 +177,7 @@ def start_counting_stream(
     """
     sink = CountingStream(root, archive=archive, snapshots=snapshots, ttl=ttl, clock=clock)
     writer = (
-        dedup_records(records, dedup_horizon)
-        .writeStream.foreachBatch(sink.process)
+        records.writeStream.foreachBatch(sink.process)
         .option("checkpointLocation", checkpoint or f"{root.rstrip('/')}/_checkpoint")
         .queryName(f"counting-{abs(hash(root)) % 10**8}")
     )

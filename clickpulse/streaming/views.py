@@ -18,6 +18,7 @@ from clickpulse.operators import expiry as X
 from clickpulse.operators import snapshots as S
 from clickpulse.operators.windows import error_rate
 from clickpulse.sources import archive as archive_io
+from clickpulse.sources import deltas as delta_io
 
 ROLLUP_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType())]
@@ -173,11 +174,6 @@ def _live_parts(spark, root, batch_id, processed_at, ttl) -> list[DataFrame]:
     ]
 
 
-# Batches whose distinct users are looked up against all earlier users with
-# a broadcast of the batch's users; larger batches use a shuffled join.
-BROADCAST_USERS_LIMIT = 1_000_000
-
-
 def _write_seen_users(users: DataFrame, root: str, batch_id: int) -> None:
     """Record the users first seen up to ``batch_id`` (replacing that batch's
     entry on a replay); each user is stored once, in its first batch."""
@@ -204,12 +200,8 @@ def snapshot_at(spark, root, batch_id: int, processed_at: datetime, ttl="1 hour"
     """
     second = processed_at.replace(microsecond=0)
     deltas = rollup_deltas(spark, root)
-    prev_rows = []
-    try:
-        earlier = _read(spark, root, "snapshots", SNAPSHOT_SCHEMA).filter(F.col("batch_id") < batch_id)
-        prev_rows = earlier.orderBy(F.desc("batch_id")).limit(1).collect()
-    except Exception:
-        prev_rows = []
+    earlier = delta_io.read_if_present(spark, f"{root.rstrip('/')}/snapshots", SNAPSHOT_SCHEMA)
+    prev_rows = earlier.filter(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).limit(1).collect()
     if not prev_rows:
         upto = deltas.filter(F.col("batch_id") <= batch_id)
         users = upto.filter(F.col("grouping") == "user_id").select("user_id").distinct()
@@ -231,9 +223,7 @@ def snapshot_at(spark, root, batch_id: int, processed_at: datetime, ttl="1 hour"
         earlier_users = _read(spark, root, "seen_users", SEEN_USERS_SCHEMA).filter(
             F.col("batch_id") <= prev["batch_id"]
         )
-        n_batch_users = batch_users.count()
-        probe = F.broadcast(batch_users) if n_batch_users <= BROADCAST_USERS_LIMIT else batch_users
-        returning = earlier_users.select("user_id").join(probe, "user_id", "left_semi")
+        returning = earlier_users.select("user_id").join(batch_users, "user_id", "left_semi")
         first_time = batch_users.join(returning, "user_id", "left_anti")
         _write_seen_users(first_time, root, batch_id)
         n_new_users = _read(spark, root, "seen_users", SEEN_USERS_SCHEMA).filter(F.col("batch_id") == batch_id).count()

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("event_feed", "wire_messages", "ingest_requests", "snapshot_writes")
+TABLES = ("event_feed", "wire_messages", "ingest_requests", "snapshot_writes", "batch_offsets")
 
 # Columns holding sketch estimates: allowed 2% of the exact count, or 1.
 APPROX_COLUMNS = {"unique_users", "latest_unique_users"}
