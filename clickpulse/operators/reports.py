@@ -182,18 +182,19 @@ def summary_report(ev: DataFrame, as_of, ttl="1 hour") -> DataFrame:
     from clickpulse.operators import batches as B
 
     singles = rollups.fused_rollup(ev, groupings=rollups.SINGLE_GROUPINGS)
-    return summary_from(singles, B.window_basis(ev), as_of, ttl)
+    basis = B.window_basis(ev)
+    return summary_from(singles, B.basis_type_deltas(basis), B.basis_user_sketches(basis), as_of, ttl)
 
 
-def summary_from(singles: DataFrame, basis: DataFrame, as_of, ttl="1 hour") -> DataFrame:
+def summary_from(singles: DataFrame, type_deltas: DataFrame, user_sketches: DataFrame, as_of, ttl="1 hour") -> DataFrame:
     """The dashboard summary in one row: totals, breakdowns, top-5 lists,
     user stats and the live timelines, with zeros and empty collections on
     empty input.
 
     ``singles`` holds the four single-dimension breakdowns (a grouping-sets
-    rollup) and ``basis`` the per-batch window counts and user sketches, so
-    a job can compute both in one scan each, store them, and build the
-    summary from the stored tables.  The all-time parts come from one
+    rollup), ``type_deltas`` and ``user_sketches`` the per-batch window counts
+    and sketches of users, so a job or a stream can store them and build the
+    summary without the events.  The all-time parts come from one
     aggregation and one top-k window over ``singles``; each part is a
     one-row aggregate, and they are combined without a join.
     """
@@ -244,9 +245,8 @@ def summary_from(singles: DataFrame, basis: DataFrame, as_of, ttl="1 hour") -> D
 
     top_lists = tops.agg(top_list("page_url", "hits", "top_pages"), top_list("user_id", "total", "top_users"))
 
-    type_deltas = B.basis_type_deltas(basis)
     live_err = X.live_error_rate(B.window_error_deltas(type_deltas), as_of, ttl)
-    live_users = X.live_unique_users(B.basis_user_sketches(basis), as_of, ttl)
+    live_users = X.live_unique_users(user_sketches, as_of, ttl)
     live_tp = X.live_throughput(type_deltas, as_of, ttl)
     parts = [
         totals,
@@ -263,3 +263,44 @@ def summary_from(singles: DataFrame, basis: DataFrame, as_of, ttl="1 hour") -> D
         "throughput_timeline", "unique_users_timeline", "error_timeline",
     ]
     return X.combine_rows(parts).select(*order)
+
+
+def entity_profiles(rollup: DataFrame, limit: int = 20) -> DataFrame:
+    """Profiles of every page, user and device from the stored breakdowns:
+    ``dimension, value, total, events, devices, pages``.
+
+    Each breakdown row becomes a fact about the entities it names; pages are
+    cut to the ``limit`` busiest of an entity before they are gathered.
+    """
+    names = {"page": "page_url", "user": "user_id", "device": "device"}
+    wanted = [(d, None) for d in names] + [(d, "event_type") for d in names]
+    wanted += [("page", "device"), ("user", "device"), ("user", "page_url"), ("device", "page_url")]
+
+    def fact(dimension: str, other: str | None) -> Column:
+        own = {names[dimension], *filter(None, [other])}
+        groupings = [rollups.grouping_name(g) for g in rollups.GROUPINGS if set(g) == own]
+        name = F.col(other) if other else F.lit(None).cast("string")
+        row = F.struct(
+            F.lit(dimension).alias("dimension"), F.col(names[dimension]).alias("value"),
+            F.lit(other or "total").alias("kind"), name.alias("name"), F.col("n").alias("n"),
+        )
+        return F.when(F.col("grouping").isin(groupings), row)
+
+    facts = rollup.select(F.inline(F.array_compact(F.array(*[fact(*w) for w in wanted]))))
+    busiest = Window.partitionBy("dimension", "value").orderBy(F.desc("n"), "name")
+    pages = facts.filter("kind = 'page_url'").withColumn("rank", F.row_number().over(busiest)).filter(F.col("rank") <= limit)
+    facts = facts.filter("kind <> 'page_url'").withColumn("rank", F.lit(0)).unionByName(pages)
+
+    def counts(kind: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(F.col("kind") == kind, F.struct("name", "n"))))
+
+    ranked = F.array_sort(F.collect_list(F.when(F.col("kind") == "page_url", F.struct("rank", "name", "n"))))
+    profiles = facts.groupBy("dimension", "value").agg(
+        F.max(F.when(F.col("kind") == "total", F.col("n"))).alias("total"),
+        counts("event_type").alias("events"),
+        counts("device").alias("devices"),
+        F.transform(ranked, lambda x: F.struct(x["name"].alias("name"), x["n"].alias("count"))).alias("pages"),
+    )
+    return profiles.withColumn("devices", F.when(F.col("dimension") != "device", F.col("devices"))).withColumn(
+        "pages", F.when(F.col("dimension") != "page", F.col("pages"))
+    )

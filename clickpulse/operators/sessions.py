@@ -1,10 +1,13 @@
-"""User sessions: what happened in each, and where it began and ended."""
+"""User sessions and journeys: what happened in each session, which pages
+follow each other, who converts, and who comes back."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.functions.timeparse import utc_date
+
 
 def session_summary(ev: DataFrame) -> DataFrame:
     """One row per ``user_id`` and ``session_id`` of events that carry both a
@@ -35,3 +38,44 @@ def session_summary(ev: DataFrame) -> DataFrame:
         F.min("first").getField("page_url").alias("entry_page"),
         F.max("last").getField("page_url").alias("exit_page"),
     )
+
+
+def page_transitions(ev: DataFrame) -> DataFrame:
+    """How often one page directly follows another within a session, and in
+    how many sessions; hits that stay on their page make no transition."""
+    hits = ev.filter("session_id is not null and page_url is not null and ts is not null")
+    session = Window.partitionBy("user_id", "session_id").orderBy("ts", "received_at", "page_url")
+    moves = hits.select("user_id", "session_id", F.lag("page_url").over(session).alias("from_page"), F.col("page_url").alias("to_page"))
+    moves = moves.filter("from_page <> to_page").groupBy("from_page", "to_page", "user_id", "session_id").agg(F.count(F.lit(1)).alias("n"))
+    return moves.groupBy("from_page", "to_page").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("sessions"))
+
+
+def conversion_funnel(ev: DataFrame) -> DataFrame:
+    """Per entry page, the users whose first page view was there, and how many
+    of them later submitted a form and then purchased."""
+    d = ev.filter("ts is not null")
+    viewed = (F.col("event_type") == "page_view") & F.col("page_url").isNotNull()
+    users = d.groupBy("user_id").agg(
+        F.min(F.when(viewed, F.struct("ts", "received_at", "page_url"))).alias("entry"),
+        F.max(F.when(F.col("event_type") == "purchase", F.col("ts"))).alias("last_purchase"),
+    )
+    users = users.filter("entry is not null")
+    forms = d.filter("event_type = 'form_submit'").select("user_id", "ts").distinct()
+    submitted = forms.join(users, "user_id").filter("ts > entry.ts").groupBy("user_id").agg(F.min("ts").alias("first_submit"))
+    return users.join(submitted, "user_id", "left").groupBy(F.col("entry.page_url").alias("entry_page")).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count("first_submit").alias("submitted"),
+        F.count_if(F.col("last_purchase") > F.col("first_submit")).alias("purchased"),
+    )
+
+
+def user_retention(ev: DataFrame) -> DataFrame:
+    """Of the users first seen on a UTC day, how many were seen on each later one."""
+    days = ev.filter("ts is not null").select("user_id", utc_date("ts").alias("date")).distinct()
+    # A user has one row a day here, however many events they sent.
+    first = F.min("date").over(Window.partitionBy("user_id"))
+    seen = days.withColumn("first_date", first).groupBy("first_date", F.date_diff("date", "first_date").alias("days_after")).agg(
+        F.count(F.lit(1)).alias("users")
+    )
+    cohorts = seen.filter("days_after = 0").select("first_date", F.col("users").alias("cohort_users"))
+    return seen.join(cohorts, "first_date").select("first_date", "days_after", "users", "cohort_users")

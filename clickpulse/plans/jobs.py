@@ -338,7 +338,8 @@ def summary_report(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
     singles_path, basis_path = work_dir(spark, "summary_singles"), work_dir(spark, "summary_basis")
     A.fused_rollup(feed, groupings=A.SINGLE_GROUPINGS).write.parquet(singles_path)
     B.window_basis(feed).write.parquet(basis_path)
-    return R.summary_from(spark.read.parquet(singles_path), spark.read.parquet(basis_path), as_of, ttl)
+    basis = spark.read.parquet(basis_path)
+    return R.summary_from(spark.read.parquet(singles_path), B.basis_type_deltas(basis), B.basis_user_sketches(basis), as_of, ttl)
 
 
 # --- archive ------------------------------------------------------------------
@@ -439,9 +440,30 @@ def batch_lag(spark, root):
     return B.batch_lag(tables.wire_messages(spark, root), tables.read_table(spark, root, "batch_offsets"))
 
 
+# --- sessions and journeys ------------------------------------------------------
+
+def _timed_feed(spark, root):
+    return tables.with_event_time(tables.event_feed(spark, root))
+
+
 def session_summary(spark, root):
     """One row per user session: its times, events, and entry and exit page."""
-    return sessions.session_summary(tables.with_event_time(tables.event_feed(spark, root)))
+    return sessions.session_summary(_timed_feed(spark, root))
+
+
+def page_transitions(spark, root):
+    """How often one page follows another within a session."""
+    return sessions.page_transitions(_timed_feed(spark, root))
+
+
+def conversion_funnel(spark, root):
+    """Per entry page: users who entered, submitted a form and purchased."""
+    return sessions.conversion_funnel(_timed_feed(spark, root))
+
+
+def user_retention(spark, root):
+    """Of the users first seen on a day, how many came back on each later day."""
+    return sessions.user_retention(_timed_feed(spark, root))
 
 
 # --- topic records --------------------------------------------------------------

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from clickpulse.operators import batches as B
 from clickpulse.operators import expiry as X
+from clickpulse.operators import reports as R
 from clickpulse.operators import snapshots as S
 from clickpulse.operators.windows import error_rate
 from clickpulse.sources import archive as archive_io
@@ -118,6 +119,16 @@ def live_windows(spark, root, as_of, ttl="1 hour") -> DataFrame:
     return errors.join(users, "window_start", "left")
 
 
+def summary(spark, root, as_of, ttl="1 hour") -> DataFrame:
+    """The dashboard summary from the stored counters; no event is read."""
+    return R.summary_from(rollup(spark, root), window_deltas(spark, root), window_sketches(spark, root), as_of, ttl)
+
+
+def profiles(spark, root, limit: int = 20) -> DataFrame:
+    """Profiles of all pages, users and devices from the stored counters."""
+    return R.entity_profiles(rollup(spark, root), limit)
+
+
 def archive(spark, root) -> DataFrame:
     return archive_io.read_archive(spark, f"{root.rstrip('/')}/archive")
 
