@@ -39,11 +39,18 @@ def sorted_breakdown(ev: DataFrame) -> DataFrame:
     return types.unionByName(devices).withColumn("rank", F.row_number().over(w))
 
 
+#: Up to this many rows Spark cuts each partition to the top before it gathers
+#: them (``spark.sql.optimizer.windowGroupLimitThreshold``); longer lists are
+#: ranked where they are.
+GROUP_LIMIT = 1000
+
+
 def _top(counts: DataFrame, order, limit: int | None) -> DataFrame:
     if limit is not None and limit < 0:
         raise ValueError("limit must be None (all) or >= 0")
-    if limit is None:
-        return global_rank(counts, order).withColumn("rank", F.col("rank").cast("int"))
+    if limit is None or limit > GROUP_LIMIT:
+        ranked = global_rank(counts, order).withColumn("rank", F.col("rank").cast("int"))
+        return ranked if limit is None else ranked.filter(F.col("rank") <= limit)
     ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.filter(F.col("rank") <= limit)
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.functions.timeparse import instant
 from clickpulse.operators import batches as B
 from clickpulse.operators import decode as D
 from clickpulse.operators import expiry as X
@@ -42,8 +43,11 @@ HISTORY_AS_OF = "2026-03-12T00:00:00Z"
 HISTORY_LIMIT = 60
 
 
-def _feed(spark: SparkSession, root: str) -> DataFrame:
-    return tables.event_feed(spark, root)
+def _feed(spark: SparkSession, root: str, before: str | None = None) -> DataFrame:
+    """The event feed, or its rows that batches processed by ``before`` hold:
+    the scan skips later row groups, since the feed is in broker-time order."""
+    feed = tables.event_feed(spark, root)
+    return feed if before is None else feed.filter(F.col("received_at") < instant(before))
 
 
 # --- all-time breakdowns -------------------------------------------------
@@ -278,7 +282,7 @@ def window_deltas(spark, root):
 
 def running_totals(spark, root, upto=DELTA_CUTOFF):
     """All-time breakdowns merged from the per-batch deltas processed by ``upto``."""
-    return B.running_totals(B.rollup_deltas(_feed(spark, root)), upto)
+    return B.running_totals(B.rollup_deltas(_feed(spark, root, upto)), upto)
 
 
 def delta_compaction(spark, root, cutoff=DELTA_CUTOFF):
@@ -294,28 +298,28 @@ def delta_compaction(spark, root, cutoff=DELTA_CUTOFF):
     return delta_io.read_current(spark, table, version, schema)
 
 
-def _type_deltas(spark, root):
-    return B.window_deltas(_feed(spark, root))
+def _type_deltas(spark, root, before):
+    return B.window_deltas(_feed(spark, root, before))
 
 
 def window_expiry(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
     """Per-type window counters still visible at ``as_of`` (idle expiry after ``ttl``)."""
-    return X.window_expiry(_type_deltas(spark, root), as_of, ttl).select("event_type", "window_start", "n")
+    return X.window_expiry(_type_deltas(spark, root, as_of), as_of, ttl).select("event_type", "window_start", "n")
 
 
 def live_error_rate(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
     """Error rate of each one-minute window live at ``as_of``, over its last run of writes."""
-    return X.live_error_rate(B.window_error_deltas(_type_deltas(spark, root)), as_of, ttl)
+    return X.live_error_rate(B.window_error_deltas(_type_deltas(spark, root, as_of)), as_of, ttl)
 
 
 def live_unique_users(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
     """Approximate distinct users of each window live at ``as_of``."""
-    return X.live_unique_users(B.window_user_sketches(_feed(spark, root)), as_of, ttl)
+    return X.live_unique_users(B.window_user_sketches(_feed(spark, root, as_of)), as_of, ttl)
 
 
 def live_throughput(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
     """Throughput timeline over the window counters visible at ``as_of``."""
-    return X.live_throughput(_type_deltas(spark, root), as_of, ttl)
+    return X.live_throughput(_type_deltas(spark, root, as_of), as_of, ttl)
 
 
 def live_error_total(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
@@ -337,7 +341,7 @@ def summary_report(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
     feed = _feed(spark, root)
     singles_path, basis_path = work_dir(spark, "summary_singles"), work_dir(spark, "summary_basis")
     A.fused_rollup(feed, groupings=A.SINGLE_GROUPINGS).write.parquet(singles_path)
-    B.window_basis(feed).write.parquet(basis_path)
+    B.window_basis(_feed(spark, root, as_of)).write.parquet(basis_path)
     basis = spark.read.parquet(basis_path)
     return R.summary_from(spark.read.parquet(singles_path), B.basis_type_deltas(basis), B.basis_user_sketches(basis), as_of, ttl)
 

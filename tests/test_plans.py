@@ -38,6 +38,12 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "StringStartsWith(topic,events.)" in plan
 
 
+@pytest.mark.parametrize("name", ["live_error_rate", "live_unique_users", "window_expiry", "running_totals"])
+def test_reports_as_of_a_moment_skip_later_rows(spark, sf001, name):
+    plan = plan_text(getattr(jobs, name)(spark, sf001))
+    assert "LessThan(received_at," in plan
+
+
 @pytest.mark.parametrize("name", LIGHT_JOBS)
 def test_no_python_evaluation(spark, sf001, name):
     plan = plan_text(getattr(jobs, name)(spark, sf001))
