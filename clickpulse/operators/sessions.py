@@ -1,11 +1,12 @@
 """User sessions and journeys: what happened in each session, which pages
-follow each other, who converts, and who comes back."""
+follow each other, who converts, what brought them, and who comes back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.functions.events import evaluated_once, parse_json_text
 from clickpulse.functions.timeparse import utc_date
 
 
@@ -79,3 +80,32 @@ def user_retention(ev: DataFrame) -> DataFrame:
     )
     cohorts = seen.filter("days_after = 0").select("first_date", F.col("users").alias("cohort_users"))
     return seen.join(cohorts, "first_date").select("first_date", "days_after", "users", "cohort_users")
+
+
+def purchase_attribution(ev: DataFrame) -> DataFrame:
+    """Purchases per UTC day and the referrer that last brought their user in;
+    a null referrer stands for purchases no referrer came before.
+
+    A referrer found earlier the same day is carried within that day's events
+    of the user, one found before it by one row per user and day, so a user
+    with very many events is spread over days.
+    """
+    metadata, _ = parse_json_text("metadata")
+    referrer = F.try_variant_get(metadata, "$.referrer", "variant")
+    rows = ev.filter("ts is not null").select(
+        "user_id",
+        "ts",
+        utc_date("ts").alias("date"),
+        (F.col("event_type") == "purchase").alias("bought"),
+        F.when(F.schema_of_variant(referrer) == "STRING", F.struct("ts", "received_at", referrer.cast("string").alias("referrer"))).alias("brought"),
+    )
+    rows = evaluated_once(rows).filter("bought or brought is not null")
+    # The window's default frame includes events of the same time.
+    today = F.max("brought").over(Window.partitionBy("user_id", "date").orderBy("ts"))
+    purchases = rows.withColumn("today", today).filter("bought").groupBy("user_id", "date", F.col("today.referrer").alias("today")).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("user_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("user_id", "date").agg(F.max("brought").alias("last"))
+    earlier = days.select("user_id", "date", F.max("last").over(before).getField("referrer").alias("earlier"))
+    return purchases.join(earlier, ["user_id", "date"]).groupBy("date", F.coalesce("today", "earlier").alias("referrer")).agg(
+        F.sum("n").alias("purchases"), F.count_distinct("user_id").alias("users")
+    )

@@ -20,6 +20,7 @@ from clickpulse.functions.timeparse import (
     utc_date,
     window_start,
 )
+from clickpulse.operators.ordering import running_sum
 
 HLL_LG_K = 14
 
@@ -120,6 +121,25 @@ def error_severity(timeline: DataFrame, threshold: float = 0.05) -> DataFrame:
     )
 
 
+def error_incidents(timeline: DataFrame, threshold: float = 0.05) -> DataFrame:
+    """Runs of consecutive one-minute windows whose rate is above ``threshold``.
+
+    Within a run the minute and the window's place among all dangerous windows
+    grow in step, so their difference names the run.
+    """
+    minute = F.floor(F.unix_micros("window_start") / MICROS_PER_MINUTE)
+    danger = timeline.filter(F.col("rate") > threshold).withColumn("minute", minute).withColumn("one", F.lit(1))
+    placed = running_sum(danger, "minute", ["one"], ["place"])
+    return placed.groupBy((F.col("minute") - F.col("place")).alias("run")).agg(
+        F.min("window_start").alias("started_at"),
+        (F.max("window_start") + F.expr("interval 1 minute")).alias("ended_at"),
+        F.count(F.lit(1)).alias("windows"),
+        F.sum("total").alias("total"),
+        F.sum("errors").alias("errors"),
+        F.max("rate").alias("peak_rate"),
+    ).drop("run")
+
+
 def late_events(ev: DataFrame, size="1 minute") -> DataFrame:
     """Windows that received rows after they ended (broker minute at or after
     the window end), with totals and rate over all their rows."""

@@ -241,6 +241,11 @@ def error_severity(spark, root, threshold=0.05):
     return W.error_severity(W.error_rate_timeline(_feed(spark, root)), threshold)
 
 
+def error_incidents(spark, root):
+    """Runs of consecutive minutes with a dangerous error rate."""
+    return W.error_incidents(W.error_rate_timeline(_feed(spark, root)))
+
+
 def late_events(spark, root):
     """Windows that got rows after they ended, with totals over all arrivals."""
     return W.late_events(_feed(spark, root))
@@ -470,6 +475,11 @@ def user_retention(spark, root):
     return sessions.user_retention(_timed_feed(spark, root))
 
 
+def purchase_attribution(spark, root):
+    """Purchases per day and the referrer that last brought their user in."""
+    return sessions.purchase_attribution(_timed_feed(spark, root))
+
+
 # --- topic records --------------------------------------------------------------
 
 def subscribe_topics(spark, root, prefix="events"):
