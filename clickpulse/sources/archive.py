@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from clickpulse.functions.events import EVENT_FIELDS
 from clickpulse.functions.timeparse import event_time, utc_date
+from clickpulse.sources.deltas import read_if_present
 
 _EXACT_TYPE = "event_type_exact"
 
@@ -58,6 +59,11 @@ def write_archive(ev: DataFrame, path: str, batch_id: int | None = None) -> None
     )
 
 
+def _exact(files: DataFrame) -> DataFrame:
+    """Rows of archive files with the event type as it was sent."""
+    return files.select(*[F.col(_EXACT_TYPE).alias(c) if c == "event_type" else F.col(c) for c in EVENT_FIELDS], "ts", "date")
+
+
 def read_archive(spark: SparkSession, path: str, event_types=None, dates=None) -> DataFrame:
     """Read the archive back with the exact types; ``event_types`` and
     ``dates`` (lists) prune partitions."""
@@ -71,10 +77,15 @@ def read_archive(spark: SparkSession, path: str, event_types=None, dates=None) -
         df = df.filter(cond)
     if dates is not None:
         df = df.filter(F.col("date").isin(list(dates)))
-    out = [c for c in EVENT_FIELDS]
-    return df.select(
-        *[F.col(_EXACT_TYPE).alias("event_type") if c == "event_type" else F.col(c) for c in out], "ts", "date"
-    )
+    return _exact(df)
+
+
+def read_batches(spark: SparkSession, path: str, first: int, last: int | None = None) -> DataFrame:
+    """Events that the stream's batches ``first`` to ``last`` (or all later
+    ones) archived; none if it has not archived any."""
+    schema = T.StructType([*ARCHIVE_FILE_SCHEMA, T.StructField("batch_id", T.LongType())])
+    df = read_if_present(spark, path, schema).filter(F.col("batch_id") >= first)
+    return _exact(df if last is None else df.filter(F.col("batch_id") <= last))
 
 
 def archive_daily_type_counts(archived: DataFrame) -> DataFrame:

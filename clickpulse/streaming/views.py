@@ -67,22 +67,37 @@ POSITION_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
+COMPACTED_SCHEMA = "folder string, batch_id long"
 
 
 def _read(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{table}").select(*schema.fieldNames())
 
 
+def compacted(spark: SparkSession, root: str) -> tuple[str | None, int]:
+    """Folder of the newest compaction and the last batch folded into it."""
+    commits = delta_io.read_if_present(spark, f"{root.rstrip('/')}/compactions", COMPACTED_SCHEMA)
+    folder, folded = commits.agg(F.max_by("folder", "batch_id"), F.max("batch_id")).first()
+    return folder, -1 if folded is None else folded
+
+
+def _read_folded(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    """``table`` with its compacted part in place of the batches folded there."""
+    folder, folded = compacted(spark, root)
+    rows = _read(spark, root, table, schema)
+    return rows if folder is None else rows.filter(F.col("batch_id") > folded).union(_read(spark, folder, table, schema))
+
+
 def rollup_deltas(spark, root) -> DataFrame:
-    return _read(spark, root, "rollup_deltas", ROLLUP_SCHEMA)
+    return _read_folded(spark, root, "rollup_deltas", ROLLUP_SCHEMA)
 
 
 def window_deltas(spark, root) -> DataFrame:
-    return _read(spark, root, "window_deltas", WINDOW_SCHEMA)
+    return _read_folded(spark, root, "window_deltas", WINDOW_SCHEMA)
 
 
 def window_sketches(spark, root) -> DataFrame:
-    return _read(spark, root, "window_sketches", SKETCH_SCHEMA)
+    return _read_folded(spark, root, "window_sketches", SKETCH_SCHEMA)
 
 
 def rollup(spark, root) -> DataFrame:
@@ -129,8 +144,12 @@ def profiles(spark, root, limit: int = 20) -> DataFrame:
     return R.entity_profiles(rollup(spark, root), limit)
 
 
-def archive(spark, root) -> DataFrame:
-    return archive_io.read_archive(spark, f"{root.rstrip('/')}/archive")
+def archive(spark, root, upto: int | None = None) -> DataFrame:
+    """The archived events, or those of batches up to ``upto``, which no
+    compaction has passed yet."""
+    folder, folded = compacted(spark, root)
+    rows = archive_io.read_batches(spark, f"{root.rstrip('/')}/archive", folded + 1, upto)
+    return rows if folder is None else rows.union(archive_io.read_archive(spark, f"{folder}/archive"))
 
 
 def snapshot_store(spark, root) -> DataFrame:
@@ -212,7 +231,9 @@ def snapshot_at(spark, root, batch_id: int, processed_at: datetime, ttl="1 hour"
     second = processed_at.replace(microsecond=0)
     deltas = rollup_deltas(spark, root)
     earlier = delta_io.read_if_present(spark, f"{root.rstrip('/')}/snapshots", SNAPSHOT_SCHEMA)
-    prev_rows = earlier.filter(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).limit(1).collect()
+    # A snapshot from before the last folded batch cannot be added to.
+    _, folded = compacted(spark, root)
+    prev_rows = earlier.filter(F.col("batch_id").between(folded, batch_id - 1)).orderBy(F.desc("batch_id")).limit(1).collect()
     if not prev_rows:
         upto = deltas.filter(F.col("batch_id") <= batch_id)
         users = upto.filter(F.col("grouping") == "user_id").select("user_id").distinct()
