@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.llm.rows import row_key, without_rows
+
 #: A chunk ends at the first punctuation mark after ``MIN_CHUNK`` characters,
 #: and after ``MAX_CHUNK`` at the latest.
 MIN_CHUNK = 512
@@ -51,6 +53,31 @@ def disputed_identifiers(pieces: Column, docs: DataFrame) -> DataFrame:
     return dictionary.groupBy("id").agg(F.count(F.lit(1)).alias("variants")).filter("variants > 1").select("id")
 
 
+def with_first(docs: DataFrame, *carried: Column) -> DataFrame:
+    """``doc_id``, ``text_sha256`` and the ``carried`` columns of each row, the
+    ``group_size`` of its equal texts, and ``first``: the ``doc_id`` and
+    ``carried`` columns of the row that stays.  ``carried`` also breaks ties."""
+    texts = docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("length"), without_whitespace(F.col("text")).alias("norm"), *carried)
+    own = ["doc_id", *texts.columns[3:]]
+    disputed = disputed_identifiers(chunks(F.col("norm")), texts).agg(F.collect_list("id")).scalar()
+    recipes = texts.select(*own, "length", F.sha2("norm", 256).alias("text_sha256"), chunks(F.col("norm")).alias("chunks"), disputed.alias("disputed")).select(
+        *own,
+        "length",
+        "text_sha256",
+        F.transform("chunks", identifier).alias("recipe"),
+        F.filter("chunks", lambda c: F.array_contains("disputed", identifier(c))).alias("spelled_out"),
+    )
+    # Both sides of the join below read the recipes, which are small, so they
+    # are kept; a lost part is made anew from the documents.
+    recipes = recipes.persist()
+    key = ["recipe", "spelled_out"]
+    groups = recipes.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("group_size"),
+        F.min(F.struct((-F.col("length")).alias("shorter"), *own)).alias("first"),
+    )
+    return recipes.join(groups, key)
+
+
 def exact_copies(docs: DataFrame) -> DataFrame:
     """The group of equal texts that each document belongs to.
 
@@ -65,24 +92,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     ``doc_id`` are counted each, and all are ``kept`` if that id stays; a null
     ``doc_id`` sorts before all others.  An empty table gives an empty result.
     """
-    texts = docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("length"), without_whitespace(F.col("text")).alias("norm"))
-    disputed = disputed_identifiers(chunks(F.col("norm")), texts).agg(F.collect_list("id")).scalar()
-    recipes = texts.select("doc_id", "length", F.sha2("norm", 256).alias("text_sha256"), chunks(F.col("norm")).alias("chunks"), disputed.alias("disputed")).select(
-        "doc_id",
-        "length",
-        "text_sha256",
-        F.transform("chunks", identifier).alias("recipe"),
-        F.filter("chunks", lambda c: F.array_contains("disputed", identifier(c))).alias("spelled_out"),
-    )
-    # Both sides of the join below read the recipes, which are small, so they
-    # are kept; a lost part is made anew from the documents.
-    recipes = recipes.persist()
-    key = ["recipe", "spelled_out"]
-    groups = recipes.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("group_size"),
-        F.min(F.struct((-F.col("length")).alias("shorter"), F.col("doc_id"))).alias("first"),
-    )
-    return recipes.join(groups, key).select(
+    return with_first(docs).select(
         "doc_id",
         F.col("first.doc_id").alias("keep_id"),
         "group_size",
@@ -92,6 +102,6 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns unchanged."""
-    dropped = exact_copies(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """``docs`` with exactly one row of each group of equal texts, all columns
+    unchanged, also where ids repeat or are null."""
+    return without_rows(docs, with_first(docs, row_key().alias("row_key")).filter("row_key <> first.row_key"))

@@ -18,10 +18,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.llm.components import connected_components
+from clickpulse.llm.rows import row_key, without_rows
 
 #: Words in a shingle.
 SHINGLE = 3
@@ -54,15 +55,18 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``print``, the fingerprint as a signed number, of each row."""
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE, *carried: Column) -> DataFrame:
+    """``doc_id``, the ``carried`` columns and ``print``, the fingerprint as a
+    signed number, of each row."""
+    rows = docs.select("text", F.col("doc_id").cast("long").alias("doc_id"), *carried)
+    own = rows.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(text.as_py(), shingle) for text in batch["text"]], np.uint64)
-            yield pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "print": pa.array(prints.view(np.int64))})
+            yield pa.record_batch([*batch.columns[1:], pa.array(prints.view(np.int64))], [*batch.schema.names[1:], "print"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, print long")
+    return rows.mapInArrow(run, own.schema.add("print", "long"))
 
 
 def spanning_links(prints: np.ndarray, ends: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,6 +118,17 @@ def near_prints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     return lists.select("prints").mapInArrow(verify, "a long, b long")
 
 
+def with_first(printed: DataFrame, first: Column, max_distance: int) -> DataFrame:
+    """``printed`` rows with ``first``, the smallest value of that aggregate in
+    their group of near-duplicates."""
+    classes = printed.groupBy("print").agg(first.alias("first"))
+    grouped = connected_components(near_prints(classes.select("print"), max_distance))
+    labelled = classes.join(grouped, classes["print"] == grouped["node"], "left").select("print", "first", F.coalesce("component", "print").alias("component"))
+    smallest = labelled.groupBy("component").agg(F.min("first").alias("smallest"))
+    named = labelled.join(smallest, "component").select(F.col("print").alias("of"), F.col("smallest").alias("first"))
+    return printed.join(named, printed["print"] == named["of"]).drop("of")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The group of near-duplicates that each document belongs to.
 
@@ -127,17 +142,13 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_distance: int =
     is there.  Other columns are ignored; an empty table gives an empty result.
     """
     printed = fingerprints(docs, shingle).checkpoint()
-    classes = printed.groupBy("print").agg(F.min("doc_id").alias("first"))
-    grouped = connected_components(near_prints(classes.select("print"), max_distance))
-    labelled = classes.join(grouped, classes["print"] == grouped["node"], "left").select("print", "first", F.coalesce("component", "print").alias("component"))
-    smallest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = labelled.join(smallest, "component").select(F.col("print").alias("of"), "component_id")
-    return printed.join(named, printed["print"] == named["of"]).select("doc_id", "print", "component_id")
+    return with_first(printed, F.min("doc_id"), max_distance).select("doc_id", "print", F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with the document of smallest id of each group of near-duplicates,
-    all columns unchanged.  Rows with a null id stay."""
-    groups = near_duplicates(docs, shingle, max_distance)
-    dropped = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """``docs`` with exactly one row of each group of near-duplicates, all
+    columns unchanged: one with the smallest id, and a null id only where the
+    group has no other."""
+    printed = fingerprints(docs, shingle, row_key().alias("row_key")).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    return without_rows(docs, with_first(printed, first, max_distance).filter("row_key <> first.row_key"))

@@ -56,6 +56,13 @@ def test_drop_keeps_columns_and_one_row_of_each_group(spark):
     assert sorted(r.doc_id for r in left.collect()) == [0, 2, 3]
 
 
+def test_drop_decides_by_row_where_ids_repeat_or_are_null(spark):
+    rows = [(1, "a b"), (1, "c"), (2, "a  b"), (None, "d"), (None, "e"), (3, "e "), (4, "f"), (4, "f"), (None, "g"), (None, "g"), (5, "h i"), (5, "hi "), (6, None), (6, "")]
+    left = exact_dedup.drop_exact_copies(documents(spark, rows)).collect()
+    assert sorted("".join((r.text or "").split()) for r in left) == ["", "ab", "c", "d", "e", "f", "g", "hi"]
+    assert {(2, "a  b"), (1, "c"), (None, "d"), (3, "e ")} <= {(r.doc_id, r.text) for r in left}
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, "b"), (2, "a")])
     found = sorted(exact_dedup.exact_copies(docs).collect(), key=str)

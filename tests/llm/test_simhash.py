@@ -81,3 +81,10 @@ def test_odd_rows(spark):
     docs = documents(spark, [(None, "a b c"), (5, "a b c"), (5, "a b c"), (None, "x y z")])
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in near_duplicates(docs).collect()) == [(0, 0), (0, 5), (5, 5), (5, 5)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_drop_decides_by_row_where_ids_repeat_or_are_null(spark):
+    rows = [(1, "a b c"), (2, "A b c"), (2, "x y z"), (None, "x y  z"), (None, "k l m"), (None, "K l m"), (None, "p q r"), (7, "s t u"), (7, "s t u")]
+    left = drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted(r.text.lower() for r in left) == ["a b c", "k l m", "p q r", "s t u", "x y z"]
+    assert {(1, "a b c"), (2, "x y z"), (None, "p q r")} <= {(r.doc_id, r.text) for r in left}
