@@ -7,6 +7,8 @@ words, where every change of language costs a penalty, labels the spans.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +33,8 @@ SCRIPT_SHARE = 0.001
 CHARACTERS = 1_000_000
 GROUP_BYTES = 8_000_000
 
-#: First and last code point of ranges of letters, with their script.
+#: First and last code point of ranges of letters, with their script.  All
+#: other letters have the script that their Unicode name begins with.
 SCRIPTS = [
     (0x41, 0x5A, "Latin"), (0x61, 0x7A, "Latin"), (0xAA, 0xAA, "Latin"), (0xBA, 0xBA, "Latin"), (0xC0, 0xD6, "Latin"), (0xD8, 0xF6, "Latin"), (0xF8, 0x2AF, "Latin"),
     (0x370, 0x373, "Greek"), (0x376, 0x377, "Greek"), (0x386, 0x386, "Greek"), (0x388, 0x3FF, "Greek"), (0x400, 0x481, "Cyrillic"), (0x48A, 0x52F, "Cyrillic"),
@@ -40,9 +43,42 @@ SCRIPTS = [
     (0xE01, 0xE4E, "Thai"), (0x10A0, 0x10FF, "Georgian"), (0x1100, 0x11FF, "Hangul"), (0x1E00, 0x1EFF, "Latin"), (0x1F00, 0x1FFF, "Greek"),
     (0x3041, 0x30FF, "Kana"), (0x3400, 0x4DBF, "Han"), (0x4E00, 0x9FFF, "Han"), (0xAC00, 0xD7A3, "Hangul"), (0x20000, 0x323AF, "Han"),
 ]
-NAMES = ["", *dict.fromkeys(name for *_, name in SCRIPTS)]
-_EDGES = np.array([x for first, last, _ in SCRIPTS for x in (first, last + 1)])
-_SCRIPT = np.array([0, *(x for *_, name in SCRIPTS for x in (NAMES.index(name), 0))], np.int8)
+#: Letters and signs lie in the first four planes of Unicode.
+PLANES = 4 * 2**16
+
+#: Scripts that Unicode names spell otherwise.
+SPELLED = {"Cjk": "Han", "Ideographic": "Han", "Hiragana": "Kana", "Katakana": "Kana"}
+
+
+def script_table() -> tuple[list[str], np.ndarray]:
+    """The names of all scripts, and the number of each code point's script: 0
+    for what is no letter.  Signs that are written onto letters belong to the
+    words of their script."""
+    listed = np.zeros(sys.maxunicode + 1, bool)
+    numbers = {"": 0}
+    table = np.zeros(sys.maxunicode + 1, np.int16)
+    for first, last, name in SCRIPTS:
+        listed[first : last + 1] = True
+        table[first : last + 1] = numbers.setdefault(name, len(numbers))
+    n_listed = len(numbers)
+    signs = []
+    for point in np.flatnonzero(~listed[:PLANES]).tolist():
+        kind = unicodedata.category(chr(point))
+        if kind[0] == "L" or kind in ("Mn", "Mc"):
+            words = unicodedata.name(chr(point), "Other").title().split()
+            name = words[1] if words[0] in ("Halfwidth", "Fullwidth") else words[0]
+            name = SPELLED.get(name, name)
+            if kind[0] == "L":
+                table[point] = numbers.setdefault(name, len(numbers))
+            else:
+                signs.append((point, name))
+    for point, name in signs:
+        if numbers.get(name, 0) >= n_listed:
+            table[point] = numbers[name]
+    return list(numbers), table
+
+
+NAMES, _SCRIPT = script_table()
 
 
 @dataclass
@@ -62,7 +98,7 @@ def words_of(texts: list[str]) -> Words:
     letter, the two before it, and whether the word begins there."""
     lowered = [t.lower() if len(t.lower()) == len(t) else t for t in texts]
     points = np.frombuffer("\0".join([*lowered, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    script = _SCRIPT[np.searchsorted(_EDGES, points, "right")]
+    script = _SCRIPT[points]
     change = np.flatnonzero(np.concatenate([[True], script[1:] != script[:-1]])) if len(points) else np.empty(0, np.int64)
     stop = np.append(change[1:], len(points))
     change, stop = change[script[change] > 0], stop[script[change] > 0]

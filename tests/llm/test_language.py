@@ -1,4 +1,6 @@
 import random
+import sys
+import unicodedata
 from itertools import product
 
 import numpy as np
@@ -52,6 +54,19 @@ def test_words_are_runs_of_one_script():
     assert list(zip(words.text.tolist(), words.begin.tolist(), words.stop.tolist())) == [(0, 0, 2), (0, 4, 5), (0, 5, 6), (2, 0, 1)]
 
 
+def test_every_letter_belongs_to_a_word():
+    letters = [chr(c) for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c))[0] == "L"]
+    assert len(words_of(letters).text) == len(letters)
+    assert not len(words_of(["\u0301 \ufe0f 12 \u0ce6 \u20ac"]).text)
+
+
+def test_learns_languages_of_any_script(spark):
+    texts = {"kn": "ಕನ್ನಡ ಭಾಷೆ", "ml": "മലയാളം ഭാഷ", "lo": "ພາສາລາວ", "my": "မြန်မာဘာသာ", "km": "ភាសាខ្មែរ", "bo": "བོད་སྐད", "am": "አማርኛ ቋንቋ", "si": "සිංහල භාෂාව", "or": "ଓଡ଼ିଆ ଭାଷା"}
+    docs = documents(spark, list(texts.values()), lang=list(texts))
+    found = by_id(identify_languages(docs, fit_languages(docs)))
+    assert [(found[i].lang_pred, found[i].score) for i in range(len(texts))] == [(lang, 1.0) for lang in texts]
+
+
 def test_nothing_learned_and_empty_tables(spark):
     docs = documents(spark, ["abc", "abc", None])
     model = fit_languages(docs)
