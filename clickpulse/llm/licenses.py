@@ -97,7 +97,8 @@ def with_phrase_places(docs: DataFrame, phrases: list[str]) -> DataFrame:
     index = _postings_map(postings)
     needed = F.array(*[F.lit(min(RARE_WORDS, len(set(p.split())))) for p in phrases])
     spelled = F.array(*[F.array(*[F.lit(w) for w in p.split()]) for p in phrases])
-    indexed = "^(?i)(?:" + "|".join(sorted(postings)) + ")$"
+    # Unlike $, \z doesn't match before a line separator that ends the word.
+    indexed = "^(?i)(?:" + "|".join(sorted(postings)) + r")\z"
     at = F.transform("words", lambda w, i: F.when(w.rlike(indexed), i))
     # Most texts hold no phrase's rarest word and are done after one look.
     rarest = "|".join(sorted({words[0] for words in rarest_words(phrases)}))

@@ -41,6 +41,7 @@ TEXTS = [
     "General public, licence; general general public license license",
     "Permission is hereby granted, free of charge, to any person. The software is provided \"AS IS\"",
     "all rights", "rights reserved all", "reserved", "", None, "  ,,  ", "K all rights reſerved", "cafécc by", " cc by", ",all rights reserved,",
+    "All rights reserved. MIT license\u2028 and cc by", "license\x85 reserved\u2029 general public license", "all rights reserved\u2028",
     "word " * 50_000 + "all rights reserved",
     "all rights reserved " * 3000,
 ]
