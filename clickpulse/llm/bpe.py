@@ -3,7 +3,8 @@
 No merge can join two bytes that never stand side by side inside a token of
 the vocabulary.  Where such a pair also ends a word, the text on either side
 encodes the same with or without the other.  Long texts are cut there, the
-fragments are encoded on their own, and their ids are concatenated.
+fragments are encoded on their own, and their ids are concatenated.  Special
+tokens are taken out first, so no cut can fall inside one.
 """
 
 from __future__ import annotations
@@ -72,10 +73,18 @@ class ForcedBoundaryEncoder:
         letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
         self.model = tiktoken.Encoding("bpe", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+        self.special = special
+        # Longest first, as where one special token begins another.
+        self.specials = re.compile("(" + ("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)") + ")")
         self.fragments = re.compile(rf"(?s).{{{fragment},}}?(?:{certain_cuts(list(ranks))})|.+")
 
     def encode(self, text: str) -> np.ndarray:
-        ids = [self.model.encode_to_numpy(f, allowed_special="all") for f in self.fragments.findall(text)]
+        ids = []
+        for i, part in enumerate(self.specials.split(text)):
+            if i % 2:
+                ids.append(np.array([self.special[part]], np.uint32))
+            else:
+                ids += [self.model.encode_to_numpy(f, disallowed_special=()) for f in self.fragments.findall(part)]
         return np.concatenate(ids) if ids else np.empty(0, np.uint32)
 
     def decode(self, ids: np.ndarray) -> str:
