@@ -4,7 +4,8 @@ No merge can join two bytes that never stand side by side inside a token of
 the vocabulary.  Where such a pair also ends a word, the text on either side
 encodes the same with or without the other.  Long texts are cut there, the
 fragments are encoded on their own, and their ids are concatenated.  Special
-tokens are taken out first, so no cut can fall inside one.
+tokens are taken out first, so no cut can fall inside one, and so are very
+long runs of white space, which the word pattern can't match.
 """
 
 from __future__ import annotations
@@ -28,6 +29,12 @@ FRAGMENT = 4000
 #: Rows are encoded in groups of about this many bytes of text.
 GROUP_BYTES = 4_000_000
 
+#: Runs of more white-space characters than this are encoded on their own.
+LONG_SPACE = 100_000
+
+#: What the word pattern counts as white space.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
 #: How byte-level models split text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -64,7 +71,7 @@ class ForcedBoundaryEncoder:
     where a text holds them, become single ids.
     """
 
-    def __init__(self, spec: str, fragment: int = FRAGMENT):
+    def __init__(self, spec: str, fragment: int = FRAGMENT, long_space: int = LONG_SPACE):
         config = json.loads(spec)
         model, words = config["model"], config["pre_tokenizer"]
         if config.get("normalizer") or words["type"] != "ByteLevel" or words["add_prefix_space"] or model["type"] != "BPE":
@@ -76,6 +83,11 @@ class ForcedBoundaryEncoder:
         self.special = special
         # Longest first, as where one special token begins another.
         self.specials = re.compile("(" + ("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)") + ")")
+        # White space is one word up to its last character, which may belong to
+        # what follows.
+        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        self.long_space = long_space
+        self.long_spaces = re.compile(rf"([{SPACE}](?<![{SPACE}][{SPACE}])[{SPACE}]{{{long_space - 1},}}(?![^{SPACE}]))")
         self.fragments = re.compile(rf"(?s).{{{fragment},}}?(?:{certain_cuts(list(ranks))})|.+")
 
     def encode(self, text: str) -> np.ndarray:
@@ -83,8 +95,12 @@ class ForcedBoundaryEncoder:
         for i, part in enumerate(self.specials.split(text)):
             if i % 2:
                 ids.append(np.array([self.special[part]], np.uint32))
-            else:
-                ids += [self.model.encode_to_numpy(f, disallowed_special=()) for f in self.fragments.findall(part)]
+                continue
+            for j, piece in enumerate(self.long_spaces.split(part) if len(part) > self.long_space else [part]):
+                if j % 2:
+                    ids.append(self.spaces.encode_to_numpy(piece))
+                else:
+                    ids += [self.model.encode_to_numpy(f, disallowed_special=()) for f in self.fragments.findall(piece)]
         return np.concatenate(ids) if ids else np.empty(0, np.uint32)
 
     def decode(self, ids: np.ndarray) -> str:

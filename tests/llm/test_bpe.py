@@ -30,8 +30,9 @@ def test_equals_the_library(spark, library):
         assert found[i].decoded == library.decode(ids, skip_special_tokens=False)
 
 
-def test_random_texts(library):
-    encoder = ForcedBoundaryEncoder(open(PATH, encoding="utf-8").read(), fragment=1)
+@pytest.mark.parametrize("long_space", [2, 100_000])
+def test_random_texts(library, long_space):
+    encoder = ForcedBoundaryEncoder(open(PATH, encoding="utf-8").read(), fragment=1, long_space=long_space)
     rng = random.Random(2)
     letters = "  \n\t\r\x0b\x1c\x1f\x85\xa0 aabcdeSst'lv019.,!*éßж世\U0001f600́"
     for _ in range(4000):
@@ -39,6 +40,12 @@ def test_random_texts(library):
         assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_very_long_white_space(library):
+    encoder = ForcedBoundaryEncoder(open(PATH, encoding="utf-8").read())
+    for text in ("a" + " " * 2_000_000 + "word", "\n" * 2_000_000):
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_clashing_columns_repeated_rows_and_an_empty_table(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (None, "c")]).withColumn("ids", F.lit("own"))
     assert sorted((r.doc_id or 0, r.n_tokens) for r in encode_texts(docs, PATH).collect()) == [(0, 1), (1, 2), (1, 2)]
