@@ -7,7 +7,7 @@ one place per gram, where a suffix array brings equal strings together:
 suffixes smaller than their successor are sorted directly, all others are
 induced from them by a scan over the buckets of first bytes, and common
 prefixes of neighbours show which strings are equal and which document has
-each first.
+each first.  A block sends text that it repeats only once.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ LENGTH = 50
 #: Bytes of the grams that route shared strings.
 GRAM = 20
 
-REGIONS = "block int, bucket int, regions array<binary>, places binary, ids binary"
-FOUND = "block int, places binary, spans binary"
+REGIONS = "block int, bucket int, regions array<binary>, places binary, ids binary, spans binary, sources binary"
+FOUND = "block int, places binary, spans binary, sources binary"
 RESULT = "doc_id long, n_bytes long, removed array<struct<start:long,stop:long>>, kept binary"
 
 
@@ -181,21 +181,15 @@ def earliest_holders(regions: pa.Array, ids: np.ndarray, length: int) -> tuple[n
     return holders, firsts, strings
 
 
-def shared_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
-    """Each document without the byte strings that an earlier one holds too.
+def routed_regions(dealt: DataFrame, bits: int, length: int, gram: int) -> DataFrame:
+    """The text around shared grams, by the bucket that compares it.
 
-    A byte goes if it lies in a string of ``length`` bytes that also starts in
-    a document with a smaller ``doc_id``.  Strings never cross documents, may
-    overlap, and are judged on the input.
-
-    Returns one row per input row: ``doc_id``; ``n_bytes`` of the UTF-8 text;
-    ``removed``, the maximal runs of removed bytes, from 0, ``stop``
-    exclusive; ``kept``, the remaining bytes, which may split characters.
-    Null and empty texts have no bytes.  Rows that repeat a ``doc_id`` take
-    nothing from each other; a null id is larger than all others.  Other
-    columns are ignored; an empty table gives an empty result.
+    Each block sends a distinct region once, from its first place.  Its repeats
+    go to a bucket of the block's own, past the number of the others, which
+    hands them back: ``places``, ``spans`` (in starts of strings) and
+    ``sources``, one more than the place whose losses they share, or 0 if all
+    their strings go.
     """
-    dealt, bits = blocks.in_blocks(docs)
 
     def send(key: tuple, table: pa.Table) -> pa.Table:
         *_, marks, _ = _block(table, length, gram)
@@ -211,19 +205,55 @@ def shared_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
         own = np.flatnonzero(shared[which])
         order, begin = blocks.by_bucket(marks[own], bits)
         own, data = own[order], text.tobytes()
+        seen: dict[bytes, int] = {}
+        same = np.fromiter((seen.setdefault(data[a : b + length], i) for i, (a, b) in enumerate(zip(first[own], last[own], strict=True))), np.int64, len(own))
+        new = same == np.arange(len(own))
+        begin = np.concatenate([[0], np.cumsum(new)])[begin]
+        regions, sent = list(seen), own[new]
         full = np.flatnonzero(np.diff(begin))
-        parts = [own[begin[b] : begin[b + 1]] for b in full]
+        cut = lambda values: [values[begin[b] : begin[b + 1]] for b in full]
+        # A repeat goes whole if its document comes later than the region's
+        # first; in the same document it loses what the first place loses.
+        again = np.flatnonzero(~new)
+        again = again[np.argsort(own[again])]
+        copy, origin = own[again], own[same[again]]
+        source = np.where(keys[doc[copy]] > keys[doc[origin]], 0, first[origin] + 1)
+        block, none = key[0].as_py(), [None] * len(full)
         return pa.table(
             {
-                "block": pa.array([key[0].as_py()] * len(full), pa.int32()),
-                "bucket": pa.array(full, pa.int32()),
-                "regions": pa.array([[data[a : b + length] for a, b in zip(first[x], last[x], strict=True)] for x in parts], pa.list_(pa.binary())),
-                "places": pa.array([blocks.increasing(first[x].astype(np.uint64)) for x in parts], pa.binary()),
-                "ids": pa.array([blocks.increasing(keys[doc[x]]) for x in parts], pa.binary()),
+                "block": pa.array([block] * (len(full) + 1), pa.int32()),
+                "bucket": pa.array([*full.tolist(), 2**bits + block], pa.int32()),
+                "regions": pa.array([*cut(regions), []], pa.list_(pa.binary())),
+                "places": pa.array([blocks.increasing(x.astype(np.uint64)) for x in [*cut(first[sent]), first[copy]]], pa.binary()),
+                "ids": pa.array([*map(blocks.increasing, cut(keys[doc[sent]])), None], pa.binary()),
+                "spans": pa.array([*none, blocks.planes((last[copy] - first[copy] + 1).astype(np.uint64))], pa.binary()),
+                "sources": pa.array([*none, blocks.planes(source.astype(np.uint64))], pa.binary()),
             }
         )
 
-    def compare(table: pa.Table) -> pa.Table:
+    answers = dealt.groupBy("block").applyInArrow(send, blocks.POSTINGS).groupBy("bucket").applyInArrow(blocks.answer, blocks.ANSWERS)
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(route, REGIONS)
+
+
+def shared_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+    """Each document without the byte strings that an earlier one holds too.
+
+    A byte goes if it lies in a string of ``length`` bytes that also starts in
+    a document with a smaller ``doc_id``.  Strings never cross documents, may
+    overlap, and are judged on the input.
+
+    Returns one row per input row: ``doc_id``; ``n_bytes`` of the UTF-8 text;
+    ``removed``, the maximal runs of removed bytes, from 0, ``stop``
+    exclusive; ``kept``, the remaining bytes, which may split characters.
+    Null and empty texts have no bytes.  Rows that repeat a ``doc_id`` take
+    nothing from each other; a null id is larger than all others.  Other
+    columns are ignored; an empty table gives an empty result.
+    """
+    dealt, bits = blocks.in_blocks(docs)
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        if key[0].as_py() >= 2**bits:
+            return table.select(["block", "places", "spans", "sources"])
         places = [blocks.from_increasing(x) for x in table["places"].to_pylist()]
         ids = np.concatenate([blocks.from_increasing(x) for x in table["ids"].to_pylist()])
         regions = table["regions"].combine_chunks()
@@ -247,18 +277,26 @@ def shared_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
                 "block": table["block"],
                 "places": pa.array([blocks.increasing(x.astype(np.uint64)) for x in np.split(at, cut)], pa.binary()),
                 "spans": pa.array([blocks.planes(x.astype(np.uint64)) for x in np.split(stop - start, cut)], pa.binary()),
+                "sources": pa.nulls(len(places), pa.binary()),
             }
         )
 
     def cut(table: pa.Table, found: pa.Table) -> pa.Table:
         ids, _, texts = blocks.rows_of(table)
         ends = np.cumsum([len(t) for t in texts])
-        edges = np.zeros(ends[-1] + 1, np.int64)
-        for places, sizes in zip(found["places"].to_pylist(), found["spans"].to_pylist(), strict=True):
-            start, size = blocks.from_increasing(places).astype(np.int64), blocks.from_planes(sizes).astype(np.int64)
-            np.add.at(edges, start, 1)
-            np.add.at(edges, start + size + length - 1, -1)
-        gone = np.cumsum(edges)[:-1] > 0
+        starts, repeats = np.zeros(ends[-1], bool), []
+        for places, sizes, sources in zip(*(found[c].to_pylist() for c in ("places", "spans", "sources")), strict=True):
+            place, size = blocks.from_increasing(places).astype(np.int64), blocks.from_planes(sizes).astype(np.int64)
+            inner = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            at = np.repeat(place, size) + inner
+            if sources is None:
+                starts[at] = True
+            else:
+                source = np.repeat(blocks.from_planes(sources).astype(np.int64), size)
+                repeats.append((at, source == 0, np.maximum(source - 1, 0) + inner))
+        for at, whole, source in repeats:
+            starts[at] = whole | starts[source]
+        gone = blocks.covered(starts, length)
         kept, begin = [], 0
         for text, end in zip(texts, ends, strict=True):
             own = gone[begin:end]
@@ -273,7 +311,5 @@ def shared_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
             }
         )
 
-    answers = dealt.groupBy("block").applyInArrow(send, blocks.POSTINGS).groupBy("bucket").applyInArrow(blocks.answer, blocks.ANSWERS)
-    regions = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(route, REGIONS)
-    found = regions.groupBy("bucket").applyInArrow(compare, FOUND)
+    found = routed_regions(dealt, bits, length, gram).groupBy("bucket").applyInArrow(compare, FOUND)
     return dealt.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(cut, RESULT)

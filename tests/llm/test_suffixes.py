@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.llm import blocks
-from clickpulse.llm.suffixes import common_prefixes, shared_strings, suffix_array
+from clickpulse.llm.suffixes import common_prefixes, routed_regions, shared_strings, suffix_array
 from tests.llm.rows import by_id, documents
 
 
@@ -54,6 +54,15 @@ def test_short_strings_in_one_block(spark):
     check(spark, corpus(random.Random(8), 60), 12, 5)
 
 
+def test_a_block_sends_repeated_text_once(spark):
+    passage = "".join(random.Random(3).choices("abcdefghij ", k=200))
+    texts = [passage] * 300 + ["=" * 2000] * 3
+    dealt, bits = blocks.in_blocks(documents(spark, texts))
+    sent = [r for row in routed_regions(dealt, bits, 50, 20).collect() for r in row.regions]
+    assert 0 < len(sent) == len(set(sent)) < 200
+    check(spark, texts, 50, 20)
+
+
 def test_odd_rows(spark):
     run = "".join(map(chr, range(40, 120)))
     docs = documents(spark, [(None, run), (7, run), (7, run), (-9, "short")]).withColumn("block", F.lit("own")).withColumn("regions", F.lit(1))
