@@ -119,3 +119,13 @@ def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
 
     vectors = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
     return nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log-likelihood of each document; a fifth of the documents is held out."""
+    from clickpulse.llm.likelihood import score_texts
+
+    held_out = F.coalesce(bucket("doc_id", 5) == 1, F.lit(False))
+    docs = documents(spark, root)
+    scored = score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
