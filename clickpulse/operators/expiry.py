@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.timeparse import duration_micros, instant
+from clickpulse.operators import batches as B
 from clickpulse.operators.windows import error_rate, fold_type_counts
 
 
@@ -77,6 +78,17 @@ def live_throughput(type_deltas: DataFrame, as_of, ttl="1 hour") -> DataFrame:
     return fold_type_counts(window_expiry(type_deltas, as_of, ttl))
 
 
+def live_parts(basis: DataFrame, as_of, ttl="1 hour") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Error rates, distinct users and throughput of the live windows, from
+    ``window_basis`` rows."""
+    types = B.basis_type_deltas(basis)
+    return (
+        live_error_rate(B.window_error_deltas(types), as_of, ttl),
+        live_unique_users(B.basis_user_sketches(basis), as_of, ttl),
+        live_throughput(types, as_of, ttl),
+    )
+
+
 def live_error_total(live_errors: DataFrame) -> DataFrame:
     """One row: errors summed over the live windows (0 when none)."""
     return live_errors.agg(F.coalesce(F.sum("errors"), F.lit(0)).cast("long").alias("total_errors"))

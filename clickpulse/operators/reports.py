@@ -187,25 +187,24 @@ def _sorted_structs(df: DataFrame, order_col: str, fields: list[str], alias: str
 def summary_report(ev: DataFrame, as_of, ttl="1 hour") -> DataFrame:
     """The dashboard summary in one row (see ``summary_from``)."""
     from clickpulse.operators import batches as B
+    from clickpulse.operators import expiry as X
 
     singles = rollups.fused_rollup(ev, groupings=rollups.SINGLE_GROUPINGS)
-    basis = B.window_basis(ev)
-    return summary_from(singles, B.basis_type_deltas(basis), B.basis_user_sketches(basis), as_of, ttl)
+    return summary_from(singles, *X.live_parts(B.window_basis(ev), as_of, ttl))
 
 
-def summary_from(singles: DataFrame, type_deltas: DataFrame, user_sketches: DataFrame, as_of, ttl="1 hour") -> DataFrame:
+def summary_from(singles: DataFrame, live_err: DataFrame, live_users: DataFrame, live_tp: DataFrame) -> DataFrame:
     """The dashboard summary in one row: totals, breakdowns, top-5 lists,
     user stats and the live timelines, with zeros and empty collections on
     empty input.
 
     ``singles`` holds the four single-dimension breakdowns (a grouping-sets
-    rollup), ``type_deltas`` and ``user_sketches`` the per-batch window counts
-    and sketches of users, so a job or a stream can store them and build the
-    summary without the events.  The all-time parts come from one
+    rollup); the others are the live windows' error rates, distinct users and
+    throughput.  A job or a stream can store them and build the summary
+    without the events.  The all-time parts come from one
     aggregation and one top-k window over ``singles``; each part is a
     one-row aggregate, and they are combined without a join.
     """
-    from clickpulse.operators import batches as B
     from clickpulse.operators import expiry as X
 
     g = F.col("grouping")
@@ -252,9 +251,6 @@ def summary_from(singles: DataFrame, type_deltas: DataFrame, user_sketches: Data
 
     top_lists = tops.agg(top_list("page_url", "hits", "top_pages"), top_list("user_id", "total", "top_users"))
 
-    live_err = X.live_error_rate(B.window_error_deltas(type_deltas), as_of, ttl)
-    live_users = X.live_unique_users(user_sketches, as_of, ttl)
-    live_tp = X.live_throughput(type_deltas, as_of, ttl)
     parts = [
         totals,
         top_lists,

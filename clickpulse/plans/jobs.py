@@ -348,7 +348,7 @@ def summary_report(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
     A.fused_rollup(feed, groupings=A.SINGLE_GROUPINGS).write.parquet(singles_path)
     B.window_basis(_feed(spark, root, as_of)).write.parquet(basis_path)
     basis = spark.read.parquet(basis_path)
-    return R.summary_from(spark.read.parquet(singles_path), B.basis_type_deltas(basis), B.basis_user_sketches(basis), as_of, ttl)
+    return R.summary_from(spark.read.parquet(singles_path), *X.live_parts(basis, as_of, ttl))
 
 
 # --- archive ------------------------------------------------------------------

@@ -31,37 +31,33 @@ ARCHIVE_FILE_SCHEMA = T.StructType(
 )
 
 
-def archive_rows(ev: DataFrame) -> DataFrame:
-    """Events in archive layout: the eight fields, ``ts`` and ``date``."""
+def archive_rows(ev: DataFrame, *more: str) -> DataFrame:
+    """Events in archive layout: the eight fields, ``ts``, ``more`` and ``date``."""
     ts = F.col("ts") if "ts" in ev.columns else event_time("timestamp")
-    return ev.select(*EVENT_FIELDS, ts.alias("ts")).withColumn("date", utc_date("ts"))
+    return ev.select(*EVENT_FIELDS, ts.alias("ts"), *more).withColumn("date", utc_date("ts"))
 
 
-def write_archive(ev: DataFrame, path: str, batch_id: int | None = None) -> None:
+def write_archive(ev: DataFrame, path: str, part: str | None = None) -> None:
     """Append events to the archive at ``path``.
 
-    Without ``batch_id`` the rows are appended.  With one (the stream), the
-    batch writes its own ``batch_id`` sub-partitions with dynamic overwrite,
-    so replaying a batch replaces its files instead of adding a copy.
+    With ``part``, a column of ``ev``, the rows become that part of the
+    archive: its values get sub-partitions of their own, and writing a part
+    again replaces its files instead of adding a copy.
     """
-    rows = archive_rows(ev).withColumn(_EXACT_TYPE, F.col("event_type"))
-    if batch_id is None:
-        # Rebalanced by partition so each (type, date) gets few, full files;
-        # adaptive execution splits a type or day holding many rows.
-        rows.hint("rebalance", "event_type", "date").write.mode("append").partitionBy("event_type", "date").parquet(path)
-        return
-    (
-        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_type", "date", "batch_id")
-        .parquet(path)
-    )
-
-
-def _exact(files: DataFrame) -> DataFrame:
+    rows = archive_rows(ev, *([part] if part else [])).withColumn(_EXACT_TYPE, F.col("event_type"))
+    # Rebalanced by partition so each (type, date) gets few, full files;
+    # adaptive execution splits a type or day holding many rows.
+    writer = rows.hint("rebalance", "event_type", "date").write
+    if part is None:
+        writer.mode("append").partitionBy("event_type", "date").parquet(path)
+    else:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("event_type", "date", part).parquet(path)
+
+
+def _exact(files: DataFrame, *more: str) -> DataFrame:
     """Rows of archive files with the event type as it was sent."""
-    return files.select(*[F.col(_EXACT_TYPE).alias(c) if c == "event_type" else F.col(c) for c in EVENT_FIELDS], "ts", "date")
+    return files.select(*[F.col(_EXACT_TYPE).alias(c) if c == "event_type" else F.col(c) for c in EVENT_FIELDS], "ts", "date", *more)
 
 
 def read_archive(spark: SparkSession, path: str, event_types=None, dates=None) -> DataFrame:
@@ -80,12 +76,11 @@ def read_archive(spark: SparkSession, path: str, event_types=None, dates=None) -
     return _exact(df)
 
 
-def read_batches(spark: SparkSession, path: str, first: int, last: int | None = None) -> DataFrame:
-    """Events that the stream's batches ``first`` to ``last`` (or all later
-    ones) archived; none if it has not archived any."""
-    schema = T.StructType([*ARCHIVE_FILE_SCHEMA, T.StructField("batch_id", T.LongType())])
-    df = read_if_present(spark, path, schema).filter(F.col("batch_id") >= first)
-    return _exact(df if last is None else df.filter(F.col("batch_id") <= last))
+def read_parts(spark: SparkSession, path: str, part: str) -> DataFrame:
+    """Events of an archive written in parts, with their ``part``; none if
+    nothing was archived."""
+    schema = T.StructType([*ARCHIVE_FILE_SCHEMA, T.StructField(part, T.LongType())])
+    return _exact(read_if_present(spark, path, schema), part)
 
 
 def archive_daily_type_counts(archived: DataFrame) -> DataFrame:

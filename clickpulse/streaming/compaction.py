@@ -1,67 +1,73 @@
-"""Compaction of the counting stream's tables, to run between its runs.
+"""Compaction of the counting stream's tables.
 
-The counts, sketches and archive files of all finished batches are folded
-into a new version under ``compacted``; one commit row then makes readers take
-that version and only the batches after it.  Until then they see the tables as
-they were, so no reader meets a mix.  Record positions are left alone: a copy
-of a record from before the compaction still counts once.
-
-The folders of folded batches are not read any more.  They stay on disk, so
-that readers who began earlier can finish; delete them by the storage's own
-rules.
+The stream compacts them itself every so many batches, or ``compact`` is run
+between its runs.  All finished batches become one, in the tables of a new
+generation; one commit row then makes readers and later batches go on there
+(see ``generations``).  Until then they see the tables as they were, so nobody
+meets a mix.  A copy of a record from before the compaction still counts once.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.timeparse import duration_micros, instant
 from clickpulse.operators import batches as B
 from clickpulse.sources import archive as archive_io
 from clickpulse.sources import deltas as delta_io
-from clickpulse.streaming import views
+from clickpulse.streaming import generations, tables
 
+#: How rows of finished batches become one: their keys, and the column that is merged.
+FOLDS = {
+    "rollup_deltas": (B.DELTA_KEYS, F.sum, "n"),
+    "window_deltas": (("window_start", "event_type"), F.sum, "n"),
+    "window_sketches": (("window_start",), F.hll_union_agg, "users_sketch"),
+    "positions": (tables.POSITION_KEYS, F.bitmap_or_agg, "offsets"),
+}
 
-def settled(writes: DataFrame, since: Column) -> DataFrame:
-    """``writes`` with all those of a window moved to its last one, unless the
-    window was written to after ``since``.
+#: Tables of which only the newest finished batch is needed.
+LATEST = ("batches", "live", "snapshots")
 
-    An expired window's earlier writes can never show in a live report again,
-    so they need no times of their own; a live window's do.
-    """
-    last = writes.groupBy("window_start").agg(F.max("processed_at").alias("last"))
-    at = F.when(F.col("last") >= since, F.col("processed_at")).otherwise(F.col("last"))
-    return writes.join(last, "window_start").withColumn("processed_at", at).drop("last")
+
+def folded(rows: DataFrame, name: str, finished: int) -> DataFrame:
+    """``rows`` with those of the batches up to ``finished`` made one batch."""
+    batch, last = F.col("batch_id"), F.lit(finished).cast("long").alias("batch_id")
+    if name in LATEST:
+        return rows.filter(batch >= finished)
+    old, new = rows.filter(batch <= finished), rows.filter(batch > finished)
+    if name in FOLDS:
+        keys, merge, column = FOLDS[name]
+        old = old.groupBy(*keys).agg(merge(column).alias(column))
+    return old.withColumn("batch_id", last).unionByName(new)
 
 
-def compact(spark: SparkSession, root: str, ttl: str = "1 hour", as_of: datetime | str | None = None) -> int | None:
-    """Fold every batch but the newest, which a restarted stream may run again.
+def compact(spark: SparkSession, root: str, upto: int | None = None) -> int | None:
+    """Fold every batch up to ``upto``, or all but the newest, which a
+    restarted stream may run again.
 
-    ``ttl`` is that of the live-window reports and ``as_of`` the present.
     Returns the last batch folded, or None if there was nothing new to fold.
     """
-    root = root.rstrip("/")
-    started = delta_io.read_if_present(spark, f"{root}/batches", "batch_id long").distinct().orderBy(F.desc("batch_id")).take(2)
-    if len(started) < 2 or started[1][0] <= views.compacted(spark, root)[1]:
+    root, now = root.rstrip("/"), generations.current(spark, root)
+    started = now.read(spark, "batches", tables.BATCHES).select("batch_id").orderBy(F.desc("batch_id"))
+    found = started.filter(F.col("batch_id") <= upto).take(1) if upto is not None else started.take(2)[1:]
+    if not found or found[0][0] <= now.finished:
         return None
-    finished = started[1][0]
-    since = F.timestamp_micros(F.unix_micros(instant(as_of or datetime.now(timezone.utc))) - duration_micros(ttl))
-    folder = f"{root}/compacted/{uuid.uuid4().hex[:12]}"
-
-    def fold(table: DataFrame, keys: list[str], total: Column) -> DataFrame:
-        folded = table.filter(F.col("batch_id") <= finished).groupBy(*keys).agg(total)
-        return folded.withColumn("batch_id", F.lit(finished).cast("long"))
-
-    window = ["processed_at", "window_start"]
-    fold(views.rollup_deltas(spark, root), list(B.DELTA_KEYS), F.sum("n").alias("n")).write.parquet(f"{folder}/rollup_deltas")
-    counts = settled(views.window_deltas(spark, root), since)
-    fold(counts, [*window, "event_type"], F.sum("n").alias("n")).write.parquet(f"{folder}/window_deltas")
-    sketches = settled(views.window_sketches(spark, root), since)
-    fold(sketches, window, F.hll_union_agg("users_sketch").alias("users_sketch")).write.parquet(f"{folder}/window_sketches")
-    archive_io.write_archive(views.archive(spark, root, upto=finished), f"{folder}/archive")
-    spark.createDataFrame([(folder, finished)], views.COMPACTED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/compactions")
+    finished, number = found[0][0], now.number + 1
+    later = generations.Generation(number, f"{root}/generations/{number}-{uuid.uuid4().hex[:12]}", finished)
+    for name, schema in tables.KEPT.items():
+        rows = folded(now.read(spark, name, schema), name, finished)
+        if name == "positions":
+            # Ranges lie together, so that batches read only those they touch.
+            rows = rows.repartitionByRange("offset_range").sortWithinPartitions("offset_range")
+        delta_io.write_batches(rows, f"{later.folder}/{name}", cluster=name != "positions")
+    # Snapshots and archived events of finished batches are written once more and stay.
+    old = now.read(spark, "snapshots", tables.SNAPSHOTS).filter(F.col("batch_id") <= finished)
+    delta_io.write_batches(old.withColumn("generation", F.lit(number)), f"{root}/snapshots", "generation", cluster=True)
+    archived = archive_io.read_parts(spark, f"{now.folder}/archive", "batch_id")
+    done = archived.filter(F.col("batch_id") <= finished).withColumn("generation", F.lit(number))
+    archive_io.write_archive(done, f"{root}/archive", "generation")
+    archive_io.write_archive(archived.filter(F.col("batch_id") > finished), f"{later.folder}/archive", "batch_id")
+    generations.commit(spark, root, later)
     return finished

@@ -13,7 +13,8 @@ and per micro-batch:
 5. writes the batch's count deltas of the ten breakdowns
    (``rollup_deltas``), its per-window, per-type counts (``window_deltas``)
    and per-window distinct-user sketches (``window_sketches``);
-6. optionally writes one metric snapshot (``snapshots``), keeping the
+6. brings the counters that have not expired up to date (``live``);
+7. optionally writes one metric snapshot (``snapshots``), keeping the
    users seen so far in ``seen_users``.
 
 Every table is partitioned by ``batch_id`` and written with dynamic
@@ -26,9 +27,12 @@ late records of any age update their window, and no watermark drops them.
 Archive and snapshot failures are logged and do not stop the stream.
 
 A record position counts once, however late or far apart its copies arrive:
-the positions of every batch are kept in ``positions``, by range of offsets,
-and a batch is checked against the earlier ones in the ranges it touches.
-No record is dropped for its age.
+the offsets of every batch are kept in ``positions``, one bit each, and a
+batch is checked against the earlier ones in the ranges it touches.  No
+record is dropped for its age.
+
+Every ``compact_every`` batches the tables are compacted, so a batch lists and
+reads as much in an old stream as in a new one.
 """
 
 from __future__ import annotations
@@ -37,7 +41,7 @@ import logging
 from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,64 +52,74 @@ from clickpulse.operators.decode import POSITION, checked_records
 from clickpulse.operators.windows import users_sketch, windowed
 from clickpulse.sources import archive as archive_io
 from clickpulse.sources import deltas as delta_io
+from clickpulse.streaming import generations, tables, views
+from clickpulse.streaming.compaction import compact
+from clickpulse.streaming.generations import Generation
 
 log = logging.getLogger(__name__)
 
-# Tables the stream writes under its root; each batch writes its own batch_id
-# partitions (the archive nests them under type and date).
-TABLES = (
-    "batches",
-    "events",
-    "rejects",
-    "archive",
-    "rollup_deltas",
-    "window_deltas",
-    "window_sketches",
-    "snapshots",
-    "seen_users",
-    "positions",
-)
+#: Offsets whose maps lie together.
+OFFSET_RANGE = 2**25
+
+
+def span() -> Column:
+    """The part of the offsets that one map holds."""
+    return F.bitmap_bucket_number("record_offset").alias("span")
+
 
-BATCH_SCHEMA = "processed_at timestamp, batch_id long"
-POSITIONS_SCHEMA = "topic string, topic_partition int, record_offset long, offset_range long, batch_id long"
+def offset_range() -> Column:
+    return F.floor(F.col("record_offset") / OFFSET_RANGE).alias("offset_range")
 
-#: Handled positions are stored by ranges of a million offsets.
-OFFSET_RANGE = "floor(record_offset / 1000000) as offset_range"
+
+def in_map(offsets: str) -> Column:
+    """Whether ``record_offset`` is set in its span's map of ``offsets``."""
+    bit = F.bitmap_bit_position("record_offset")
+    byte = F.conv(F.hex(F.substring(offsets, F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
 
 
 class CountingStream:
     """Per-batch processing of the counting stream, writing under ``root``."""
 
-    def __init__(self, root: str, archive: bool = False, snapshots: bool = False, ttl: str = "1 hour", clock=None):
+    def __init__(
+        self, root: str, archive: bool = False, snapshots: bool = False, ttl: str = "1 hour", clock=None, compact_every: int | None = 100
+    ):
         self.root = root.rstrip("/")
         self.archive = archive
         self.snapshots = snapshots
         self.ttl = ttl
         self.clock = clock or (lambda: datetime.now(timezone.utc))
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def _processed_at(self, spark: SparkSession, batch_id: int) -> datetime:
-        """Processing time of ``batch_id``: recorded on its first run, reused
-        on a replay so its window writes land at the same moment."""
-        batches = delta_io.read_if_present(spark, self.path("batches"), BATCH_SCHEMA)
-        seen = batches.filter(F.col("batch_id") == batch_id).select(F.unix_micros("processed_at")).first()
-        if seen:
-            return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=seen[0])
-        now = self.clock()
-        row = spark.createDataFrame([(batch_id, now)], "batch_id long, processed_at timestamp")
-        delta_io.write_batches(row, self.path("batches"))
-        return now
+        self.compact_every = compact_every
+
+    def _begin(self, spark: SparkSession, batch_id: int) -> tuple[Generation, datetime]:
+        """The generation to write to and the processing time of ``batch_id``:
+        recorded on its first run, reused on a replay so its window writes
+        land at the same moment."""
+        now = generations.current(spark, self.root)
+        own = F.col("batch_id") == batch_id
+        batches = now.read(spark, "batches", tables.BATCHES)
+        earlier, at = batches.agg(F.count_if(~own), F.max(F.when(own, F.unix_micros("processed_at")))).first()
+        if self.compact_every and earlier > self.compact_every:
+            compact(spark, self.root, batch_id - 1)
+            now = generations.current(spark, self.root)
+        if at is not None:
+            return now, datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=at)
+        processed_at = self.clock()
+        row = spark.createDataFrame([(processed_at, batch_id)], tables.BATCHES)
+        delta_io.write_batches(row, f"{now.folder}/batches")
+        return now, processed_at
 
     def _first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The records of ``batch`` whose position no earlier batch handled."""
-        records = batch.dropDuplicates(list(POSITION))
-        handled = delta_io.read_if_present(batch.sparkSession, self.path("positions"), POSITIONS_SCHEMA)
+        spark = batch.sparkSession
+        records = batch.dropDuplicates(list(POSITION)).withColumn("span", span())
+        handled = generations.current(spark, self.root).read(spark, "positions", tables.POSITIONS)
         # A topic partition's part of a batch touches one or two ranges.
-        ranges = [r[0] for r in batch.selectExpr(OFFSET_RANGE).distinct().collect()]
+        ranges = [r[0] for r in batch.select(offset_range()).distinct().collect()]
         earlier = handled.filter((F.col("batch_id") < batch_id) & F.col("offset_range").isin(ranges))
-        return records.join(earlier.select(*POSITION), list(POSITION), "left_anti")
+        maps = earlier.groupBy("topic", "topic_partition", "span").agg(F.bitmap_or_agg("offsets").alias("offsets"))
+        joined = records.join(maps, ["topic", "topic_partition", "span"], "left")
+        return joined.filter(F.col("offsets").isNull() | ~in_map("offsets")).select(*batch.columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -114,50 +128,39 @@ class CountingStream:
         if checked.isEmpty():
             checked.unpersist()
             return
-        processed_at = self._processed_at(spark, batch_id)
-        at = F.lit(processed_at.strftime("%Y-%m-%dT%H:%M:%S.%fZ")).cast("timestamp")
+        now, processed_at = self._begin(spark, batch_id)
         bid = F.lit(batch_id).cast("long")
+
+        def write(rows: DataFrame, table: str) -> None:
+            delta_io.write_batches(rows.withColumn("batch_id", bid), f"{now.folder}/{table}")
+
         try:
-            handled = checked.select(*POSITION, F.expr(OFFSET_RANGE), bid.alias("batch_id"))
-            delta_io.write_batches(handled, self.path("positions"), ["offset_range", "batch_id"])
+            offsets = F.bitmap_construct_agg(F.bitmap_bit_position("record_offset")).alias("offsets")
+            write(checked.groupBy("topic", "topic_partition", offset_range(), span()).agg(offsets), "positions")
             rejects = checked.filter(~F.col("is_valid")).select(*POSITION, "received_at", "value", "reason")
-            delta_io.write_batches(rejects.withColumn("batch_id", bid), self.path("rejects"))
+            delta_io.write_batches(rejects.withColumn("batch_id", bid), f"{self.root}/rejects")
             events = checked.filter("is_valid").select(
                 *POSITION, "received_at", *EVENT_FIELDS, event_time("timestamp").alias("ts")
             )
-            delta_io.write_batches(events.withColumn("batch_id", bid), self.path("events"))
+            delta_io.write_batches(events.withColumn("batch_id", bid), f"{self.root}/events")
             if self.archive:
                 try:
-                    archive_io.write_archive(events, self.path("archive"), batch_id)
+                    archive_io.write_archive(events.withColumn("batch_id", bid), f"{now.folder}/archive", "batch_id")
                 except Exception:
                     log.exception("archive write failed for batch %s", batch_id)
-            rollup = rollups.fused_rollup(events.withColumn("batch_id", bid), extra_keys=["batch_id"])
-            delta_io.write_batches(rollup, self.path("rollup_deltas"))
+            write(rollups.fused_rollup(events), "rollup_deltas")
             win = windowed(events)
-            types = win.groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("n"))
-            delta_io.write_batches(
-                types.select(bid.alias("batch_id"), at.alias("processed_at"), "window_start", "event_type", "n"),
-                self.path("window_deltas"),
-            )
-            sketches = win.groupBy("window_start").agg(users_sketch("user_id").alias("users_sketch"))
-            delta_io.write_batches(
-                sketches.select(bid.alias("batch_id"), at.alias("processed_at"), "window_start", "users_sketch"),
-                self.path("window_sketches"),
-            )
+            write(win.groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("n")), "window_deltas")
+            write(win.groupBy("window_start").agg(users_sketch("user_id").alias("users_sketch")), "window_sketches")
+            write(views.live_after(spark, now, batch_id, processed_at, self.ttl), "live")
             if self.snapshots:
                 try:
-                    self._snapshot(spark, batch_id, processed_at)
+                    write(views.snapshot_at(spark, now, batch_id, processed_at), "snapshots")
                 except Exception:
                     log.exception("snapshot write failed for batch %s", batch_id)
         finally:
             checked.unpersist()
 
-    def _snapshot(self, spark: SparkSession, batch_id: int, processed_at: datetime) -> None:
-        from clickpulse.streaming import views
-
-        snap = views.snapshot_at(spark, self.root, batch_id, processed_at, self.ttl)
-        delta_io.write_batches(snap, self.path("snapshots"))
-
 
 def start_counting_stream(
     records: DataFrame,
@@ -169,13 +172,14 @@ def start_counting_stream(
     available_now: bool = False,
     processing_time: str | None = None,
     clock=None,
+    compact_every: int | None = 100,
 ) -> StreamingQuery:
     """Start the counting stream over streaming ``records``.
 
     The output tables live under ``root`` and belong to one checkpoint
     (``root/_checkpoint`` by default): batch ids restart with a new one.
     """
-    sink = CountingStream(root, archive=archive, snapshots=snapshots, ttl=ttl, clock=clock)
+    sink = CountingStream(root, archive=archive, snapshots=snapshots, ttl=ttl, clock=clock, compact_every=compact_every)
     writer = (
         records.writeStream.foreachBatch(sink.process)
         .option("checkpointLocation", checkpoint or f"{root.rstrip('/')}/_checkpoint")

@@ -7,12 +7,15 @@ change nothing.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import json
+from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from clickpulse.functions.timeparse import duration_micros, instant
 from clickpulse.operators import batches as B
 from clickpulse.operators import expiry as X
 from clickpulse.operators import reports as R
@@ -20,84 +23,24 @@ from clickpulse.operators import snapshots as S
 from clickpulse.operators.windows import error_rate
 from clickpulse.sources import archive as archive_io
 from clickpulse.sources import deltas as delta_io
-
-ROLLUP_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType())]
-    + [T.StructField(c, T.StringType()) for c in B.DELTA_KEYS]
-    + [T.StructField("n", T.LongType())]
-)
-WINDOW_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("processed_at", T.TimestampType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("event_type", T.StringType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
-SKETCH_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("processed_at", T.TimestampType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("users_sketch", T.BinaryType()),
-    ]
-)
-SNAPSHOT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("snapshot_ts", T.TimestampType()),
-        T.StructField("total_events", T.LongType()),
-        T.StructField("total_unique_users", T.LongType()),
-        T.StructField("total_errors", T.LongType()),
-        T.StructField("error_rate", T.DoubleType()),
-        T.StructField("event_breakdown", T.MapType(T.StringType(), T.LongType())),
-        T.StructField("device_counts", T.MapType(T.StringType(), T.LongType())),
-        T.StructField("expires_at", T.TimestampType()),
-    ]
-)
-SEEN_USERS_SCHEMA = T.StructType(
-    [T.StructField("user_id", T.StringType()), T.StructField("batch_id", T.LongType())]
-)
-POSITION_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("topic_partition", T.IntegerType()),
-        T.StructField("record_offset", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-COMPACTED_SCHEMA = "folder string, batch_id long"
+from clickpulse.streaming import generations, tables
+from clickpulse.streaming.generations import Generation
 
 
-def _read(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{table}").select(*schema.fieldNames())
-
-
-def compacted(spark: SparkSession, root: str) -> tuple[str | None, int]:
-    """Folder of the newest compaction and the last batch folded into it."""
-    commits = delta_io.read_if_present(spark, f"{root.rstrip('/')}/compactions", COMPACTED_SCHEMA)
-    folder, folded = commits.agg(F.max_by("folder", "batch_id"), F.max("batch_id")).first()
-    return folder, -1 if folded is None else folded
-
-
-def _read_folded(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    """``table`` with its compacted part in place of the batches folded there."""
-    folder, folded = compacted(spark, root)
-    rows = _read(spark, root, table, schema)
-    return rows if folder is None else rows.filter(F.col("batch_id") > folded).union(_read(spark, folder, table, schema))
+def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return generations.current(spark, root).read(spark, table, tables.KEPT[table])
 
 
 def rollup_deltas(spark, root) -> DataFrame:
-    return _read_folded(spark, root, "rollup_deltas", ROLLUP_SCHEMA)
+    return _read(spark, root, "rollup_deltas")
 
 
 def window_deltas(spark, root) -> DataFrame:
-    return _read_folded(spark, root, "window_deltas", WINDOW_SCHEMA)
+    return _read(spark, root, "window_deltas")
 
 
 def window_sketches(spark, root) -> DataFrame:
-    return _read_folded(spark, root, "window_sketches", SKETCH_SCHEMA)
+    return _read(spark, root, "window_sketches")
 
 
 def rollup(spark, root) -> DataFrame:
@@ -115,8 +58,8 @@ def window_counts(spark, root) -> DataFrame:
 
 
 def error_rates(spark, root) -> DataFrame:
-    d = B.window_error_deltas(window_deltas(spark, root))
-    agg = d.groupBy("window_start").agg(F.sum("total").cast("long").alias("total"), F.sum("errors").cast("long").alias("errors"))
+    errors = F.sum(F.when(F.col("event_type") == "error", F.col("n")).otherwise(0))
+    agg = window_deltas(spark, root).groupBy("window_start").agg(F.sum("n").cast("long").alias("total"), errors.cast("long").alias("errors"))
     return agg.withColumn("rate", error_rate("errors", "total"))
 
 
@@ -126,17 +69,73 @@ def unique_users(spark, root) -> DataFrame:
     )
 
 
+def _since(at, ttl: str) -> Column:
+    return F.timestamp_micros(F.unix_micros(instant(at)) - duration_micros(ttl))
+
+
+def live_after(spark: SparkSession, now: Generation, batch_id: int, processed_at: datetime, ttl: str) -> DataFrame:
+    """The window counters that are live after ``batch_id``: those that were
+    live before it, with what the batch adds to them, and those it starts."""
+    read = lambda table: now.read(spark, table, tables.KEPT[table])
+    own, earlier = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
+    before = read("batches").filter(earlier).agg(F.max("batch_id")).first()[0]
+    live = read("live").filter((F.col("batch_id") == (-1 if before is None else before)) & (F.col("last_write") >= _since(processed_at, ttl)))
+    at, none = instant(processed_at).alias("last_write"), F.lit(None)
+    sketch = none.cast("binary").alias("users_sketch")
+    types = read("window_deltas").filter(own)
+    errors = F.when(F.col("event_type") == "error", F.col("n")).otherwise(0).alias("errors")
+    window = none.cast("string").alias("event_type")
+    writes = [
+        live.select("window_start", "event_type", "n", "errors", "users_sketch", "last_write"),
+        types.select("window_start", "event_type", "n", errors, sketch, at),
+        types.select("window_start", window, "n", errors, sketch, at),
+        read("window_sketches").filter(own).select("window_start", window, F.lit(0).alias("n"), F.lit(0).alias("errors"), "users_sketch", at),
+    ]
+    return reduce(DataFrame.union, writes).groupBy("window_start", "event_type").agg(
+        F.sum("n").alias("n"),
+        F.sum("errors").alias("errors"),
+        F.hll_union_agg("users_sketch").alias("users_sketch"),
+        F.max("last_write").alias("last_write"),
+    )
+
+
+def live_counters(spark, root, as_of, ttl="1 hour") -> DataFrame:
+    """Counters visible at ``as_of``, from what the last batch before it left.
+
+    ``ttl`` is the stream's; ``as_of`` may go back to the last compaction."""
+    batches = _read(spark, root, "batches").filter(F.col("processed_at") <= instant(as_of))
+    last = batches.agg(F.max("batch_id")).first()[0]
+    return _read(spark, root, "live").filter((F.col("batch_id") == (-1 if last is None else last)) & (F.col("last_write") >= _since(as_of, ttl)))
+
+
+def live_types(counters: DataFrame) -> DataFrame:
+    """Visible counters per window and type: ``event_type, window_start, n``."""
+    return counters.filter(F.col("event_type").isNotNull()).select("event_type", "window_start", "n")
+
+
+def live_errors(counters: DataFrame) -> DataFrame:
+    """Visible windows: ``window_start, total, errors, rate``."""
+    windows = counters.filter(F.col("event_type").isNull())
+    return windows.select("window_start", F.col("n").alias("total"), "errors", error_rate("errors", "n").alias("rate"))
+
+
+def live_users(counters: DataFrame) -> DataFrame:
+    """Visible windows: ``window_start, unique_users``."""
+    windows = counters.filter(F.col("event_type").isNull())
+    return windows.select("window_start", F.hll_sketch_estimate("users_sketch").alias("unique_users"))
+
+
 def live_windows(spark, root, as_of, ttl="1 hour") -> DataFrame:
     """The live-window report a dashboard polls: per live window, its
     counts since it last expired, error rate and distinct users."""
-    errors = X.live_error_rate(B.window_error_deltas(window_deltas(spark, root)), as_of, ttl)
-    users = X.live_unique_users(window_sketches(spark, root), as_of, ttl)
-    return errors.join(users, "window_start", "left")
+    counters = live_counters(spark, root, as_of, ttl)
+    return live_errors(counters).join(live_users(counters), "window_start", "left")
 
 
 def summary(spark, root, as_of, ttl="1 hour") -> DataFrame:
     """The dashboard summary from the stored counters; no event is read."""
-    return R.summary_from(rollup(spark, root), window_deltas(spark, root), window_sketches(spark, root), as_of, ttl)
+    counters = live_counters(spark, root, as_of, ttl)
+    return R.summary_from(rollup(spark, root), live_errors(counters), live_users(counters), X.fold_type_counts(live_types(counters)))
 
 
 def profiles(spark, root, limit: int = 20) -> DataFrame:
@@ -144,48 +143,36 @@ def profiles(spark, root, limit: int = 20) -> DataFrame:
     return R.entity_profiles(rollup(spark, root), limit)
 
 
-def archive(spark, root, upto: int | None = None) -> DataFrame:
-    """The archived events, or those of batches up to ``upto``, which no
-    compaction has passed yet."""
-    folder, folded = compacted(spark, root)
-    rows = archive_io.read_batches(spark, f"{root.rstrip('/')}/archive", folded + 1, upto)
-    return rows if folder is None else rows.union(archive_io.read_archive(spark, f"{folder}/archive"))
+def archive(spark, root) -> DataFrame:
+    """The archived events."""
+    now = generations.current(spark, root)
+    finished = archive_io.read_parts(spark, f"{root.rstrip('/')}/archive", "generation")
+    finished = finished.filter(F.col("generation") <= now.number).drop("generation")
+    return finished.union(archive_io.read_parts(spark, f"{now.folder}/archive", "batch_id").drop("batch_id"))
+
+
+def snapshots(spark, root) -> DataFrame:
+    """All snapshots written, one or more per batch."""
+    now, schema = generations.current(spark, root), f"{tables.SNAPSHOTS}, generation int"
+    finished = delta_io.read_if_present(spark, f"{root.rstrip('/')}/snapshots", schema).filter(F.col("generation") <= now.number)
+    return finished.drop("generation").union(now.read(spark, "snapshots", tables.SNAPSHOTS))
 
 
 def snapshot_store(spark, root) -> DataFrame:
     """Snapshots as stored: per second, the write of the highest batch."""
-    snaps = _read(spark, root, "snapshots", SNAPSHOT_SCHEMA)
-    latest = snaps.groupBy("snapshot_ts").agg(
-        F.max_by(F.struct(*[c for c in SNAPSHOT_SCHEMA.fieldNames() if c != "snapshot_ts"]), "batch_id").alias("s")
-    )
-    return latest.select("snapshot_ts", "s.*").select(*SNAPSHOT_SCHEMA.fieldNames())
+    written = snapshots(spark, root)
+    latest = written.groupBy("snapshot_ts").agg(F.max_by(F.struct(*written.columns), "batch_id").alias("s"))
+    return latest.select("s.*")
 
 
 def positions(spark, root) -> DataFrame:
     """Every handled record position with ``accepted``."""
-    ok = _read(spark, root, "events", POSITION_SCHEMA).select(
-        "topic", "topic_partition", "record_offset", F.lit(True).alias("accepted")
-    )
-    bad = _read(spark, root, "rejects", POSITION_SCHEMA).select(
-        "topic", "topic_partition", "record_offset", F.lit(False).alias("accepted")
-    )
-    return ok.unionByName(bad)
 
+    def handled(table: str, accepted: bool) -> DataFrame:
+        rows = delta_io.read_if_present(spark, f"{root.rstrip('/')}/{table}", tables.HANDLED)
+        return rows.select("topic", "topic_partition", "record_offset", F.lit(accepted).alias("accepted"))
 
-def _snapshot_frame(batch_id, second, retention_days, snap: DataFrame) -> DataFrame:
-    sts = F.lit(second.strftime("%Y-%m-%dT%H:%M:%SZ")).cast("timestamp")
-    exp = F.lit((second + timedelta(days=retention_days)).strftime("%Y-%m-%dT%H:%M:%SZ")).cast("timestamp")
-    return snap.select(
-        F.lit(batch_id).cast("long").alias("batch_id"),
-        sts.alias("snapshot_ts"),
-        F.coalesce("total_events", F.lit(0)).cast("long").alias("total_events"),
-        F.coalesce("total_unique_users", F.lit(0)).cast("long").alias("total_unique_users"),
-        "total_errors",
-        "error_rate",
-        "event_breakdown",
-        "device_counts",
-        exp.alias("expires_at"),
-    )
+    return handled("events", True).union(handled("rejects", False))
 
 
 def _count_map(deltas: DataFrame, dim: str, alias: str) -> DataFrame:
@@ -193,31 +180,11 @@ def _count_map(deltas: DataFrame, dim: str, alias: str) -> DataFrame:
     return per.agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(dim, "n")))).alias(alias))
 
 
-def _live_parts(spark, root, batch_id, processed_at, ttl) -> list[DataFrame]:
-    at = processed_at.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-    live = X.live_error_rate(
-        B.window_error_deltas(window_deltas(spark, root).filter(F.col("batch_id") <= batch_id)), at, ttl
-    )
-    return [
-        X.live_error_total(live),
-        live.agg(F.coalesce(F.max_by("rate", "window_start"), F.lit(0.0)).alias("error_rate")),
-    ]
-
-
-def _write_seen_users(users: DataFrame, root: str, batch_id: int) -> None:
-    """Record the users first seen up to ``batch_id`` (replacing that batch's
-    entry on a replay); each user is stored once, in its first batch."""
-    rows = users.select("user_id", F.lit(batch_id).cast("long").alias("batch_id"))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-        f"{root.rstrip('/')}/seen_users"
-    )
+def _merge_maps(a: Column, b: str) -> Column:
+    return F.map_zip_with(a, F.col(b), lambda k, x, y: F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0)))
 
 
-def _merge_maps(a: str, b: str):
-    return F.map_zip_with(F.col(a), F.col(b), lambda k, x, y: F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0)))
-
-
-def snapshot_at(spark, root, batch_id: int, processed_at: datetime, ttl="1 hour", retention_days: int = 7) -> DataFrame:
+def snapshot_at(spark, now: Generation, batch_id: int, processed_at: datetime, retention_days: int = 7) -> DataFrame:
     """The metric snapshot after ``batch_id``: running totals over all
     batches up to it and the live error figures at its processing time,
     keyed by the processing time cut to the second.
@@ -228,58 +195,44 @@ def snapshot_at(spark, root, batch_id: int, processed_at: datetime, ttl="1 hour"
     holds every earlier user once.  Otherwise the totals are summed from all
     deltas and ``seen_users`` is started.
     """
-    second = processed_at.replace(microsecond=0)
-    deltas = rollup_deltas(spark, root)
-    earlier = delta_io.read_if_present(spark, f"{root.rstrip('/')}/snapshots", SNAPSHOT_SCHEMA)
-    # A snapshot from before the last folded batch cannot be added to.
-    _, folded = compacted(spark, root)
-    prev_rows = earlier.filter(F.col("batch_id").between(folded, batch_id - 1)).orderBy(F.desc("batch_id")).limit(1).collect()
-    if not prev_rows:
-        upto = deltas.filter(F.col("batch_id") <= batch_id)
-        users = upto.filter(F.col("grouping") == "user_id").select("user_id").distinct()
-        _write_seen_users(users, root, batch_id)
-        parts = [
-            upto.filter(F.col("grouping") == "event_type").agg(F.sum("n").cast("long").alias("total_events")),
-            _count_map(upto, "event_type", "event_breakdown"),
-            _count_map(upto, "device", "device_counts"),
-            users.agg(F.count(F.lit(1)).alias("total_unique_users")),
-        ] + _live_parts(spark, root, batch_id, processed_at, ttl)
-        return _snapshot_frame(batch_id, second, retention_days, X.combine_rows(parts))
-
-    prev = prev_rows[0]
-    new = deltas.filter((F.col("batch_id") > prev["batch_id"]) & (F.col("batch_id") <= batch_id))
-    # The users of the new batches are used three times below; they are few
-    # (bounded by the trigger's batch size), so they are kept in memory.
-    batch_users = new.filter(F.col("grouping") == "user_id").select("user_id").distinct().persist()
+    batch = F.col("batch_id")
+    upto = now.read(spark, "rollup_deltas", tables.ROLLUP_DELTAS).filter(batch <= batch_id)
+    earlier = now.read(spark, "snapshots", tables.SNAPSHOTS).filter(batch.between(now.finished, batch_id - 1))
+    previous = earlier.orderBy(F.desc("batch_id")).limit(1).collect()
+    since = previous[0]["batch_id"] if previous else -1
+    new = upto.filter(batch > since)
+    # The users of the new batches are used twice; they are few unless this is
+    # the first snapshot, and spill to disk then.
+    users = new.filter(F.col("grouping") == "user_id").select("user_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        earlier_users = _read(spark, root, "seen_users", SEEN_USERS_SCHEMA).filter(
-            F.col("batch_id") <= prev["batch_id"]
-        )
-        returning = earlier_users.select("user_id").join(batch_users, "user_id", "left_semi")
-        first_time = batch_users.join(returning, "user_id", "left_anti")
-        _write_seen_users(first_time, root, batch_id)
-        n_new_users = _read(spark, root, "seen_users", SEEN_USERS_SCHEMA).filter(F.col("batch_id") == batch_id).count()
+        seen = now.read(spark, "seen_users", tables.SEEN_USERS).filter(batch <= since).select("user_id")
+        first_time = users.join(seen.join(users, "user_id", "left_semi"), "user_id", "left_anti")
+        rows = first_time.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        delta_io.write_batches(rows, f"{now.folder}/seen_users")
+        n_new_users = now.read(spark, "seen_users", tables.SEEN_USERS).filter(batch == batch_id).count()
     finally:
-        batch_users.unpersist()
-    prev_frame = spark.createDataFrame(
-        [(prev["event_breakdown"], prev["device_counts"])],
-        "prev_types map<string,bigint>, prev_devices map<string,bigint>",
-    )
+        users.unpersist()
+    windows = live_errors(now.read(spark, "live", tables.LIVE).filter(batch == batch_id))
     parts = [
-        prev_frame,
-        new.filter(F.col("grouping") == "event_type").agg(F.sum("n").cast("long").alias("_events")),
-        _count_map(new, "event_type", "_types"),
-        _count_map(new, "device", "_devices"),
-    ] + _live_parts(spark, root, batch_id, processed_at, ttl)
-    snap = X.combine_rows(parts).select(
-        (F.lit(prev["total_events"]) + F.coalesce("_events", F.lit(0))).alias("total_events"),
-        F.lit(prev["total_unique_users"] + n_new_users).alias("total_unique_users"),
+        new.filter(F.col("grouping") == "event_type").agg(F.sum("n").cast("long").alias("events")),
+        _count_map(new, "event_type", "types"),
+        _count_map(new, "device", "devices"),
+        X.live_error_total(windows),
+        windows.agg(F.coalesce(F.max_by("rate", "window_start"), F.lit(0.0)).alias("error_rate")),
+    ]
+    was = previous[0] if previous else {"total_events": 0, "total_unique_users": 0, "event_breakdown": {}, "device_counts": {}}
+    counts = lambda name: F.from_json(F.lit(json.dumps(was[name])), "map<string,bigint>")
+    second = instant(processed_at.replace(microsecond=0))
+    return X.combine_rows(parts).select(
+        second.alias("snapshot_ts"),
+        (F.lit(was["total_events"]) + F.coalesce("events", F.lit(0))).cast("long").alias("total_events"),
+        F.lit(was["total_unique_users"] + n_new_users).cast("long").alias("total_unique_users"),
         "total_errors",
         "error_rate",
-        _merge_maps("prev_types", "_types").alias("event_breakdown"),
-        _merge_maps("prev_devices", "_devices").alias("device_counts"),
+        _merge_maps(counts("event_breakdown"), "types").alias("event_breakdown"),
+        _merge_maps(counts("device_counts"), "devices").alias("device_counts"),
+        (second + F.make_dt_interval(F.lit(retention_days))).alias("expires_at"),
     )
-    return _snapshot_frame(batch_id, second, retention_days, snap)
 
 
 def latest_snapshot(spark, root) -> DataFrame:

@@ -125,7 +125,7 @@ def test_a_replayed_batch_keeps_its_processing_time(spark):
         clock = iter([start, start + timedelta(hours=9)])
         stream = CountingStream(work_dir(spark, "replay"), snapshots=True, clock=lambda: next(clock))
         state = lambda: [
-            [str(r) for r in views.window_deltas(spark, stream.root).withColumn("processed_at", F.unix_micros("processed_at")).collect()],
+            [str(r) for r in views.live_counters(spark, stream.root, start).withColumn("last_write", F.unix_micros("last_write")).collect()],
             [str(r) for r in views.snapshot_store(spark, stream.root).collect()],
             [str(r) for r in views.live_windows(spark, stream.root, "2026-03-10T20:30:00Z").collect()],
         ]
