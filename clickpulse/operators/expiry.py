@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.functions.timeparse import duration_micros, instant
+from clickpulse.functions.timeparse import MICROS_PER_MINUTE, duration_micros, instant, minute_batch_id, minute_end
 from clickpulse.operators import batches as B
-from clickpulse.operators.windows import error_rate, fold_type_counts
+from clickpulse.operators.windows import error_rate, fold_type_counts, windowed
 
 
 def last_run(deltas: DataFrame, keys, as_of, ttl="1 hour", time_col: str = "processed_at") -> DataFrame:
@@ -47,6 +47,22 @@ def last_run(deltas: DataFrame, keys, as_of, ttl="1 hour", time_col: str = "proc
     return d.filter(t >= F.col("_run_start")).drop("_starts", "_last", "_run_start")
 
 
+def live_events(ev: DataFrame, as_of, ttl="1 hour") -> DataFrame:
+    """The events of all windows that are live at ``as_of``.
+
+    A window is live if a batch of the last ``ttl`` wrote to it, so the live
+    ones are found from the newest arrivals alone, and nothing is counted or
+    sketched for the others.
+    """
+    at, end = instant(as_of), minute_end(minute_batch_id("received_at"))
+    arrived = F.col("received_at") < at
+    recent = F.col("received_at") >= F.timestamp_micros(F.unix_micros(at) - duration_micros(ttl) - MICROS_PER_MINUTE)
+    fresh = windowed(ev.filter(arrived & recent)).filter(F.unix_micros(end) >= F.unix_micros(at) - duration_micros(ttl))
+    live = fresh.select(F.col("window_start").alias("live_window")).distinct()
+    events = windowed(ev.filter(arrived))
+    return events.join(live, events["window_start"] == live["live_window"], "left_semi")
+
+
 def window_expiry(type_deltas: DataFrame, as_of, ttl="1 hour") -> DataFrame:
     """Visible (event_type, window_start) counters: ``event_type,
     window_start, n``."""

@@ -68,17 +68,22 @@ def top_users(ev: DataFrame, limit: int | None = 20) -> DataFrame:
 
 
 def filter_options(ev: DataFrame) -> DataFrame:
-    """Every page, user and device seen, ranked within its dimension."""
-    pages = global_rank(rollups.page_hits(ev), [F.desc("hits"), F.desc("page_url")]).select(
-        F.lit("page").alias("dimension"), F.col("page_url").alias("value"), "hits", "rank"
-    )
-    users = global_rank(ev.select(F.col("user_id").alias("value")).distinct(), [F.asc("value")]).select(
-        F.lit("user").alias("dimension"), "value", F.lit(None).cast("long").alias("hits"), "rank"
-    )
-    devices = global_rank(
-        ev.select(F.col("device").alias("value")).filter(F.col("value").isNotNull()).distinct(), [F.asc("value")]
-    ).select(F.lit("device").alias("dimension"), "value", F.lit(None).cast("long").alias("hits"), "rank")
-    return pages.unionByName(users).unionByName(devices)
+    """Every page, user and device seen, ranked within its dimension: pages by
+    hits, then URL descending, the others by name.
+
+    All come from one pass over the events and one ranking, from which each
+    dimension's first rank is taken off.
+    """
+    names = {"page_url": "page", "user_id": "user", "device": "device"}
+    counts = rollups.fused_rollup(ev, groupings=[(c,) for c in names])
+    page, of = F.col("grouping") == "page_url", F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    seen = counts.select(of[F.col("grouping")].alias("dimension"), F.coalesce(*names).alias("value"), F.when(page, F.col("n")).alias("hits"))
+    by_hits = F.when(F.col("hits").isNotNull(), F.col("value"))
+    ranked = global_rank(seen, [F.asc("dimension"), F.desc("hits"), by_hits.desc(), F.asc("value")])
+    # One row per dimension.
+    first = ranked.groupBy(F.col("dimension").alias("of")).agg(F.min("rank").alias("first"))
+    ranked = ranked.join(F.broadcast(first), F.col("dimension") == F.col("of"))
+    return ranked.select("dimension", "value", "hits", (F.col("rank") - F.col("first") + 1).alias("rank"))
 
 
 def top_pages_per_entity(ev: DataFrame, dim: str, limit: int = 20) -> DataFrame:
@@ -93,81 +98,33 @@ def top_pages_per_entity(ev: DataFrame, dim: str, limit: int = 20) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
 
 
-def _count_map(counts: DataFrame, key: str, name: str, value: str = "n", alias: str | None = None) -> DataFrame:
-    """Fold ``key, name, value`` rows into ``key, map(name -> value)``."""
-    return counts.groupBy(key).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(name), F.col(value))))).alias(alias or name)
-    )
-
-
-def _ranked_list(ranked: DataFrame, key: str, alias: str = "pages") -> DataFrame:
-    """Fold ranked ``key, page_url, n, rank`` rows into an ordered array of
-    ``struct(name, count)``."""
-    return ranked.groupBy(key).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("rank", "page_url", "n"))),
-            lambda x: F.struct(x["page_url"].alias("name"), x["n"].alias("count")),
-        ).alias(alias)
-    )
-
-
-def _empty_counts():
-    return F.create_map().cast("map<string,bigint>")
-
-
-def _empty_pages():
-    return F.array().cast("array<struct<name:string,count:bigint>>")
+def _profiles(ev: DataFrame, dimension: str, column: str, value: str | None, others: tuple[str, ...], limit: int = 20) -> DataFrame:
+    """Profiles of one dimension's entities (or of ``value``), from one pass
+    over the events that name one."""
+    ev = ev.filter(F.col(column).isNotNull() if value is None else F.col(column) == value)
+    groupings = [g for g in rollups.GROUPINGS if set(g) in [{column}, *({column, o} for o in others)]]
+    profiles = entity_profiles(rollups.fused_rollup(ev, groupings=groupings), limit, (dimension,))
+    return profiles.withColumnRenamed("value", column)
 
 
 def drill_page(ev: DataFrame, url: str | None = None) -> DataFrame:
     """Profile of each page (or of ``url``): total hits, type mix, device mix."""
-    ev = ev.filter(F.col("page_url").isNotNull())
-    if url is not None:
-        ev = ev.filter(F.col("page_url") == url)
-    events = _count_map(rollups.page_event_counts(ev), "page_url", "event_type", alias="events")
-    devices = _count_map(rollups.page_device_counts(ev), "page_url", "device", alias="devices")
-    out = events.join(devices, "page_url", "left")
-    return out.select(
-        "page_url",
-        F.aggregate(F.map_values("events"), F.lit(0).cast("long"), lambda a, x: a + x).alias("total_hits"),
-        "events",
-        F.coalesce("devices", _empty_counts()).alias("devices"),
-    )
+    found = _profiles(ev, "page", "page_url", url, ("event_type", "device"))
+    return found.select("page_url", F.col("total").alias("total_hits"), "events", "devices")
 
 
 def drill_user(ev: DataFrame, user_id: str | None = None, limit: int = 20) -> DataFrame:
     """Profile of each user (or of ``user_id``): total events, type mix,
     device mix and the ``limit`` busiest pages."""
-    if user_id is not None:
-        ev = ev.filter(F.col("user_id") == user_id)
-    events = _count_map(rollups.user_event_counts(ev), "user_id", "event_type", alias="events")
-    devices = _count_map(rollups.user_device_counts(ev), "user_id", "device", alias="devices")
-    pages = _ranked_list(top_pages_per_entity(ev, "user_id", limit), "user_id")
-    out = events.join(devices, "user_id", "left").join(pages, "user_id", "left")
-    return out.select(
-        "user_id",
-        F.aggregate(F.map_values("events"), F.lit(0).cast("long"), lambda a, x: a + x).alias("total_events"),
-        "events",
-        F.coalesce("devices", _empty_counts()).alias("devices"),
-        F.coalesce("pages", _empty_pages()).alias("pages"),
-    )
+    found = _profiles(ev, "user", "user_id", user_id, ("event_type", "device", "page_url"), limit)
+    return found.select("user_id", F.col("total").alias("total_events"), "events", "devices", "pages")
 
 
 def drill_device(ev: DataFrame, device: str | None = None, limit: int = 20) -> DataFrame:
     """Profile of each device (or of ``device``): total events, type mix and
     the ``limit`` busiest pages."""
-    ev = ev.filter(F.col("device").isNotNull())
-    if device is not None:
-        ev = ev.filter(F.col("device") == device)
-    events = _count_map(rollups.device_event_counts(ev), "device", "event_type", alias="events")
-    pages = _ranked_list(top_pages_per_entity(ev, "device", limit), "device")
-    out = events.join(pages, "device", "left")
-    return out.select(
-        "device",
-        F.aggregate(F.map_values("events"), F.lit(0).cast("long"), lambda a, x: a + x).alias("total_events"),
-        "events",
-        F.coalesce("pages", _empty_pages()).alias("pages"),
-    )
+    found = _profiles(ev, "device", "device", device, ("event_type", "page_url"), limit)
+    return found.select("device", F.col("total").alias("total_events"), "events", "pages")
 
 
 def _sorted_structs(df: DataFrame, order_col: str, fields: list[str], alias: str) -> DataFrame:
@@ -268,7 +225,7 @@ def summary_from(singles: DataFrame, live_err: DataFrame, live_users: DataFrame,
     return X.combine_rows(parts).select(*order)
 
 
-def entity_profiles(rollup: DataFrame, limit: int = 20) -> DataFrame:
+def entity_profiles(rollup: DataFrame, limit: int = 20, dimensions=("page", "user", "device")) -> DataFrame:
     """Profiles of every page, user and device from the stored breakdowns:
     ``dimension, value, total, events, devices, pages``.
 
@@ -278,6 +235,7 @@ def entity_profiles(rollup: DataFrame, limit: int = 20) -> DataFrame:
     names = {"page": "page_url", "user": "user_id", "device": "device"}
     wanted = [(d, None) for d in names] + [(d, "event_type") for d in names]
     wanted += [("page", "device"), ("user", "device"), ("user", "page_url"), ("device", "page_url")]
+    wanted = [w for w in wanted if w[0] in dimensions]
 
     def fact(dimension: str, other: str | None) -> Column:
         own = {names[dimension], *filter(None, [other])}

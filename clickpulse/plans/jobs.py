@@ -303,28 +303,32 @@ def delta_compaction(spark, root, cutoff=DELTA_CUTOFF):
     return delta_io.read_current(spark, table, version, schema)
 
 
-def _type_deltas(spark, root, before):
-    return B.window_deltas(_feed(spark, root, before))
+def _live_feed(spark, root, as_of, ttl):
+    return X.live_events(_feed(spark, root), as_of, ttl)
+
+
+def _type_deltas(spark, root, as_of, ttl):
+    return B.window_deltas(_live_feed(spark, root, as_of, ttl))
 
 
 def window_expiry(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
     """Per-type window counters still visible at ``as_of`` (idle expiry after ``ttl``)."""
-    return X.window_expiry(_type_deltas(spark, root, as_of), as_of, ttl).select("event_type", "window_start", "n")
+    return X.window_expiry(_type_deltas(spark, root, as_of, ttl), as_of, ttl).select("event_type", "window_start", "n")
 
 
 def live_error_rate(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
     """Error rate of each one-minute window live at ``as_of``, over its last run of writes."""
-    return X.live_error_rate(B.window_error_deltas(_type_deltas(spark, root, as_of)), as_of, ttl)
+    return X.live_error_rate(B.window_error_deltas(_type_deltas(spark, root, as_of, ttl)), as_of, ttl)
 
 
 def live_unique_users(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
     """Approximate distinct users of each window live at ``as_of``."""
-    return X.live_unique_users(B.window_user_sketches(_feed(spark, root, as_of)), as_of, ttl)
+    return X.live_unique_users(B.window_user_sketches(_live_feed(spark, root, as_of, ttl)), as_of, ttl)
 
 
 def live_throughput(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
     """Throughput timeline over the window counters visible at ``as_of``."""
-    return X.live_throughput(_type_deltas(spark, root, as_of), as_of, ttl)
+    return X.live_throughput(_type_deltas(spark, root, as_of, ttl), as_of, ttl)
 
 
 def live_error_total(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
@@ -346,7 +350,7 @@ def summary_report(spark, root, as_of=REPORT_AS_OF, ttl=WINDOW_TTL):
     feed = _feed(spark, root)
     singles_path, basis_path = work_dir(spark, "summary_singles"), work_dir(spark, "summary_basis")
     A.fused_rollup(feed, groupings=A.SINGLE_GROUPINGS).write.parquet(singles_path)
-    B.window_basis(_feed(spark, root, as_of)).write.parquet(basis_path)
+    B.window_basis(_live_feed(spark, root, as_of, ttl)).write.parquet(basis_path)
     basis = spark.read.parquet(basis_path)
     return R.summary_from(spark.read.parquet(singles_path), *X.live_parts(basis, as_of, ttl))
 
@@ -488,11 +492,10 @@ def subscribe_topics(spark, root, prefix="events"):
 
 
 def decode_messages(spark, root, prefix="events"):
-    """Decode subscribed records; rejects go to their own table."""
+    """Decode subscribed records; rejects go to their own partition of the
+    same table, so that every value is parsed once."""
     checked = D.checked_records(D.subscribe_topics(tables.wire_messages(spark, root), prefix))
-    rejects = work_dir(spark, "rejects")
-    D.rejected(checked).write.parquet(rejects)
-    return D.accepted(checked)
+    return D.accepted(delta_io.write_and_read(checked, work_dir(spark, "decoded"), "is_valid"))
 
 
 def reject_messages(spark, root, prefix="events"):
@@ -524,27 +527,28 @@ def encode_events(spark, root):
     return I.encode_events(tables.ingest_requests(spark, root))
 
 
-def _publish(spark, requests, prefix, route):
-    events = I.accepted_events(requests.filter(F.col("route") == route), prefix)
-    path = work_dir(spark, "topics")
-    topic_io.publish(events, path)
-    return path
+def _publish(spark, checked, path):
+    """Store the checked requests, publish their messages from there, and
+    return them, so that every body is parsed once."""
+    stored = work_dir(spark, "requests")
+    checked.write.parquet(stored)
+    checked = spark.read.parquet(stored)
+    topic_io.publish(I.messages(checked), path)
+    return checked
 
 
 def ingest_single_events(spark, root, prefix="events"):
     """Validate single-event requests, publish the valid ones to their topic
     folders, and report each request's status."""
-    requests = tables.ingest_requests(spark, root)
-    _publish(spark, requests, prefix, I.SINGLE_ROUTE)
-    return I.ingest_single_events(requests, prefix)
+    checked = I.checked_single_events(tables.ingest_requests(spark, root), prefix)
+    return I.single_statuses(_publish(spark, checked, work_dir(spark, "topics")))
 
 
 def ingest_event_batches(spark, root, prefix="events"):
     """Validate batch requests, publish every event of accepted batches, and
     report each request's status and count."""
-    requests = tables.ingest_requests(spark, root)
-    _publish(spark, requests, prefix, I.BATCH_ROUTE)
-    return I.ingest_event_batches(requests)
+    checked = I.checked_event_batches(tables.ingest_requests(spark, root), prefix)
+    return I.batch_statuses(_publish(spark, checked, work_dir(spark, "topics")))
 
 
 def ingested_event_counts(spark, root, prefix="events"):
