@@ -10,13 +10,14 @@ watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.timeparse import instant, minute_batch_id, minute_end
 from clickpulse.operators import rollups
 from clickpulse.operators.ordering import running_sum
 from clickpulse.operators.windows import HLL_LG_K, users_sketch, windowed
+from clickpulse.sources import versions
 
 DELTA_KEYS = ("grouping",) + rollups.DIMENSIONS
 
@@ -84,6 +85,29 @@ def compact_deltas(deltas: DataFrame, cutoff) -> DataFrame:
     return base.unionByName(keep.select("batch_id", *DELTA_KEYS, "n"))
 
 
+#: The part of a versioned table that holds the base rows.
+BASE = -1
+
+
+def batch_day() -> Column:
+    """The day a batch starts on, counted from 1970."""
+    return F.floor(F.col("batch_id") / 1440)
+
+
+def compact_table(spark: SparkSession, table: str, schema, cutoff) -> None:
+    """``compact_deltas`` on the versioned ``table``, kept by ``batch_day``.
+
+    Days after the cutoff keep their folders; only the day it falls on is
+    split."""
+    version, parts = versions.current(spark, table)
+    day = spark.range(1).select(F.floor(F.unix_seconds(instant(cutoff)) / 86_400)).first()[0]
+    kept = {d: folder for d, folder in parts.items() if d > day}
+    touched = [folder for d, folder in parts.items() if d <= day]
+    rows = compact_deltas(versions.read_parts(spark, touched, schema), cutoff)
+    new = versions.write_parts(rows.withColumn("day", F.coalesce(batch_day(), F.lit(BASE))), table, "day")
+    versions.commit(spark, table, version + 1, kept | new)
+
+
 def window_deltas(ev: DataFrame, size="1 minute") -> DataFrame:
     """Per batch, window and exact type: ``batch_id, processed_at,
     window_start, event_type, n``."""

@@ -14,13 +14,14 @@ where each write is live for at most ``ttl`` after it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.timeparse import duration_micros, event_time, instant, minute_end, utc_date, window_start
 from clickpulse.operators import batches as B
 from clickpulse.operators.ordering import running_sum, with_previous
 from clickpulse.operators.windows import error_rate
+from clickpulse.sources import versions
 
 SNAPSHOT_VALUES = (
     "batch_id",
@@ -82,6 +83,22 @@ def snapshot_retention(store: DataFrame, as_of) -> DataFrame:
     return store.filter(F.col("expires_at") > instant(as_of))
 
 
+def expiry_day() -> Column:
+    """The day a snapshot expires on, counted from 1970."""
+    return F.floor(F.unix_seconds("expires_at") / 86_400)
+
+
+def drop_expired(spark: SparkSession, table: str, schema, as_of) -> None:
+    """``snapshot_retention`` on the versioned ``table``, kept by
+    ``expiry_day``: only the day of ``as_of`` is read and written again."""
+    version, parts = versions.current(spark, table)
+    day = spark.range(1).select(F.floor(F.unix_seconds(instant(as_of)) / 86_400)).first()[0]
+    kept = {d: folder for d, folder in parts.items() if d > day}
+    cut = versions.read_parts(spark, [parts[day]] if day in parts else [], schema)
+    left = snapshot_retention(cut, as_of).withColumn("day", expiry_day())
+    versions.commit(spark, table, version + 1, kept | versions.write_parts(left, table, "day"))
+
+
 def snapshot_history(store: DataFrame, start=None, end=None, limit: int = 60, as_of=None) -> DataFrame:
     """Unexpired snapshots with ``start <= snapshot_ts <= end``, newest first,
     at most ``limit``; ``rank`` and ``returned`` (rows kept) added.

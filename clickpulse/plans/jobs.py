@@ -33,6 +33,7 @@ from clickpulse.sources import archive as archive_io
 from clickpulse.sources import deltas as delta_io
 from clickpulse.sources import tables
 from clickpulse.sources import topics as topic_io
+from clickpulse.sources import versions
 
 REPORT_AS_OF = "2026-03-15T20:00:00Z"
 WINDOW_TTL = "1 hour"
@@ -273,16 +274,20 @@ def new_users_per_batch(spark, root):
     return B.new_users_per_batch(_feed(spark, root))
 
 
+def _packed(spark, deltas, name):
+    path = work_dir(spark, name)
+    delta_io.write_packed(deltas, path)
+    return delta_io.read_packed(spark, path, deltas.schema)
+
+
 def rollup_deltas(spark, root):
-    """Per-batch breakdown deltas, written partitioned by batch and read back."""
-    deltas = B.rollup_deltas(_feed(spark, root))
-    return delta_io.write_and_read(deltas, work_dir(spark, "rollup_deltas"))
+    """Per-batch breakdown deltas, written by days of batches and read back."""
+    return _packed(spark, B.rollup_deltas(_feed(spark, root)), "rollup_deltas")
 
 
 def window_deltas(spark, root):
-    """Per-batch window deltas, written partitioned by batch and read back."""
-    deltas = B.window_deltas(_feed(spark, root))
-    return delta_io.write_and_read(deltas, work_dir(spark, "window_deltas"))
+    """Per-batch window deltas, written by days of batches and read back."""
+    return _packed(spark, B.window_deltas(_feed(spark, root)), "window_deltas")
 
 
 def running_totals(spark, root, upto=DELTA_CUTOFF):
@@ -291,16 +296,13 @@ def running_totals(spark, root, upto=DELTA_CUTOFF):
 
 
 def delta_compaction(spark, root, cutoff=DELTA_CUTOFF):
-    """Persist the per-batch deltas, compact everything before ``cutoff``
-    into a base partition as a new committed version, and read it back."""
+    """Persist the per-batch deltas, then fold everything before ``cutoff``
+    into base rows as a new committed version, and read it back."""
     table = work_dir(spark, "rollup_deltas_table")
     deltas = B.rollup_deltas(_feed(spark, root))
-    schema = deltas.schema
-    delta_io.write_version(spark, deltas, table, 0)
-    current = delta_io.read_current(spark, table, 0, schema)
-    delta_io.write_version(spark, B.compact_deltas(current, cutoff), table, 1)
-    version = delta_io.current_version(spark, table).first()["version"]
-    return delta_io.read_current(spark, table, version, schema)
+    versions.commit(spark, table, 0, versions.write_parts(deltas.withColumn("day", B.batch_day()), table, "day"))
+    B.compact_table(spark, table, deltas.schema, cutoff)
+    return versions.read_current(spark, table, deltas.schema)
 
 
 def _live_feed(spark, root, as_of, ttl):
@@ -391,19 +393,13 @@ def snapshot_store(spark, root):
 def snapshot_retention(spark, root, as_of=HISTORY_AS_OF):
     """Stored snapshots still inside the seven-day retention at ``as_of``.
 
-    The store is kept as committed versions; retention commits a new
-    version without the expired snapshots, so readers of the current
-    version no longer see them."""
+    The store is kept as committed versions of days; retention drops the days
+    that have expired and rewrites only the one that ``as_of`` falls on."""
     store = S.snapshot_store(tables.snapshot_writes(spark, root))
-    schema = store.schema
     table = work_dir(spark, "snapshot_store_table")
-    delta_io.write_version(spark, store, table, 0, partition_col="date", prepare=S.with_store_date)
-    current = S.read_snapshot_store(spark, f"{table}/v=0", schema)
-    delta_io.write_version(spark, S.snapshot_retention(current, as_of), table, 1, partition_col="date",
-                           prepare=S.with_store_date)
-    version = delta_io.current_version(spark, table).first()["version"]
-    kept = S.read_snapshot_store(spark, f"{table}/v={version}", schema)
-    return kept.select("snapshot_ts", "batch_id", "expires_at")
+    versions.commit(spark, table, 0, versions.write_parts(store.withColumn("day", S.expiry_day()), table, "day"))
+    S.drop_expired(spark, table, store.schema, as_of)
+    return versions.read_current(spark, table, store.schema).select("snapshot_ts", "batch_id", "expires_at")
 
 
 def snapshot_history(spark, root, start=HISTORY_START, end=HISTORY_END, limit=HISTORY_LIMIT, as_of=HISTORY_AS_OF):

@@ -2,10 +2,8 @@
 dynamic partition overwrite, so writing a batch again (a replay after a
 restart) replaces that batch instead of adding to it.
 
-Compaction writes a new version of a table (a base partition with a null
-``batch_id`` plus the untouched later batches) and then appends the
-version number to a small commit log; readers take the newest committed
-version, so they never see a half-written one.
+A backfill of many small batches is packed: a day's batches share a folder,
+and rows carry the attempt that wrote them.
 """
 
 from __future__ import annotations
@@ -14,9 +12,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COMMITS = "_commits"
-
-
 def write_batches(df: DataFrame, path: str, partition_col: str | list[str] = "batch_id", cluster: bool = False) -> None:
     """Replace the ``partition_col`` partitions present in ``df`` at ``path``.
 
@@ -58,21 +53,22 @@ def write_and_read(df: DataFrame, path: str, partition_col: str = "batch_id") ->
     return read_batches(df.sparkSession, path, df.schema)
 
 
-def write_version(
-    spark: SparkSession, df: DataFrame, table: str, version: int, partition_col: str = "batch_id", prepare=None
-) -> None:
-    """Write ``df`` as ``version`` of ``table`` (``prepare`` adds the
-    partition column if needed), then commit it."""
-    if prepare is not None:
-        df = prepare(df)
-    write_batches(df, f"{table}/v={version}", partition_col, cluster=True)
-    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{table}/{_COMMITS}")
+#: Minute batches whose rows lie in one folder: a day.
+PACKED = 1440
+
 
+def write_packed(deltas: DataFrame, path: str, attempt: int = 0) -> None:
+    """Add the batches in ``deltas`` to the table at ``path``, a folder per day.
 
-def current_version(spark: SparkSession, table: str):
-    """Newest committed version number of ``table`` (a one-row frame)."""
-    return spark.read.parquet(f"{table}/{_COMMITS}").agg(F.max("version").alias("version"))
+    A batch may be written again with a higher ``attempt``, whose rows then
+    count instead of the earlier ones."""
+    rows = deltas.withColumn("attempt", F.lit(attempt).cast("long")).withColumn("day", F.floor(F.col("batch_id") / PACKED))
+    rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
 
 
-def read_current(spark: SparkSession, table: str, version: int, schema) -> DataFrame:
-    return read_batches(spark, f"{table}/v={version}", schema)
+def read_packed(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Of each batch written by ``write_packed`` the rows of its newest attempt."""
+    rows = spark.read.schema(f"{schema.toDDL()}, attempt long, day long").parquet(path)
+    newest = rows.groupBy(F.col("batch_id").alias("batch"), F.col("day").alias("of")).agg(F.max("attempt").alias("newest"))
+    wins = (F.col("day") == F.col("of")) & (F.col("batch_id") == F.col("batch")) & (F.col("attempt") == F.col("newest"))
+    return rows.join(newest, wins, "left_semi").select(*schema.fieldNames())

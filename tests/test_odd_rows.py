@@ -12,10 +12,9 @@ from clickpulse.plans import jobs
 from clickpulse.sources import tables
 
 JOBS = [n for n, f in inspect.getmembers(jobs, inspect.isfunction) if f.__module__ == jobs.__name__ and not n.startswith("_")]
-SLOW = {"rollup_deltas", "window_deltas", "delta_compaction"}
 
 
-@pytest.mark.parametrize("name", [n for n in JOBS if n not in SLOW])
+@pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_odd_rows(spark, odd, name):
     getattr(jobs, name)(spark, odd).collect()
 

@@ -1,30 +1,65 @@
-"""Compaction writes a new version and commits it last, so readers of the
-current version never see a half-written one, and totals do not change."""
+"""A change of a versioned table writes only the parts it touches and commits
+last, so readers never see a half-made one.  The deltas are made up."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.operators import batches as B
+from clickpulse.operators import snapshots as S
 from clickpulse.session import work_dir
 from clickpulse.sources import deltas as delta_io
-from clickpulse.sources import tables
+from clickpulse.sources import tables, versions
 
+KEYS = ["grouping", "event_type", "user_id", "page_url", "device"]
 
-def test_uncommitted_version_is_not_current(spark, sf001):
+
+def totals(deltas):
+    return sorted(map(str, deltas.groupBy(*KEYS).agg(F.sum("n").alias("n")).collect()))
+
+
+@pytest.mark.parametrize("cutoff", ["2026-03-09T00:00:00Z", "2026-03-09T13:30:00Z"])
+def test_compaction_keeps_later_days_and_all_totals(spark, sf001, cutoff):
     table = work_dir(spark, "versions-test")
-    deltas = B.rollup_deltas(tables.event_feed(spark, sf001))
-    delta_io.write_version(spark, deltas, table, 0)
-    current = delta_io.read_current(spark, table, 0, deltas.schema)
-    compacted = B.compact_deltas(current, "2026-03-09T00:00:00Z")
-    # Files of version 1 written without the commit: still version 0 for readers.
-    delta_io.write_batches(compacted, f"{table}/v=1", cluster=True)
-    assert delta_io.current_version(spark, table).first()["version"] == 0
-    spark.createDataFrame([(1,)], "version long").write.mode("append").parquet(f"{table}/_commits")
-    assert delta_io.current_version(spark, table).first()["version"] == 1
-    after = delta_io.read_current(spark, table, 1, deltas.schema)
-    keys = ["grouping", "event_type", "user_id", "page_url", "device"]
-    before_totals = current.groupBy(*keys).agg(F.sum("n").alias("n"))
-    after_totals = after.groupBy(*keys).agg(F.sum("n").alias("n"))
-    assert before_totals.exceptAll(after_totals).count() == 0 and after_totals.exceptAll(before_totals).count() == 0
-    assert after.filter(F.col("batch_id").isNull()).count() > 0
+    deltas = B.rollup_deltas(tables.event_feed(spark, sf001)).cache()
+    versions.commit(spark, table, 0, versions.write_parts(deltas.withColumn("day", B.batch_day()), table, "day"))
+    _, before = versions.current(spark, table)
+    B.compact_table(spark, table, deltas.schema, cutoff)
+    version, after = versions.current(spark, table)
+    cut = 20521  # 2026-03-09
+    assert version == 1 and {d: f for d, f in after.items() if d > cut} == {d: f for d, f in before.items() if d > cut}
+    assert set(after) == {B.BASE} | {d for d in before if d > cut or d == cut}
+    current = versions.read_current(spark, table, deltas.schema)
+    assert totals(current) == totals(deltas)
+    expected = B.compact_deltas(deltas, cutoff)
+    assert current.exceptAll(expected).count() == 0 and expected.exceptAll(current).count() == 0
+    # Folders without a commit don't count.
+    versions.write_parts(deltas.withColumn("day", B.batch_day()), table, "day")
+    assert versions.current(spark, table) == (version, after)
+
+
+def test_retention_rewrites_one_day(spark, sf001):
+    store, table = S.snapshot_store(tables.snapshot_writes(spark, sf001)), work_dir(spark, "retention-test")
+    versions.commit(spark, table, 0, versions.write_parts(store.withColumn("day", S.expiry_day()), table, "day"))
+    _, before = versions.current(spark, table)
+    S.drop_expired(spark, table, store.schema, "2026-03-12T09:00:00Z")
+    _, after = versions.current(spark, table)
+    assert set(after) <= {d for d in before if d >= 20524} and sum(before[d] != after[d] for d in after) <= 1
+    kept = versions.read_current(spark, table, store.schema)
+    assert kept.count() == S.snapshot_retention(store, "2026-03-12T09:00:00Z").count() > 0
+    S.drop_expired(spark, table, store.schema, "2030-01-01T00:00:00Z")
+    assert versions.read_current(spark, table, store.schema).count() == 0
+
+
+def test_the_newest_attempt_of_a_batch_counts(spark):
+    path = work_dir(spark, "packed-test")
+    deltas = lambda rows: spark.createDataFrame(rows, "batch_id long, n long")
+    first = deltas([(1, 10), (1, 11), (2, 20), (1500, 5)])
+    delta_io.write_packed(first, path)
+    read = lambda: sorted(map(tuple, delta_io.read_packed(spark, path, first.schema).collect()))
+    assert read() == [(1, 10), (1, 11), (2, 20), (1500, 5)]
+    delta_io.write_packed(deltas([(1, 10), (1, 11)]), path, attempt=1)
+    assert read() == [(1, 10), (1, 11), (2, 20), (1500, 5)]
+    delta_io.write_packed(deltas([(2, 7)]), path, attempt=2)
+    assert read() == [(1, 10), (1, 11), (2, 7), (1500, 5)]
