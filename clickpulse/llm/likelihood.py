@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -52,9 +53,8 @@ def words_of(text: str | None) -> list[bytes]:
 
 def word_marks(texts: list[list[bytes]]) -> np.ndarray:
     """Hashes of all words, each text followed by the hash of its end."""
-    end = xxhash.xxh64_intdigest(b"")
-    hashes = [h for words in texts for h in (*map(xxhash.xxh64_intdigest, words), end)]
-    return np.array(hashes, np.uint64)
+    place, distinct = pd.factorize(np.array([w for words in texts for w in (*words, b"")], object))
+    return np.array([xxhash.xxh64_intdigest(w) for w in distinct], np.uint64)[place]
 
 
 def byte_marks(texts: list[list[bytes]]) -> np.ndarray:
@@ -73,10 +73,10 @@ def byte_marks(texts: list[list[bytes]]) -> np.ndarray:
 
 def counted(marks: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct marks in order, and how often each occurs where ``learned``."""
-    known, counts = np.unique(marks[learned], return_counts=True)
-    every = np.union1d(known, marks[~learned])
+    known, first = grouped(np.sort(marks[learned]))
+    every, _ = grouped(np.sort(np.concatenate([known, marks[~learned]])))
     result = np.zeros(len(every), np.uint64)
-    result[np.searchsorted(every, known)] = counts
+    result[np.searchsorted(every, known)] = np.diff(np.append(first, learned.sum()))
     return every, result
 
 
@@ -194,7 +194,8 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
         for kind, (n, found, _) in enumerate(marks(table)):
             unpack: Callable = (lambda x: np.frombuffer(x, np.float32)) if kind else blocks.from_planes
             own = np.concatenate([unpack(x) for b, x in zip(buckets, packed, strict=True) if b >> bits == kind])
-            value = own[np.searchsorted(np.unique(found), found)].astype(np.float64)
+            place, distinct = pd.factorize(found)
+            value = own[np.argsort(np.argsort(distinct))][place].astype(np.float64)
             begin = np.cumsum(n) - n
             sums = (value > 0, np.log10(value + 0.5)) if kind == 0 else (value,)
             values += [n, *(np.add.reduceat(x.astype(np.float64), begin) for x in sums)]
