@@ -200,15 +200,15 @@ def in_order(messages: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     rows = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), role.alias("role"), text.alias("text"))
     end = F.rtrim("text", F.lit(SPACE))
-    copy = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn"))
-    rows = rows.withColumn("copy", copy)
+    # Equal messages of a turn are neighbours, so the first of them is no copy.
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
+    copy = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("number"))
     fault = (
         F.when(end == "", "blank")
         .when(F.col("copy") > 1, "duplicate")
         .when(~F.substring(end, -1, 1).isin(".", "!", "?"), "truncated")
     )
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text", "copy"))
-    rows = rows.select("*", fault.alias("fault"), number.alias("number"))
+    rows = rows.withColumn("number", number).withColumn("copy", copy).withColumn("fault", fault)
     parts = F.array(
         F.struct(F.lit(0).alias("part"), F.substring("role", 1, 1).alias("role"), F.lit(None).cast("string").alias("text")),
         F.struct(F.lit(1).alias("part"), F.col("role"), F.col("text")),
