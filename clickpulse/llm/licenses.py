@@ -113,9 +113,10 @@ def with_phrase_places(docs: DataFrame, phrases: list[str]) -> DataFrame:
         )
     )
     proposed = hits.withColumn("proposals", F.array_sort(proposals))
+    # The words of a phrase propose a start once each, so each start stands once.
     agreed = F.filter("proposals", lambda p, i: (p["start"] >= 0) & (F.get("proposals", i + F.get(needed, p["phrase"]) - 1) == p))
     places = F.filter(
-        F.array_distinct(agreed),
+        agreed,
         lambda p: F.transform(F.slice("words", p["start"] + 1, F.size(F.get(spelled, p["phrase"]))), lower_ascii) == F.get(spelled, p["phrase"]),
     )
     return proposed.withColumn("places", places).drop("hits", "proposals")

@@ -57,3 +57,8 @@ def test_clashing_columns_repeated_rows_and_an_empty_table(spark):
     docs = documents(spark, [(1, "cc by"), (1, "cc by"), (None, "cc by")]).withColumn("words", F.lit(1)).withColumn("places", F.lit(2))
     assert [r.n_base for r in scan_licenses(docs).collect()] == [1, 1, 1]
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_very_many_matches_in_one_text(spark):
+    row = scan_licenses(documents(spark, ["All rights reserved. " * 100_000])).first()
+    assert (row.n_base, row.first_word, row.last_word, row.base_labels) == (100_000, 0, 299_997, "reserved")
