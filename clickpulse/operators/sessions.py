@@ -3,13 +3,18 @@ follow each other, who converts, what brought them, and who comes back."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.events import evaluated_once, parse_json_text
 from clickpulse.functions.timeparse import utc_date
 
 
+def hour() -> Column:
+    """Hours from 1970 to ``ts``."""
+    return F.floor(F.unix_seconds("ts") / 3600)
+
+
 def session_summary(ev: DataFrame) -> DataFrame:
     """One row per ``user_id`` and ``session_id`` of events that carry both a
     session and a parsable time ``ts``.
@@ -45,8 +50,21 @@ def page_transitions(ev: DataFrame) -> DataFrame:
     """How often one page directly follows another within a session, and in
     how many sessions; hits that stay on their page make no transition."""
     hits = ev.filter("session_id is not null and page_url is not null and ts is not null")
-    session = Window.partitionBy("user_id", "session_id").orderBy("ts", "received_at", "page_url")
-    moves = hits.select("user_id", "session_id", F.lag("page_url").over(session).alias("from_page"), F.col("page_url").alias("to_page"))
+    session, order = ["user_id", "session_id"], ["ts", "received_at", "page_url"]
+    # Hits are ordered within each hour of a session, and one row an hour links
+    # the hours, so a session with very many hits is spread over tasks.
+    in_hour = Window.partitionBy(*session, "hour").orderBy(*order)
+    hits = hits.select(*session, *order, hour().alias("hour")).select(
+        *session, "hour", "page_url", F.lag("page_url").over(in_hour).alias("before"), F.lead("page_url").over(in_hour).alias("after")
+    )
+    ends = hits.filter("before is null or after is null").groupBy(*session, "hour").agg(
+        F.max(F.when(F.col("before").isNull(), F.col("page_url"))).alias("first"),
+        F.max(F.when(F.col("after").isNull(), F.col("page_url"))).alias("last"),
+    )
+    last_before = F.lag("last").over(Window.partitionBy(*session).orderBy("hour"))
+    moves = hits.select(*session, F.col("before").alias("from_page"), F.col("page_url").alias("to_page")).union(
+        ends.select(*session, last_before, "first")
+    )
     moves = moves.filter("from_page <> to_page").groupBy("from_page", "to_page", "user_id", "session_id").agg(F.count(F.lit(1)).alias("n"))
     return moves.groupBy("from_page", "to_page").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("sessions"))
 
@@ -86,26 +104,27 @@ def purchase_attribution(ev: DataFrame) -> DataFrame:
     """Purchases per UTC day and the referrer that last brought their user in;
     a null referrer stands for purchases no referrer came before.
 
-    A referrer found earlier the same day is carried within that day's events
-    of the user, one found before it by one row per user and day, so a user
-    with very many events is spread over days.
+    A referrer found earlier in the same hour is carried within that hour's
+    events of the user, one found before it by one row per user and hour, so a
+    user with very many events is spread over hours.
     """
     metadata, _ = parse_json_text("metadata")
     referrer = F.try_variant_get(metadata, "$.referrer", "variant")
     rows = ev.filter("ts is not null").select(
         "user_id",
         "ts",
-        utc_date("ts").alias("date"),
+        hour().alias("hour"),
         (F.col("event_type") == "purchase").alias("bought"),
         F.when(F.schema_of_variant(referrer) == "STRING", F.struct("ts", "received_at", referrer.cast("string").alias("referrer"))).alias("brought"),
     )
     rows = evaluated_once(rows).filter("bought or brought is not null")
     # The window's default frame includes events of the same time.
-    today = F.max("brought").over(Window.partitionBy("user_id", "date").orderBy("ts"))
-    purchases = rows.withColumn("today", today).filter("bought").groupBy("user_id", "date", F.col("today.referrer").alias("today")).agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("user_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy("user_id", "date").agg(F.max("brought").alias("last"))
-    earlier = days.select("user_id", "date", F.max("last").over(before).getField("referrer").alias("earlier"))
-    return purchases.join(earlier, ["user_id", "date"]).groupBy("date", F.coalesce("today", "earlier").alias("referrer")).agg(
+    latest = F.max("brought").over(Window.partitionBy("user_id", "hour").orderBy("ts"))
+    purchases = rows.withColumn("latest", latest).filter("bought").groupBy("user_id", "hour", F.col("latest.referrer").alias("latest")).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy("user_id", "hour").agg(F.max("brought").alias("last"))
+    earlier = hours.select("user_id", "hour", F.max("last").over(before).getField("referrer").alias("earlier"))
+    date = utc_date(F.timestamp_seconds(F.col("hour") * 3600)).alias("date")
+    return purchases.join(earlier, ["user_id", "hour"]).groupBy(date, F.coalesce("latest", "earlier").alias("referrer")).agg(
         F.sum("n").alias("purchases"), F.count_distinct("user_id").alias("users")
     )
