@@ -102,7 +102,7 @@ def _profiles(ev: DataFrame, dimension: str, column: str, value: str | None, oth
     """Profiles of one dimension's entities (or of ``value``), from one pass
     over the events that name one."""
     ev = ev.filter(F.col(column).isNotNull() if value is None else F.col(column) == value)
-    groupings = [g for g in rollups.GROUPINGS if set(g) in [{column}, *({column, o} for o in others)]]
+    groupings = [g for g in rollups.GROUPINGS if set(g) in [{column, o} for o in others]]
     profiles = entity_profiles(rollups.fused_rollup(ev, groupings=groupings), limit, (dimension,))
     return profiles.withColumnRenamed("value", column)
 
@@ -233,17 +233,16 @@ def entity_profiles(rollup: DataFrame, limit: int = 20, dimensions=("page", "use
     cut to the ``limit`` busiest of an entity before they are gathered.
     """
     names = {"page": "page_url", "user": "user_id", "device": "device"}
-    wanted = [(d, None) for d in names] + [(d, "event_type") for d in names]
+    wanted = [(d, "event_type") for d in names]
     wanted += [("page", "device"), ("user", "device"), ("user", "page_url"), ("device", "page_url")]
     wanted = [w for w in wanted if w[0] in dimensions]
 
-    def fact(dimension: str, other: str | None) -> Column:
-        own = {names[dimension], *filter(None, [other])}
+    def fact(dimension: str, other: str) -> Column:
+        own = {names[dimension], other}
         groupings = [rollups.grouping_name(g) for g in rollups.GROUPINGS if set(g) == own]
-        name = F.col(other) if other else F.lit(None).cast("string")
         row = F.struct(
             F.lit(dimension).alias("dimension"), F.col(names[dimension]).alias("value"),
-            F.lit(other or "total").alias("kind"), name.alias("name"), F.col("n").alias("n"),
+            F.lit(other).alias("kind"), F.col(other).alias("name"), F.col("n").alias("n"),
         )
         return F.when(F.col("grouping").isin(groupings), row)
 
@@ -257,7 +256,8 @@ def entity_profiles(rollup: DataFrame, limit: int = 20, dimensions=("page", "use
 
     ranked = F.array_sort(F.collect_list(F.when(F.col("kind") == "page_url", F.struct("rank", "name", "n"))))
     profiles = facts.groupBy("dimension", "value").agg(
-        F.max(F.when(F.col("kind") == "total", F.col("n"))).alias("total"),
+        # Every event has a type.
+        F.sum(F.when(F.col("kind") == "event_type", F.col("n"))).alias("total"),
         counts("event_type").alias("events"),
         counts("device").alias("devices"),
         F.transform(ranked, lambda x: F.struct(x["name"].alias("name"), x["n"].alias("count"))).alias("pages"),
