@@ -2,12 +2,16 @@
 
 Fingerprints of eight bytes that differ in at most ``max_distance`` bits share
 at least ``8 - max_distance`` bytes in place.  An inverted index lists
-fingerprints under every choice of that many byte positions with their values,
-so each list holds only pairs that reach the guaranteed number of matches; in
-a list only the few bytes left over can differ, which bounds it to 65,536
-fingerprints at a distance of 2 however many documents there are.  Pairs in a
-list are verified bit by bit and passed on as the fewest links that keep the
-list's near-duplicates together.  Equal fingerprints enter the index once.
+fingerprints under their bytes at several positions, chosen so that such a
+pair meets in at least one list.  In each list the bytes that a pair shares in
+place are tallied; pairs that reach the guaranteed number are verified bit by
+bit and passed on as the fewest links that keep the list's near-duplicates
+together.  Equal fingerprints enter the index once.
+
+Fingerprints of a long list are listed again under every choice of the
+guaranteed number of positions.  Only the few bytes left over can differ then,
+which bounds a list to 65,536 fingerprints at a distance of 2 however many
+documents there are.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.components import connected_components
@@ -30,6 +34,9 @@ SHINGLE = 3
 #: Bits in which the fingerprints of near-duplicates may differ.
 MAX_DISTANCE = 2
 
+#: Fingerprints in a list that are compared without listing them again.
+LONG_LIST = 4000
+
 #: Shingles whose bits are counted at once.
 COUNTED = 100_000
 
@@ -73,7 +80,9 @@ def spanning_links(prints: np.ndarray, ends: np.ndarray, max_distance: int) -> t
     """Links between fingerprints of one list at most ``max_distance`` bits apart.
 
     Lists follow each other in ``prints`` and end at ``ends``.  All are
-    compared in step; a link is kept only if it joins two groups.
+    compared in step: shared bytes are tallied first, and only pairs with
+    enough of them are compared by bits.  A link is kept only if it joins two
+    groups.
     """
     stop = np.repeat(ends, np.diff(ends, prepend=0))
     parent = list(range(len(prints)))
@@ -87,8 +96,11 @@ def spanning_links(prints: np.ndarray, ends: np.ndarray, max_distance: int) -> t
 
     here, step = np.arange(len(prints)), 1
     while len(here := here[here + step < stop[here]]):
-        near = here[np.bitwise_count(prints[here] ^ prints[here + step]) <= max_distance]
-        for i in near.tolist():
+        differ = prints[here] ^ prints[here + step]
+        tally = (differ.view(np.uint8).reshape(-1, 8) == 0).sum(1)
+        enough = tally >= 8 - max_distance
+        near = np.bitwise_count(differ[enough]) <= max_distance
+        for i in here[enough][near].tolist():
             a, b = root(i), root(i + step)
             if a != b:
                 parent[max(a, b)] = min(a, b)
@@ -98,15 +110,31 @@ def spanning_links(prints: np.ndarray, ends: np.ndarray, max_distance: int) -> t
     return prints[left], prints[right]
 
 
-def near_prints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def listed(prints: DataFrame, groups: int, max_distance: int) -> DataFrame:
+    """``print`` under each ``posting`` of the index: its bytes in all but
+    ``max_distance`` of ``groups`` groups of positions.
+
+    So many differing bytes leave that many groups whole, whichever they are.
+    """
+    parts = np.array_split(np.arange(8), groups)
+    masks = [sum(0xFF << 8 * int(i) for part in kept for i in part) for kept in combinations(parts, groups - max_distance)]
+    signed = [m - 2**64 if m >= 2**63 else m for m in masks]
+    postings = [F.struct(F.lit(i).alias("positions"), F.col("print").bitwiseAND(F.lit(m)).alias("shared")) for i, m in enumerate(signed)]
+    return prints.select("print", F.explode(F.array(*postings)).alias("posting"))
+
+
+def near_prints(prints: DataFrame, max_distance: int = MAX_DISTANCE, long_list: int = LONG_LIST) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints in column
     ``print`` that are at most ``max_distance`` bits apart."""
     if not 0 <= max_distance < 8:
         raise ValueError("fingerprints that differ in 8 bits may share no byte")
-    masks = [sum(0xFF << 8 * i for i in kept) for kept in combinations(range(8), 8 - max_distance)]
-    signed = [m - 2**64 if m >= 2**63 else m for m in masks]
-    postings = F.explode(F.array(*[F.struct(F.lit(i).alias("positions"), F.col("print").bitwiseAND(F.lit(m)).alias("shared")) for i, m in enumerate(signed)]))
-    lists = prints.select("print", postings.alias("posting")).groupBy("posting").agg(F.collect_list("print").alias("prints")).filter(F.size("prints") > 1)
+    # Fingerprints are few bytes, so Spark would list them all in a task or two.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = F.count(F.lit(1)).over(Window.partitionBy("posting"))
+    first = listed(prints.repartition(tasks, "print"), min(8, max_distance + 2), max_distance).withColumn("size", size)
+    again = listed(first.filter(F.col("size") > long_list).select("print").distinct(), 8, max_distance)
+    gather = lambda postings: postings.groupBy("posting").agg(F.collect_list("print").alias("prints")).filter(F.size("prints") > 1)
+    lists = gather(first.filter(F.col("size").between(2, long_list))).union(gather(again))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -34,8 +34,8 @@ def test_fingerprint_counts_bits():
     assert fingerprint("a b c " * 100_000, 3) == fingerprint("a b c " * 10_000, 3)
 
 
-@pytest.mark.parametrize("distance", [0, 1, 2, 3])
-def test_every_near_pair_is_connected(spark, distance):
+@pytest.mark.parametrize(("distance", "long_list"), [(0, 4000), (1, 4000), (2, 4000), (2, 1), (2, 3), (3, 4000), (7, 40)])
+def test_every_near_pair_is_connected(spark, distance, long_list):
     rng = random.Random(distance)
     prints = {0, 2**64 - 1}
     for _ in range(12):
@@ -45,7 +45,7 @@ def test_every_near_pair_is_connected(spark, distance):
             for _ in range(rng.randint(1, 4)):
                 p ^= 1 << rng.randrange(64)
     signed = sorted(p - 2**64 if p >= 2**63 else p for p in prints)
-    found = {r.node: r.component for r in connected_components(near_prints(spark.createDataFrame([(p,) for p in signed], "print long"), distance)).collect()}
+    found = {r.node: r.component for r in connected_components(near_prints(spark.createDataFrame([(p,) for p in signed], "print long"), distance, long_list)).collect()}
     expected = components(signed, lambda a, b: (a ^ b).bit_count() <= distance if (a < 0) == (b < 0) else ((a ^ b) & (2**64 - 1)).bit_count() <= distance)
     assert {p: found.get(p, p) for p in signed} == expected
 
