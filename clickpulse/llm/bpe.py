@@ -2,10 +2,11 @@
 
 No merge can join two bytes that never stand side by side inside a token of
 the vocabulary.  Where such a pair also ends a word, the text on either side
-encodes the same with or without the other.  Long texts are cut there, the
-fragments are encoded on their own, and their ids are concatenated.  Special
-tokens are taken out first, so no cut can fall inside one, and so are very
-long runs of white space, which the word pattern can't match.
+encodes the same with or without the other.  Texts are cut at all those
+places, each distinct fragment is encoded once for a group of rows, and the
+ids of a text's fragments are concatenated.  Special tokens are taken out
+first, so no cut can fall inside one, and so are very long runs of white
+space, which the word pattern can't match.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from __future__ import annotations
 import json
 import re
 import string
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from pyspark.sql import DataFrame
 
 RESULT = "doc_id long, n_tokens long, ids array<int>, decoded string"
 
-#: Fragments end at the first certain cut after this many characters.
-FRAGMENT = 4000
+#: Fragments of a text that are looked up at once.
+FRAGMENTS = 100_000
 
 #: Rows are encoded in groups of about this many bytes of text.
 GROUP_BYTES = 4_000_000
@@ -47,21 +48,36 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def certain_cuts(tokens: list[bytes]) -> str:
-    """A pattern for the places where a text may be cut: between two ASCII
-    characters that no token has side by side and that never share a word.
+def certain_cuts(tokens: list[bytes]) -> np.ndarray:
+    """Whether a text may be cut between two bytes: a table by left and right
+    byte.  They are ASCII characters that no token has side by side and that
+    never share a word.
 
     A word ends where letters, digits, white space and other characters meet;
     only white space may belong to what follows, and an apostrophe too.
     """
-    joined = {t[i : i + 2] for t in tokens for i in range(len(t) - 1)}
     kinds = {c: kind for kind in (string.ascii_letters, string.digits, " \n\t\r") for c in kind}
     left = [c for c in map(chr, range(0x21, 0x7F)) if c != "'"]
-    right = [*left, "'", *" \n\t\r"]
-    after = defaultdict(list)
+    cuts = np.zeros((256, 256), bool)
     for a in left:
-        after["".join(b for b in right if kinds.get(a) != kinds.get(b) and (a + b).encode() not in joined)].append(a)
-    return "|".join(f"(?<=[{re.escape(''.join(a))}])(?=[{re.escape(b)}])" for b, a in after.items() if b)
+        for b in [*left, "'", *" \n\t\r"]:
+            cuts[ord(a), ord(b)] = kinds.get(a) != kinds.get(b)
+    for token in tokens:
+        pairs = np.frombuffer(token, np.uint8)
+        cuts[pairs[:-1], pairs[1:]] = False
+    return cuts
+
+
+class Fragments(dict[bytes, list[int]]):
+    """The ids of each distinct fragment, encoded when first asked for."""
+
+    def __init__(self, model: tiktoken.Encoding):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, fragment: bytes) -> list[int]:
+        ids = self[fragment] = self.model.encode_ordinary(fragment.decode())
+        return ids
 
 
 class ForcedBoundaryEncoder:
@@ -71,7 +87,7 @@ class ForcedBoundaryEncoder:
     where a text holds them, become single ids.
     """
 
-    def __init__(self, spec: str, fragment: int = FRAGMENT, long_space: int = LONG_SPACE):
+    def __init__(self, spec: str, long_space: int = LONG_SPACE):
         config = json.loads(spec)
         model, words = config["model"], config["pre_tokenizer"]
         if config.get("normalizer") or words["type"] != "ByteLevel" or words["add_prefix_space"] or model["type"] != "BPE":
@@ -88,9 +104,23 @@ class ForcedBoundaryEncoder:
         self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
         self.long_space = long_space
         self.long_spaces = re.compile(rf"([{SPACE}](?<![{SPACE}][{SPACE}])[{SPACE}]{{{long_space - 1},}}(?![^{SPACE}]))")
-        self.fragments = re.compile(rf"(?s).{{{fragment},}}?(?:{certain_cuts(list(ranks))})|.+")
-
-    def encode(self, text: str) -> np.ndarray:
+        self.cuts = certain_cuts(list(ranks))
+
+    def encode_words(self, text: str, known: Fragments) -> Iterator[np.ndarray]:
+        """Ids of a text without special tokens and long white space."""
+        data = text.encode()
+        codes = np.frombuffer(data, np.uint8)
+        ends = np.append(np.flatnonzero(self.cuts[codes[:-1], codes[1:]]) + 1, len(data))
+        begin = 0
+        for first in range(0, len(ends), FRAGMENTS):
+            part = ends[first : first + FRAGMENTS].tolist()
+            fragments = map(data.__getitem__, map(slice, [begin, *part[:-1]], part))
+            yield np.fromiter(chain.from_iterable(map(known.__getitem__, fragments)), np.uint32)
+            begin = part[-1]
+
+    def encode(self, text: str, known: Fragments | None = None) -> np.ndarray:
+        """Ids of a text; ``known`` holds fragments that other texts share."""
+        known = Fragments(self.model) if known is None else known
         ids = []
         for i, part in enumerate(self.specials.split(text)):
             if i % 2:
@@ -100,14 +130,14 @@ class ForcedBoundaryEncoder:
                 if j % 2:
                     ids.append(self.spaces.encode_to_numpy(piece))
                 else:
-                    ids += [self.model.encode_to_numpy(f, disallowed_special=()) for f in self.fragments.findall(piece)]
+                    ids += self.encode_words(piece, known)
         return np.concatenate(ids) if ids else np.empty(0, np.uint32)
 
     def decode(self, ids: np.ndarray) -> str:
         return self.model.decode_bytes(ids.tolist()).decode("utf-8", "replace")
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_path: str, decode: bool = True) -> DataFrame:
     """Token ids of each whole text, and the text they decode to.
 
     ``tokenizer_path`` names a byte-level BPE file of the ``tokenizers``
@@ -116,8 +146,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     ``skip_special_tokens=False``.
 
     Returns one row per input row: ``doc_id``, ``n_tokens``, ``ids``,
-    ``decoded``.  Null and empty texts have no tokens and decode to an empty
-    text.  Other columns are ignored; an empty table gives an empty result.
+    ``decoded``, which is null without ``decode``.  Null and empty texts have
+    no tokens and decode to an empty text.  Other columns are ignored; an empty
+    table gives an empty result.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -128,14 +159,15 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             rows = max(1, batch.num_rows * GROUP_BYTES // max(1, batch.nbytes))
             for begin in range(0, batch.num_rows, rows):
                 part = batch.slice(begin, rows)
-                found = [encoder.encode(text or "") for text in part["text"].to_pylist()]
+                known = Fragments(encoder.model)
+                found = [encoder.encode(text or "", known) for text in part["text"].to_pylist()]
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 yield pa.record_batch(
                     {
                         "doc_id": part["doc_id"].cast(pa.int64()),
                         "n_tokens": pa.array(np.diff(ends), pa.int64()),
                         "ids": pa.ListArray.from_arrays(ends, np.concatenate(found).astype(np.int32)),
-                        "decoded": pa.array(map(encoder.decode, found), pa.string()),
+                        "decoded": pa.array(map(encoder.decode, found), pa.string()) if decode else pa.nulls(len(found), pa.string()),
                     }
                 )
 

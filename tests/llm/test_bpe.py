@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickpulse.llm.bpe import ForcedBoundaryEncoder, encode_texts
+from clickpulse.llm.bpe import ForcedBoundaryEncoder, Fragments, encode_texts
 from tests.llm.rows import by_id, documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -32,7 +32,7 @@ def test_equals_the_library(spark, library):
 
 @pytest.mark.parametrize("long_space", [2, 100_000])
 def test_random_texts(library, long_space):
-    encoder = ForcedBoundaryEncoder(open(PATH, encoding="utf-8").read(), fragment=1, long_space=long_space)
+    encoder = ForcedBoundaryEncoder(open(PATH, encoding="utf-8").read(), long_space=long_space)
     rng = random.Random(2)
     letters = "  \n\t\r\x0b\x1c\x1f\x85\xa0 aabcdeSst'lv019.,!*éßж世\U0001f600́"
     for _ in range(4000):
@@ -40,6 +40,19 @@ def test_random_texts(library, long_space):
         assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_short_texts_are_cut_and_share_their_fragments(library):
+    encoder = ForcedBoundaryEncoder(open(PATH, encoding="utf-8").read())
+    known = Fragments(encoder.model)
+    for text in ("one two one", "two one two", "one,two 3 one"):
+        assert encoder.encode(text, known).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert {b"one", b" two", b" one", b"two"} <= known.keys() and len(known) < 9
+
+
+def test_decoding_can_be_left_out(spark):
+    rows = encode_texts(documents(spark, TEXTS), PATH, decode=False).collect()
+    assert {r.decoded for r in rows} == {None} and sum(r.n_tokens for r in rows) == sum(len(r.ids) for r in rows) > 0
+
+
 def test_very_long_white_space(library):
     encoder = ForcedBoundaryEncoder(open(PATH, encoding="utf-8").read())
     for text in ("a" + " " * 2_000_000 + "word", "\n" * 2_000_000):
