@@ -44,7 +44,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` of each document of the mix."""
-    encoded = encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), decode=False)
     return encoded.select("doc_id", "n_tokens", "ids")
 
 
