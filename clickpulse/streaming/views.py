@@ -184,6 +184,18 @@ def _merge_maps(a: Column, b: str) -> Column:
     return F.map_zip_with(a, F.col(b), lambda k, x, y: F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0)))
 
 
+def first_time_users(users: DataFrame, seen: DataFrame) -> DataFrame:
+    """Those of the persisted ``users`` of a batch that ``seen`` does not hold.
+
+    Counting them first tells Spark their size, so it sends them to where the
+    seen users are read and shuffles only those found again: never more than
+    the batch holds.  Seen users move only if the batch has too many of its own
+    to broadcast, as after a long stop.
+    """
+    users.count()
+    return users.join(seen.join(users, "user_id", "left_semi"), "user_id", "left_anti")
+
+
 def snapshot_at(spark, now: Generation, batch_id: int, processed_at: datetime, retention_days: int = 7) -> DataFrame:
     """The metric snapshot after ``batch_id``: running totals over all
     batches up to it and the live error figures at its processing time,
@@ -206,8 +218,7 @@ def snapshot_at(spark, now: Generation, batch_id: int, processed_at: datetime, r
     users = new.filter(F.col("grouping") == "user_id").select("user_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         seen = now.read(spark, "seen_users", tables.SEEN_USERS).filter(batch <= since).select("user_id")
-        first_time = users.join(seen.join(users, "user_id", "left_semi"), "user_id", "left_anti")
-        rows = first_time.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows = first_time_users(users, seen).withColumn("batch_id", F.lit(batch_id).cast("long"))
         delta_io.write_batches(rows, f"{now.folder}/seen_users")
         n_new_users = now.read(spark, "seen_users", tables.SEEN_USERS).filter(batch == batch_id).count()
     finally:

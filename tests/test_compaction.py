@@ -19,6 +19,7 @@ from clickpulse.sources.topics import RECORD_SCHEMA
 from clickpulse.streaming import generations, views
 from clickpulse.streaming.compaction import compact
 from clickpulse.streaming.counting import CountingStream
+from clickpulse.streaming.views import first_time_users
 
 START = datetime(2026, 3, 10, 10, tzinfo=timezone.utc)
 
@@ -131,3 +132,15 @@ def test_reports_before_any_event(spark):
         CountingStream(root, archive=True, snapshots=True).process(batch, 0)
     assert views.positions(spark, root).collect() == [("events.x", 0, 1, False)]
     assert views.latest_snapshot(spark, root).first().total_events == 0
+
+
+def test_seen_users_are_not_shuffled(spark, tmp_path):
+    """The plan's estimate for the batch is large, its real size is small."""
+    spark.range(1000).select(F.col("id").cast("string").alias("user_id")).write.parquet(f"{tmp_path}/seen")
+    few = spark.range(10**8).filter("id % 20000000 = 990").select(F.col("id").cast("string").alias("user_id"))
+    users = few.distinct().persist()
+    new = first_time_users(users, spark.read.parquet(f"{tmp_path}/seen"))
+    plan = new._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("BroadcastHashJoin" in line for line in plan if "LeftSemi" in line)
+    assert sorted(r.user_id for r in new.collect()) == ["20000990", "40000990", "60000990", "80000990"]
+    users.unpersist()
