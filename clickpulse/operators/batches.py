@@ -158,6 +158,13 @@ def basis_user_sketches(basis: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     )
 
 
+def ranges_by_part(offsets: DataFrame, span: int) -> DataFrame:
+    """Distinct ranges of read offsets, one row for each ``part`` of ``span``
+    offsets that they touch; ranges that hold none are left out."""
+    ends = [F.floor(F.col(c) / span) for c in ("first_offset", "last_offset")]
+    return offsets.distinct().filter("first_offset <= last_offset").withColumn("part", F.explode(F.sequence(*ends)))
+
+
 def batch_lag(records: DataFrame, offsets: DataFrame, span: int = 10_000) -> DataFrame:
     """Per micro-batch, how long its records had waited when it began.
 
@@ -168,9 +175,7 @@ def batch_lag(records: DataFrame, offsets: DataFrame, span: int = 10_000) -> Dat
     position = ["topic", "topic_partition", "record_offset"]
     arrived = records.select(*position, "received_at").dropDuplicates(position)
     arrived = arrived.withColumn("part", F.floor(F.col("record_offset") / span))
-    ends = [F.floor(F.col(c) / span) for c in ("first_offset", "last_offset")]
-    ranges = offsets.distinct().filter("first_offset <= last_offset").withColumn("part", F.explode(F.sequence(*ends)))
-    read = arrived.join(ranges, ["topic", "topic_partition", "part"]).filter(
+    read = arrived.join(ranges_by_part(offsets, span), ["topic", "topic_partition", "part"]).filter(
         F.col("record_offset").between(F.col("first_offset"), F.col("last_offset"))
     )
     lag = F.unix_micros("processed_at") - F.unix_micros("received_at")

@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.timeparse import instant
 from clickpulse.operators import batches as B
+from clickpulse.operators import cleaning, commerce
 from clickpulse.operators import decode as D
 from clickpulse.operators import expiry as X
 from clickpulse.operators import ingest as I
+from clickpulse.operators import monitoring
 from clickpulse.operators import reports as R
 from clickpulse.operators import rollups as A
 from clickpulse.operators import sessions
@@ -480,6 +482,38 @@ def purchase_attribution(spark, root):
     return sessions.purchase_attribution(_timed_feed(spark, root))
 
 
+# --- cleaning, sales, monitoring -------------------------------------------------
+
+def clean_events(spark, root):
+    """Events once each, with parsed times and one spelling per value."""
+    return cleaning.clean_events(_feed(spark, root))
+
+
+def daily_revenue(spark, root):
+    """Orders, buyers, units and revenue per day and currency."""
+    return commerce.daily_revenue(_feed(spark, root))
+
+
+def related_pages(spark, root, limit=10):
+    """For every page, the ``limit`` pages that share most of its visitors."""
+    return commerce.related_pages(_feed(spark, root), limit)
+
+
+def error_groups(spark, root):
+    """Error events grouped by cause, with their users and first and last time."""
+    return monitoring.error_groups(_feed(spark, root))
+
+
+def traffic_anomalies(spark, root, factor=4):
+    """Arrivals per event type and hour against what is usual at that time of day."""
+    return monitoring.traffic_anomalies(_feed(spark, root), factor)
+
+
+def offset_audit(spark, root):
+    """Per topic partition: records the counting stream skipped or read again."""
+    return monitoring.offset_audit(tables.wire_messages(spark, root), tables.read_table(spark, root, "batch_offsets"))
+
+
 # --- topic records --------------------------------------------------------------
 
 def subscribe_topics(spark, root, prefix="events"):
