@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.timeparse import duration_micros, event_time, instant, minute_end, utc_date, window_start
 from clickpulse.operators import batches as B
+from clickpulse.operators.decode import POSITION
 from clickpulse.operators.ordering import running_sum, with_previous
 from clickpulse.operators.windows import error_rate
 from clickpulse.sources import versions
@@ -139,24 +140,35 @@ def cumulative_maps(per: DataFrame, key: str, batches: DataFrame, alias: str) ->
     )
 
 
-def live_errors_at_batches(error_deltas: DataFrame, batches: DataFrame, ttl="1 hour") -> DataFrame:
+def sees_until(times: DataFrame, ttl="1 hour") -> DataFrame:
+    """For each batch of ``times`` (``batch_id``, ascending with
+    ``processed_at``), the last one at most ``ttl`` after it: ``live_until``."""
+    ttl_us = duration_micros(ttl)
+    at = F.unix_micros("processed_at")
+    times = times.select("batch_id", at.alias("at"), F.floor(at / ttl_us).alias("block"))
+    # What is at most one ``ttl`` later lies in the same block or the next.
+    later = times.select("block", F.col("batch_id").alias("other"), F.col("at").alias("other_at"))
+    near = times.withColumn("block", F.explode(F.array("block", F.col("block") + 1))).join(later, "block")
+    return near.filter(F.col("other_at").between(F.col("at"), F.col("at") + ttl_us)).groupBy("batch_id").agg(F.max("other").alias("live_until"))
+
+
+def live_errors_at_batches(error_deltas: DataFrame, batches: DataFrame) -> DataFrame:
     """For each batch, errors summed over the windows live at its
     processing time and the rate of the newest live window.
 
-    Writes happen on the one-minute batch grid, so a write of batch ``p`` is
-    the latest one of its window from snapshot ``p`` until the window's next
-    write, and live for at most ``ttl`` minutes after it; each write is
-    expanded over those (at most ttl/1 minute + 1) snapshot batches.
+    A write of batch ``p`` is the latest one of its window from snapshot ``p``
+    until the window's next write, and live up to batch ``live_until``; each
+    write is expanded over those snapshots.  A write that comes later than that
+    starts its window's counters again.
     """
-    ttl_batches = duration_micros(ttl) // duration_micros("1 minute")
     w = Window.partitionBy("window_start").orderBy("batch_id")
-    d = error_deltas.withColumn("_gap", F.col("batch_id") - F.lag("batch_id").over(w))
-    d = d.withColumn("_new_run", F.when(F.col("_gap").isNull() | (F.col("_gap") > ttl_batches), 1).otherwise(0))
+    seen = F.col("batch_id") <= F.lag("live_until").over(w)
+    d = error_deltas.withColumn("_new_run", F.when(seen, 0).otherwise(1))
     d = d.withColumn("_run", F.sum("_new_run").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     d = d.withColumn("_next", F.lead("batch_id").over(w))
     run = Window.partitionBy("window_start", "_run").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_total", F.sum("total").over(run)).withColumn("_errors", F.sum("errors").over(run))
-    until = F.least(F.coalesce(F.col("_next") - 1, F.col("batch_id") + ttl_batches), F.col("batch_id") + ttl_batches)
+    until = F.least(F.col("_next") - 1, "live_until")
     live = d.select(
         "window_start",
         "_errors",
@@ -192,7 +204,12 @@ def snapshot_basis(ev: DataFrame) -> DataFrame:
     Columns: ``part`` (type, device, user or window), the five key columns
     (null outside the part), ``n``, ``errors``, ``first_batch``.
     """
-    rows = B.with_batch(ev).withColumn("ts", event_time("timestamp"))
+    return basis_of_batches(B.with_batch(ev))
+
+
+def basis_of_batches(ev: DataFrame) -> DataFrame:
+    """``snapshot_basis`` of events that carry their ``batch_id``."""
+    rows = ev.withColumn("ts", event_time("timestamp"))
     rows = rows.withColumn("window_start", F.when(F.col("ts").isNotNull(), window_start("ts")))
     sets = [list(v) for v in BASIS_SETS.values()]
     agg = rows.groupingSets(sets, *_BASIS_COLS).agg(
@@ -210,8 +227,11 @@ def snapshot_basis(ev: DataFrame) -> DataFrame:
     return agg.select(part.alias("part"), *_BASIS_COLS, "n", "errors", "first_batch")
 
 
-def snapshots_from_basis(basis: DataFrame, ttl="1 hour", retention="7 days") -> DataFrame:
-    """One snapshot per non-empty batch, from ``snapshot_basis`` rows."""
+def snapshots_from_basis(basis: DataFrame, ttl="1 hour", retention="7 days", times: DataFrame | None = None) -> DataFrame:
+    """One snapshot per non-empty batch, from ``snapshot_basis`` rows.
+
+    ``times`` gives each batch's ``processed_at``; without it, batches are the
+    minutes of arrival."""
     part = F.col("part")
     per_type = basis.filter(part == "type").select("event_type", "batch_id", "n")
     per_device = basis.filter(part == "device").select("device", "batch_id", "n")
@@ -226,9 +246,16 @@ def snapshots_from_basis(basis: DataFrame, ttl="1 hour", retention="7 days") ->
     totals = running_sum(counts, "batch_id", ["events", "new_users"], ["total_events", "total_unique_users"])
     types = cumulative_maps(per_type, "event_type", batches, "event_breakdown")
     devices = cumulative_maps(per_device, "device", batches, "device_counts")
-    errs = live_errors_at_batches(windows, batches, ttl)
+    if times is None:
+        times = batches.withColumn("processed_at", minute_end("batch_id"))
+        minutes = duration_micros(ttl) // duration_micros("1 minute")
+        windows = windows.withColumn("live_until", F.col("batch_id") + minutes)
+    else:
+        windows = windows.join(sees_until(times, ttl), "batch_id")
+    errs = live_errors_at_batches(windows, batches)
+    totals = totals.join(times, "batch_id")
     snap = totals.join(types, "batch_id", "left").join(devices, "batch_id", "left").join(errs, "batch_id", "left")
-    snapshot_ts = minute_end("batch_id")
+    snapshot_ts = F.col("processed_at")
     empty = F.create_map().cast("map<string,bigint>")
     return snap.select(
         "batch_id",
@@ -249,6 +276,18 @@ def metric_snapshots(ev: DataFrame, ttl="1 hour", retention="7 days") -> DataFra
     return snapshots_from_basis(snapshot_basis(ev), ttl, retention)
 
 
+def processed_events(events: DataFrame, offsets: DataFrame, span: int = 10_000) -> DataFrame:
+    """Events of distinct record positions with the time ``processed_at`` of the
+    batch that read them, the earliest if several did.  Events that no batch in
+    ``offsets`` read are left out."""
+    ranges = B.ranges_by_part(offsets.select("topic", "topic_partition", "first_offset", "last_offset", "processed_at"), span)
+    read = events.withColumn("part", F.floor(F.col("record_offset") / span)).join(ranges, ["topic", "topic_partition", "part"])
+    read = read.filter(F.col("record_offset").between(F.col("first_offset"), F.col("last_offset")))
+    values = ["user_id", "event_type", "device", "timestamp"]
+    once = read.groupBy(*POSITION).agg(F.min("processed_at").alias("processed_at"), F.min(F.struct(*values)).alias("event"))
+    return once.select("processed_at", "event.*")
+
+
 def snapshot_gaps(store: DataFrame, threshold="1 hour") -> DataFrame:
     """Times between consecutive snapshots longer than ``threshold``: the
     counting stream was stopped."""

@@ -30,6 +30,7 @@ from clickpulse.operators import rollups as A
 from clickpulse.operators import sessions
 from clickpulse.operators import snapshots as S
 from clickpulse.operators import windows as W
+from clickpulse.operators.ordering import global_rank
 from clickpulse.session import work_dir
 from clickpulse.sources import archive as archive_io
 from clickpulse.sources import deltas as delta_io
@@ -436,6 +437,20 @@ def metric_snapshots(spark, root, ttl=WINDOW_TTL):
     return S.read_snapshot_store(spark, path, snapshots.schema)
 
 
+def snapshot_backfill(spark, root, ttl=WINDOW_TTL):
+    """Rebuild the snapshots of the counting stream's real batches, whose times
+    come from its offset log; written keyed by snapshot time and read back."""
+    events = D.decode_messages(tables.wire_messages(spark, root))
+    events_path, basis_path, path = (work_dir(spark, f"backfill_{part}") for part in ("events", "basis", "snapshots"))
+    S.processed_events(events, tables.read_table(spark, root, "batch_offsets")).write.parquet(events_path)
+    events = spark.read.parquet(events_path)
+    times = global_rank(events.select("processed_at").distinct(), [F.col("processed_at")], "batch_id")
+    S.basis_of_batches(events.join(times, "processed_at")).write.parquet(basis_path)
+    snapshots = S.snapshots_from_basis(spark.read.parquet(basis_path), ttl, times=times)
+    S.write_snapshot_store(snapshots, path)
+    return S.read_snapshot_store(spark, path, snapshots.schema).drop("batch_id")
+
+
 def snapshot_gaps(spark, root, threshold="1 hour"):
     """Periods without a stored snapshot that exceed ``threshold``."""
     return S.snapshot_gaps(S.snapshot_store(tables.snapshot_writes(spark, root)), threshold)

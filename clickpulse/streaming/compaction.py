@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators import batches as B
+from clickpulse.operators.visits import merged_parts
 from clickpulse.sources import archive as archive_io
 from clickpulse.sources import deltas as delta_io
 from clickpulse.streaming import generations, tables
@@ -40,6 +41,8 @@ def folded(rows: DataFrame, name: str, finished: int) -> DataFrame:
     if name in FOLDS:
         keys, merge, column = FOLDS[name]
         old = old.groupBy(*keys).agg(merge(column).alias(column))
+    if name == "visits":
+        old = merged_parts(old)
     return old.withColumn("batch_id", last).unionByName(new)
 
 

@@ -15,7 +15,8 @@ and per micro-batch:
    and per-window distinct-user sketches (``window_sketches``);
 6. brings the counters that have not expired up to date (``live``);
 7. optionally writes one metric snapshot (``snapshots``), keeping the
-   users seen so far in ``seen_users``.
+   users seen so far in ``seen_users``;
+8. optionally writes what it adds to each user's visits (``visits``).
 
 Every table is partitioned by ``batch_id`` and written with dynamic
 partition overwrite, so a batch replayed after a restart replaces its own
@@ -49,6 +50,7 @@ from clickpulse.functions.events import EVENT_FIELDS
 from clickpulse.functions.timeparse import event_time
 from clickpulse.operators import rollups
 from clickpulse.operators.decode import POSITION, checked_records
+from clickpulse.operators.visits import visit_parts
 from clickpulse.operators.windows import users_sketch, windowed
 from clickpulse.sources import archive as archive_io
 from clickpulse.sources import deltas as delta_io
@@ -82,7 +84,14 @@ class CountingStream:
     """Per-batch processing of the counting stream, writing under ``root``."""
 
     def __init__(
-        self, root: str, archive: bool = False, snapshots: bool = False, ttl: str = "1 hour", clock=None, compact_every: int | None = 100
+        self,
+        root: str,
+        archive: bool = False,
+        snapshots: bool = False,
+        ttl: str = "1 hour",
+        clock=None,
+        compact_every: int | None = 100,
+        visits: bool = False,
     ):
         self.root = root.rstrip("/")
         self.archive = archive
@@ -90,6 +99,7 @@ class CountingStream:
         self.ttl = ttl
         self.clock = clock or (lambda: datetime.now(timezone.utc))
         self.compact_every = compact_every
+        self.visits = visits
 
     def _begin(self, spark: SparkSession, batch_id: int) -> tuple[Generation, datetime]:
         """The generation to write to and the processing time of ``batch_id``:
@@ -153,6 +163,8 @@ class CountingStream:
             write(win.groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("n")), "window_deltas")
             write(win.groupBy("window_start").agg(users_sketch("user_id").alias("users_sketch")), "window_sketches")
             write(views.live_after(spark, now, batch_id, processed_at, self.ttl), "live")
+            if self.visits:
+                write(visit_parts(events), "visits")
             if self.snapshots:
                 try:
                     write(views.snapshot_at(spark, now, batch_id, processed_at), "snapshots")
@@ -173,13 +185,16 @@ def start_counting_stream(
     processing_time: str | None = None,
     clock=None,
     compact_every: int | None = 100,
+    visits: bool = False,
 ) -> StreamingQuery:
     """Start the counting stream over streaming ``records``.
 
     The output tables live under ``root`` and belong to one checkpoint
     (``root/_checkpoint`` by default): batch ids restart with a new one.
     """
-    sink = CountingStream(root, archive=archive, snapshots=snapshots, ttl=ttl, clock=clock, compact_every=compact_every)
+    sink = CountingStream(
+        root, archive=archive, snapshots=snapshots, ttl=ttl, clock=clock, compact_every=compact_every, visits=visits
+    )
     writer = (
         records.writeStream.foreachBatch(sink.process)
         .option("checkpointLocation", checkpoint or f"{root.rstrip('/')}/_checkpoint")

@@ -18,6 +18,7 @@ WINDOW_DELTAS = "window_start timestamp, event_type string, n long, batch_id lon
 WINDOW_SKETCHES = "window_start timestamp, users_sketch binary, batch_id long"
 POSITIONS = "topic string, topic_partition int, offset_range long, span long, offsets binary, batch_id long"
 SEEN_USERS = "user_id string, batch_id long"
+VISITS = "user_id string, page_url string, began timestamp, ended timestamp, events long, errors long, batch_id long"
 
 #: Counters that had not expired after the batch: of a window and type, or of
 #: the whole window where ``event_type`` is null.
@@ -36,6 +37,7 @@ KEPT = {
     "window_sketches": WINDOW_SKETCHES,
     "positions": POSITIONS,
     "seen_users": SEEN_USERS,
+    "visits": VISITS,
     "live": LIVE,
     "snapshots": SNAPSHOTS,
 }

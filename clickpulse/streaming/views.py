@@ -20,6 +20,7 @@ from clickpulse.operators import batches as B
 from clickpulse.operators import expiry as X
 from clickpulse.operators import reports as R
 from clickpulse.operators import snapshots as S
+from clickpulse.operators import visits as V
 from clickpulse.operators.windows import error_rate
 from clickpulse.sources import archive as archive_io
 from clickpulse.sources import deltas as delta_io
@@ -69,6 +70,11 @@ def unique_users(spark, root) -> DataFrame:
     )
 
 
+def visits(spark, root) -> DataFrame:
+    """Visits over every batch written, if the stream keeps them."""
+    return V.visits(_read(spark, root, "visits"))
+
+
 def _since(at, ttl: str) -> Column:
     return F.timestamp_micros(F.unix_micros(instant(at)) - duration_micros(ttl))
 
