@@ -22,6 +22,7 @@ from clickpulse.functions.timeparse import instant
 from clickpulse.operators import batches as B
 from clickpulse.operators import cleaning, commerce
 from clickpulse.operators import decode as D
+from clickpulse.operators import erasure
 from clickpulse.operators import expiry as X
 from clickpulse.operators import ingest as I
 from clickpulse.operators import monitoring
@@ -377,6 +378,15 @@ def archive_daily_type_counts(spark, root, event_types=None, dates=None):
     return archive_io.archive_daily_type_counts(archive_io.read_archive(spark, path, event_types, dates))
 
 
+def inactive_user_erasure(spark, root, cutoff=DELTA_CUTOFF):
+    """Archive and count the feed, erase the users who have stayed away since
+    ``cutoff`` from both, and read the counts back."""
+    table = work_dir(spark, "erasable_archive")
+    erasure.create(_feed(spark, root), table)
+    erasure.erase_inactive(spark, table, cutoff)
+    return erasure.counts(spark, table)
+
+
 # --- snapshots ----------------------------------------------------------------
 
 def _store(spark, root, start=None, end=None):

@@ -37,6 +37,16 @@ def archive_rows(ev: DataFrame, *more: str) -> DataFrame:
     return ev.select(*EVENT_FIELDS, ts.alias("ts"), *more).withColumn("date", utc_date("ts"))
 
 
+#: The columns an archive is partitioned by.
+LAYOUT = ("event_type", "date")
+
+
+def archive_files(ev: DataFrame, *more: str) -> DataFrame:
+    """Events as archive files hold them, with the exact type beside the
+    partition's."""
+    return archive_rows(ev, *more).withColumn(_EXACT_TYPE, F.col("event_type"))
+
+
 def write_archive(ev: DataFrame, path: str, part: str | None = None) -> None:
     """Append events to the archive at ``path``.
 
@@ -44,7 +54,7 @@ def write_archive(ev: DataFrame, path: str, part: str | None = None) -> None:
     archive: its values get sub-partitions of their own, and writing a part
     again replaces its files instead of adding a copy.
     """
-    rows = archive_rows(ev, *([part] if part else [])).withColumn(_EXACT_TYPE, F.col("event_type"))
+    rows = archive_files(ev, *([part] if part else []))
     # Rebalanced by partition so each (type, date) gets few, full files;
     # adaptive execution splits a type or day holding many rows.
     writer = rows.hint("rebalance", "event_type", "date").write
@@ -83,6 +93,14 @@ def read_parts(spark: SparkSession, path: str, part: str) -> DataFrame:
     return _exact(read_if_present(spark, path, schema), part)
 
 
+def read_folders(spark: SparkSession, folders: list[str], base: str, *times: str) -> DataFrame:
+    """Events in some ``folders`` of archives below ``base``, with the timestamp
+    columns ``times`` that were written beside them."""
+    schema = T.StructType([*ARCHIVE_FILE_SCHEMA, *[T.StructField(c, T.TimestampType()) for c in times]])
+    files = spark.read.option("basePath", base).schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return _exact(files, *times)
+
+
 def archive_daily_type_counts(archived: DataFrame) -> DataFrame:
     """Events per exact event type and UTC event date (null date its own group)."""
     return archived.groupBy("event_type", "date").agg(F.count(F.lit(1)).alias("n"))
