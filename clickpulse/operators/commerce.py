@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.events import evaluated_once, parse_json_text
 from clickpulse.functions.timeparse import event_time, utc_date
 from clickpulse.operators.cleaning import sent_once
+from clickpulse.operators.ordering import global_rank
 
 
 def daily_revenue(ev: DataFrame) -> DataFrame:
@@ -37,16 +38,62 @@ def daily_revenue(ev: DataFrame) -> DataFrame:
     )
 
 
-def related_pages(ev: DataFrame, limit: int = 10, busy: int = 1000) -> DataFrame:
+#: Bits of a page's code that hold its number; those above hold its visitors.
+_NUMBER_BITS = 32
+
+
+def _visitors(code: str) -> Column:
+    return F.shiftright(code, _NUMBER_BITS)
+
+
+def _number(code: str) -> Column:
+    return F.col(code).bitwiseAND(F.lit(2**_NUMBER_BITS - 1))
+
+
+def _met(visits: DataFrame) -> DataFrame:
+    """Per pair of page codes ``a < b`` in ``user_id, code``: the ``common`` visitors.
+
+    A visitor's codes travel as one list per page, to the page with the fewest
+    visitors, so a pair costs one number and no page gathers very many.  They
+    are counted where they arrive."""
+    lists = visits.groupBy("user_id").agg(F.array_sort(F.collect_list("code")).alias("codes"))
+    later = lists.select("codes", F.posexplode("codes").alias("at", "a")).filter(F.col("at") + 1 < F.size("codes"))
+    later = later.select("a", F.slice("codes", F.col("at") + 2, F.size("codes")).alias("others")).repartition("a")
+    return later.select("a", F.explode("others").alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
+
+
+def _with_crowds(met: DataFrame, pages: DataFrame, limit: int) -> DataFrame:
+    """``met`` with the visitors that ``pages`` have in common in their ``crowd``,
+    and with the pairs that share only such visitors and can be among the best."""
+    crowded = pages.filter("size(crowd) > 0")
+    smallest = Window.partitionBy("crowd").orderBy("code")
+    heads = crowded.withColumn("place", F.row_number().over(smallest)).filter(F.col("place") <= limit + 1)
+    members = crowded.select("crowd").distinct().withColumn("user_id", F.explode("crowd"))
+    meeting = members.join(members.withColumnRenamed("crowd", "other"), "user_id").select("crowd", "other").distinct()
+    pairs = crowded.select("crowd", F.col("code").alias("p")).join(meeting, "crowd").join(
+        heads.select(F.col("crowd").alias("other"), F.col("code").alias("q")), "other"
+    )
+    pairs = pairs.filter("p <> q").select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"), F.lit(0).alias("common"))
+    pairs = met.union(pairs).groupBy("a", "b").agg(F.sum("common").alias("common"))
+    for side in "ab":
+        pairs = pairs.join(pages.select(F.col("code").alias(side), F.col("crowd").alias(f"{side}_crowd")), side)
+    return pairs.select("a", "b", (F.col("common") + F.size(F.array_intersect("a_crowd", "b_crowd"))).alias("common"))
+
+
+def related_pages(ev: DataFrame, limit: int = 10, busy: int = 5000) -> DataFrame:
     """For every page, the ``limit`` pages whose visitors overlap most with its
     own: users who visited both over users who visited either, ties by page.
 
-    Pages meet through their common visitors.  A visitor of more than ``busy``
-    pages would bring the square of that many pairs, so pages that only such
-    visitors share are found another way.  Pages with the same busy visitors
-    (``crowd``) overlap with a given page in the same number of them, so those
-    with the fewest visitors come first, and ``limit`` of each crowd are enough
-    (one more, as a page is not related to itself).  The result is the same.
+    Pages meet through their common visitors, as codes: the number of visitors,
+    then the page's place among all pages by name.  So a pair is scored and
+    ranked without looking its pages up.
+
+    A visitor of more than ``busy`` pages would bring the square of that many
+    pairs, so pages that only such visitors share are found another way.  Pages
+    with the same busy visitors (``crowd``) overlap with a given page in the same
+    number of them, so those with the fewest visitors come first, and ``limit`` of
+    each crowd are enough (one more, as a page is not related to itself).  The
+    result is the same.
     """
     visits = ev.filter("page_url is not null").select("user_id", "page_url").distinct()
     visits = visits.withColumn("is_busy", F.count(F.lit(1)).over(Window.partitionBy("user_id")) > busy)
@@ -55,28 +102,18 @@ def related_pages(ev: DataFrame, limit: int = 10, busy: int = 1000) -> DataFrame
     pages = visits.groupBy("page_url").agg(
         F.count(F.lit(1)).alias("visitors"), F.array_sort(F.collect_set(F.when(F.col("is_busy"), F.col("user_id")))).alias("crowd")
     )
-    few = visits.filter("not is_busy")
-    both = few.select("user_id", F.col("page_url").alias("a")).join(few.select("user_id", F.col("page_url").alias("b")), "user_id")
-    met = both.filter("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
+    pages = global_rank(pages, [F.col("page_url")], "number")
+    pages = pages.withColumn("code", F.shiftleft("visitors", _NUMBER_BITS).bitwiseOR(F.col("number"))).checkpoint()
+    few = visits.filter("not is_busy and user_id is not null").join(pages.select("page_url", "code"), "page_url")
+    pairs = _met(few.select("user_id", "code"))
+    if not pages.filter("size(crowd) > 0").isEmpty():
+        pairs = _with_crowds(pairs, pages, limit)
 
-    crowded = pages.filter("size(crowd) > 0")
-    smallest = Window.partitionBy("crowd").orderBy("visitors", "page_url")
-    heads = crowded.withColumn("place", F.row_number().over(smallest)).filter(F.col("place") <= limit + 1)
-    members = crowded.select("crowd").distinct().withColumn("user_id", F.explode("crowd"))
-    meeting = members.join(members.withColumnRenamed("crowd", "other"), "user_id").select("crowd", "other").distinct()
-    busy_pairs = crowded.select("crowd", F.col("page_url").alias("p")).join(meeting, "crowd").join(
-        heads.select(F.col("crowd").alias("other"), F.col("page_url").alias("q")), "other"
-    )
-    busy_pairs = busy_pairs.filter("p <> q").select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"), F.lit(0).alias("common"))
-
-    pairs = met.union(busy_pairs).groupBy("a", "b").agg(F.sum("common").alias("common"))
-    of = lambda side: pages.select(*[F.col(c).alias(n) for c, n in (("page_url", side), ("visitors", f"{side}_visitors"), ("crowd", f"{side}_crowd"))])
-    shared = F.col("common") + F.size(F.array_intersect("a_crowd", "b_crowd"))
-    pairs = pairs.join(of("a"), "a").join(of("b"), "b").withColumn("common_users", shared)
-    score = F.col("common_users") / (F.col("a_visitors") + F.col("b_visitors") - F.col("common_users"))
-    ways = F.inline(F.array(*[F.struct(F.col(p).alias("page_url"), F.col(q).alias("related_page")) for p, q in ("ab", "ba")]))
-    scored = pairs.select(ways, "common_users", score.alias("score"))
-    best = Window.partitionBy("page_url").orderBy(F.desc("score"), "related_page")
-    return scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= limit).select(
-        "page_url", "rank", "related_page", "common_users", "score"
-    )
+    score = F.col("common") / (_visitors("a") + _visitors("b") - F.col("common"))
+    ways = F.inline(F.array(*[F.struct(_number(p).alias("page"), _number(q).alias("related")) for p, q in ("ab", "ba")]))
+    scored = pairs.select(ways, F.col("common").alias("common_users"), score.alias("score"))
+    best = Window.partitionBy("page").orderBy(F.desc("score"), "related")
+    top = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= limit)
+    for number, name in (("page", "page_url"), ("related", "related_page")):
+        top = top.join(pages.select(F.col("number").alias(number), F.col("page_url").alias(name)), number)
+    return top.select("page_url", "rank", "related_page", "common_users", "score")

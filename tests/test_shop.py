@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,12 @@ def test_related_pages_equal_all_pairs(spark, busy):
     assert {tuple(r) for r in related_pages(ev, limit=3, busy=busy).collect()} == expected
 
 
+def test_pairs_of_pages_are_counted_without_a_shuffle_of_their_own(spark):
+    ev = spark.createDataFrame([("u", "/a"), ("u", "/b")], "user_id string, page_url string")
+    plan = related_pages(ev)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(a#" in plan and not re.search(r"hashpartitioning\(a#\d+L?, b#", plan)
+
+
 def test_silence_and_surges_are_unusual(spark):
     hits = [{"received_at": dt.datetime(2026, 3, day, 9, i % 60)} for day in (1, 2, 3, 5) for i in range(25)]
     hits += [{"received_at": dt.datetime(2026, 3, 2, 23, 59), "event_type": ""}] * 5 + [{"received_at": dt.datetime(2026, 3, 3, 0, 0), "event_type": ""}] * 4
