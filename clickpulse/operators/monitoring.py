@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.events import parse_json_text
 from clickpulse.functions.timeparse import event_time, utc_date, window_start
-from clickpulse.operators.batches import ranges_by_part
+from clickpulse.operators.batches import READ_SPAN, ranges_by_part
 from clickpulse.operators.decode import subscribe_topics
 
 
@@ -62,7 +62,7 @@ def traffic_anomalies(ev: DataFrame, factor: float = 4) -> DataFrame:
     )
 
 
-def offset_audit(records: DataFrame, offsets: DataFrame, prefix: str = "events", span: int = 10_000) -> DataFrame:
+def offset_audit(records: DataFrame, offsets: DataFrame, prefix: str = "events", span: int = READ_SPAN) -> DataFrame:
     """Per topic partition: its records, those no batch read, those several
     batches read, and offsets that a batch read but that hold no record.
 

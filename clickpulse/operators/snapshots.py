@@ -276,7 +276,7 @@ def metric_snapshots(ev: DataFrame, ttl="1 hour", retention="7 days") -> DataFra
     return snapshots_from_basis(snapshot_basis(ev), ttl, retention)
 
 
-def processed_events(events: DataFrame, offsets: DataFrame, span: int = 10_000) -> DataFrame:
+def processed_events(events: DataFrame, offsets: DataFrame, span: int = B.READ_SPAN) -> DataFrame:
     """Events of distinct record positions with the time ``processed_at`` of the
     batch that read them, the earliest if several did.  Events that no batch in
     ``offsets`` read are left out."""

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.functions.events import EVENT_FIELDS
+from clickpulse.operators.batches import ranges_by_part
 from clickpulse.operators.cleaning import clean_events, page_path
 from clickpulse.operators.commerce import daily_revenue, related_pages
 from clickpulse.operators.monitoring import error_groups, offset_audit, traffic_anomalies
@@ -110,3 +111,8 @@ def test_offset_audit_equals_sets(spark, span):
     topics = spark.createDataFrame(records, "topic string, topic_partition int, record_offset long")
     log = spark.createDataFrame(ranges, "topic string, topic_partition long, batch_id long, first_offset long, last_offset long")
     assert {tuple(r) for r in offset_audit(topics, log.withColumn("processed_at", F.lit(None)), span=span).collect()} == expected
+
+
+def test_records_meet_few_of_many_short_ranges(spark):
+    log = spark.range(5000).selectExpr("'events.a' topic", "0 topic_partition", "id batch_id", "id first_offset", "id last_offset")
+    assert ranges_by_part(log).groupBy("topic", "topic_partition", "part").count().agg(F.max("count")).first()[0] <= 100
