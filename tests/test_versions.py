@@ -63,3 +63,9 @@ def test_the_newest_attempt_of_a_batch_counts(spark):
     assert read() == [(1, 10), (1, 11), (2, 20), (1500, 5)]
     delta_io.write_packed(deltas([(2, 7)]), path, attempt=2)
     assert read() == [(1, 10), (1, 11), (2, 7), (1500, 5)]
+
+
+def test_deltas_are_counted_after_one_shuffle_by_batch(spark, sf001):
+    plan = B.rollup_deltas(tables.event_feed(spark, sf001).drop("metadata"))._jdf.queryExecution().executedPlan().toString()
+    # By user, by page, and the few counts of types and devices, which are counted first.
+    assert plan.count("Exchange rangepartitioning(batch_id") == 3 and plan.count("Exchange hashpartitioning(") == 1
