@@ -20,12 +20,13 @@ def data_folder(table: str) -> str:
     return f"{table}/data"
 
 
-def write_parts(rows: DataFrame, table: str, part: str, within: tuple[str, ...] = ()) -> dict[int, str]:
+def write_parts(rows: DataFrame, table: str, part: str, within: tuple[str, ...] = (), placed: bool = False) -> dict[int, str]:
     """Write ``rows`` to a new folder for each value of their column ``part``,
     partitioned by the columns ``within`` it; not committed yet.  Adaptive
     execution splits parts that hold many rows."""
     folder, by = f"{data_folder(table)}/change={uuid.uuid4().hex[:12]}", ["part", *within]
-    rows.withColumn("part", F.col(part).cast("long")).hint("rebalance", *by).write.partitionBy(*by).parquet(folder)
+    parts = rows.withColumn("part", F.col(part).cast("long"))
+    (parts if placed else parts.hint("rebalance", *by)).write.partitionBy(*by).parquet(folder)
     # One row per part; only folder names are read.
     written = rows.sparkSession.read.schema("part long").parquet(folder).select("part").distinct().collect()
     return {p: f"{folder}/part={p}" for (p,) in written}

@@ -65,6 +65,13 @@ def test_the_newest_attempt_of_a_batch_counts(spark):
     assert read() == [(1, 10), (1, 11), (2, 7), (1500, 5)]
 
 
+def test_placed_rows_are_written_where_they_lie(spark):
+    table = work_dir(spark, "versions-placed")
+    folders = versions.write_parts(spark.range(0, 30, 1, 3).withColumn("day", F.lit(7)), table, "day", placed=True)
+    files = versions.read_parts(spark, folders.values(), "id long").groupBy(F.input_file_name()).count()
+    assert sorted(r["count"] for r in files.collect()) == [10, 10, 10]
+
+
 def test_deltas_are_counted_after_one_shuffle_by_batch(spark, sf001):
     plan = B.rollup_deltas(tables.event_feed(spark, sf001).drop("metadata"))._jdf.queryExecution().executedPlan().toString()
     # By user, by page, and the few counts of types and devices, which are counted first.
