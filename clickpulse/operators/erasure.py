@@ -28,7 +28,7 @@ def _write_days(events: DataFrame, table: str) -> dict[int, str]:
 
 
 def _write_counts(counts: DataFrame, table: str) -> dict[int, str]:
-    return versions.write_parts(counts.select(*DELTA_KEYS, "n").withColumn("part", F.lit(COUNTS)), table, "part")
+    return versions.write_parts(counts.select(*DELTA_KEYS, "n").withColumn("part", F.lit(COUNTS)), table, "part", placed=True)
 
 
 def create(events: DataFrame, table: str) -> None:
@@ -68,13 +68,14 @@ def erase_inactive(spark: SparkSession, table: str, cutoff) -> list[str]:
     recent = {day: folder for day, folder in parts.items() if day >= cut}
     older = {day: folder for day, folder in parts.items() if COUNTS < day <= cut}
     active = _events(spark, table, recent).filter(F.col("received_at") >= instant(cutoff)).select("user_id").distinct().checkpoint()
-    gone = _events(spark, table, older).join(active, "user_id", "left_anti")
+    day = F.floor(F.unix_seconds("received_at") / 86_400).alias("day")
+    # Looked up once, for the days and for the counts; only what these need is kept.
+    gone = _events(spark, table, older).join(active, "user_id", "left_anti").select(day, *rollups.DIMENSIONS).checkpoint()
     # One number per day.
-    touched = {day for (day,) in gone.select(F.floor(F.unix_seconds("received_at") / 86_400)).distinct().collect()}
+    touched = {day for (day,) in gone.select("day").distinct().collect()}
     if not touched:
         return []
     changed = {day: folder for day, folder in older.items() if day in touched}
-    gone = _events(spark, table, changed).join(active, "user_id", "left_anti")
     kept = _write_days(_events(spark, table, changed).join(active, "user_id", "left_semi"), table)
     less = rollups.fused_rollup(gone).withColumn("n", -F.col("n"))
     left = merge_deltas(counts(spark, table).unionByName(less)).filter("n > 0")

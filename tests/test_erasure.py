@@ -43,3 +43,10 @@ def test_empty_archive(spark, sf001):
     table = work_dir(spark, "erasure-empty")
     erasure.create(tables.event_feed(spark, sf001).limit(0), table)
     assert erasure.erase_inactive(spark, table, CUTOFF) == [] and erasure.counts(spark, table).count() == 0
+
+
+def test_counts_are_stored_without_another_shuffle(spark):
+    table = work_dir(spark, "erasure-counts")
+    rows = spark.range(0, 30, 1, 3).select(*[F.col("id").cast("string").alias(c) for c in erasure.DELTA_KEYS], F.lit(1).cast("long").alias("n"))
+    folders = erasure._write_counts(rows, table)
+    assert versions.read_parts(spark, folders.values(), erasure.COUNTS_SCHEMA).select(F.input_file_name()).distinct().count() == 3
